@@ -15,6 +15,14 @@ def usd_to_eur(amount: str, rate: Decimal) -> str:
     return round_or_zero(f"({amount}) * {literal(rate)}")
 
 
+def sum_in_cents(value: str) -> str:
+    """The sum of a two-place amount whose total fits decimal(18,2).
+
+    Spark would keep this sum as a 22-digit decimal. Integer cents are as exact and much cheaper.
+    """
+    return f"CAST(sum(bigint({value} * 100)) * 0.01 AS decimal(18,2))"
+
+
 def amount_total(value: str) -> str:
     """The sum of an amount over a group, 0 without values."""
     return f"CAST(coalesce(sum({value}), 0) AS decimal(28,2))"

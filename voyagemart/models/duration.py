@@ -10,21 +10,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.sql import literal
+from voyagemart.functions.sql import exprs, literal
 from voyagemart.jobs.load import loading
 from voyagemart.operators.joins import lookup
 from voyagemart.operators.quantiles import histogram, percentiles
 from voyagemart.plans.star import Star
-from voyagemart.runtime.concurrency import together
 from voyagemart.runtime.scratch import materialize
 from voyagemart.schema import Table
 from voyagemart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-ORIGIN_MEDIANS = Table("origin_medians", {"idorigem": "bigint", "median_days": "double"})
 SHIP_TYPE_PACE = Table("ship_type_pace", {"tipobarco": "string", "pace": "double"})
-ORIGIN_DAYS = Table("origin_days", {"idorigem": "bigint", "standard_days": "double"})
+ORIGIN_DAYS = Table("origin_days", {"idorigem": "bigint", "standard_days": "double", "median_days": "double"})
 
 # A ship type's pace is drawn towards 1 as if it had this many more voyages at that pace.
 _PRIOR_VOYAGES = 20
@@ -34,24 +32,20 @@ def fit_duration_model(voyages: DataFrame, models: TableStore) -> Snapshot:
     """Fit on ``idorigem``, ``tipobarco`` and ``numdias``, and publish the model as a version of ``models``."""
     with loading(models, "duration model", empty=True) as load:
         model = load.draft
-        counts = load.staging.keep(histogram(voyages, ["idorigem", "tipobarco"], "numdias"))
-        overall, _ = together(
-            load.spark,
-            counts.selectExpr("percentile(numdias, 0.5, frequency)").first,
-            lambda: model.replace(ORIGIN_MEDIANS, percentiles(counts, ["idorigem"], "numdias", {"median_days": 50})),
-        )
-        model.notes["overall_median_days"] = overall[0]
+        counts = histogram(voyages, ["idorigem", "tipobarco"], "numdias")
+        median = "percentile(numdias, 0.5, frequency)"
+        counts = load.staging.keep(counts.selectExpr("*", f"{median} OVER (PARTITION BY idorigem) AS median_days"))
+        durations = counts.groupBy("numdias").agg(*exprs("sum(frequency) AS frequency"))
+        model.notes["overall_median_days"] = durations.selectExpr(median).first()[0]
 
-        relative = counts.join(model.read(ORIGIN_MEDIANS).where("median_days > 0"), "idorigem")
-        relative = relative.selectExpr("tipobarco", "numdias / median_days AS relative", "frequency")
+        relative = counts.where("median_days > 0").selectExpr("*", "numdias / median_days AS relative")
         paces = percentiles(relative, ["tipobarco"], "relative", {"observed": 50}, "sum(frequency) AS voyages")
         pace = f"(observed * voyages + {_PRIOR_VOYAGES}) / (voyages + {_PRIOR_VOYAGES}) AS pace"
         model.replace(SHIP_TYPE_PACE, paces.selectExpr("tipobarco", pace))
 
-        at_standard_pace = lookup(counts, model.read(SHIP_TYPE_PACE), ["tipobarco"]).selectExpr(
-            "idorigem", "numdias / coalesce(pace, 1) AS days", "frequency"
-        )
-        model.replace(ORIGIN_DAYS, percentiles(at_standard_pace, ["idorigem"], "days", {"standard_days": 50}))
+        paced = lookup(counts, model.read(SHIP_TYPE_PACE), ["tipobarco"])
+        paced = paced.selectExpr("*", "numdias / coalesce(pace, 1) AS days")
+        model.replace(ORIGIN_DAYS, percentiles(paced, ["idorigem", "median_days"], "days", {"standard_days": 50}))
     return models.current()
 
 
@@ -61,7 +55,6 @@ def predict_durations(voyages: DataFrame, model: Snapshot) -> DataFrame:
     return (
         lookup(voyages, model.read(SHIP_TYPE_PACE), ["tipobarco"])
         .join(model.read(ORIGIN_DAYS), "idorigem", "left")
-        .join(model.read(ORIGIN_MEDIANS), "idorigem", "left")
         .selectExpr(
             *voyages.columns,
             f"coalesce(standard_days, {overall}) * coalesce(pace, 1) AS predicted_days",

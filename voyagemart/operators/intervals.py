@@ -1,6 +1,7 @@
 """Questions about date intervals, answered by counting their ends instead of pairing or unrolling them.
 
-Equal intervals are merged before any window, so the calendar bounds what one group has to sort.
+The calendar is cut into blocks of days, and an interval is copied into each block that it touches.
+Every window then works within one block, so a hot group is spread over all the blocks it covers.
 """
 
 from collections.abc import Sequence
@@ -9,54 +10,83 @@ from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import exprs, stack
 
+# Several times a usual voyage, so that few intervals need a second copy.
+BLOCK_DAYS = 64
+
+_BLOCK_START = f"date_from_unix_date(_block * {BLOCK_DAYS})"
+
 
 def overlap_counts(rows: DataFrame, group: Sequence[str], start: str, end: str, name: str) -> DataFrame:
     """Per distinct interval of a group that overlaps others, the number of other rows it overlaps.
 
     Intervals need ``start < end``, and those that only touch do not overlap. An interval overlaps
-    all that start before it ends, except those that have ended by the time it starts.
+    all that start before it ends, except those that have ended by the time it starts. Two intervals
+    that are both carried over into a block have met in an earlier one and do not count again.
     """
     intervals = rows.groupBy(*group, start, end).agg(*exprs("count(*) AS _copies"))
-    edges = intervals.selectExpr("*", stack(["_day", "_starts"], [(start, "true"), (end, "false")]))
-    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _day, _starts ROWS UNBOUNDED PRECEDING)"
-    started = f"sum(IF(_starts, _copies, 0)) {so_far}"
-    ended = f"sum(IF(_starts, 0, _copies)) {so_far}"
+    edges = _per_block(intervals, start, f"date_sub({end}, 1)").selectExpr(
+        "*", f"{start} < {_BLOCK_START} AS _carried", stack(["_day", "_starts"], [(start, "true"), (end, "false")])
+    )
+
+    def so_far(condition: str) -> str:
+        window = f"PARTITION BY {', '.join(group)}, _block ORDER BY _day, _starts ROWS UNBOUNDED PRECEDING"
+        return f"sum(IF({condition}, _copies, 0)) OVER ({window})"
+
+    term = f"""
+        CASE WHEN _starts THEN -({so_far("NOT _starts")})
+             WHEN _carried THEN {so_far("_starts AND NOT _carried")}
+             ELSE {so_far("_starts")} END"""
     return (
-        edges.selectExpr(*group, start, end, f"IF(_starts, -({ended}), {started}) AS _term")
+        edges.selectExpr(*group, start, end, f"{term} AS _term")
         .groupBy(*group, start, end)
         .agg(*exprs(f"sum(_term) - 1 AS {name}"))
         .where(f"{name} > 0")
     )
 
 
-def first_uncovered_day(group: str, start: str, end: str) -> str:
-    """The first day of an inclusive interval that no earlier interval of its group covers.
+def daily_presence(rows: DataFrame, start: str, end: str, owner: str, load: str) -> DataFrame:
+    """Per ``day`` inside any inclusive interval, figures about the rows whose interval contains it.
 
-    Counting each interval only from there counts every day of the group once. The day lies after
-    ``end`` if the interval is covered entirely.
+    They are the number of ``intervals``, their distinct ``owners``, the sum of their ``load`` and
+    how many are ``ending`` that day. A row adds its figures on its first day and takes them back
+    after its last, and counts for its owner only from the first day that no earlier row covers.
     """
-    earlier = f"PARTITION BY {group} ORDER BY {start}, {end} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"greatest({start}, date_add(max({end}) OVER ({earlier}), 1))"
+    pieces = (
+        _per_block(rows.where(f"{start} <= {end}"), start, end)
+        .selectExpr(
+            "*",
+            f"greatest({start}, {_BLOCK_START}) AS _from",
+            f"least(date_add({end}, 1), date_add({_BLOCK_START}, {BLOCK_DAYS})) AS _before",
+        )
+        .groupBy(owner, "_block", "_from", "_before")
+        .agg(*exprs("count(*) AS copies", f"coalesce(sum({load}), 0) AS carried", f"count_if({end} < _before) AS ends"))
+    )
+    earlier = f"PARTITION BY {owner}, _block ORDER BY _from, _before ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    uncovered = f"least(greatest(_from, max(_before) OVER ({earlier})), _before) AS _uncovered"
 
+    figures = ("intervals", "owners", "load", "ending")
+    steps = [
+        ("_from", "copies", "0L", "carried", "0L"),
+        ("_uncovered", "0L", "1L", "0L", "0L"),
+        ("date_sub(_before, 1)", "0L", "0L", "0L", "ends"),
+        ("_before", "-copies", "-1L", "-carried", "-ends"),
+    ]
+    in_block = "OVER (PARTITION BY _block ORDER BY _day)"
+    return (
+        pieces.selectExpr("*", uncovered)
+        .selectExpr("_block", stack(["_day", *figures], steps))
+        .groupBy("_block", "_day")
+        .agg(*exprs(*(f"sum({figure}) AS {figure}" for figure in figures)))
+        .selectExpr(
+            "_day",
+            f"date_sub(lead(_day) {in_block}, 1) AS _until",
+            *(f"sum({figure}) {in_block} AS {figure}" for figure in figures),
+        )
+        .where("intervals > 0")
+        .selectExpr("explode(sequence(_day, _until)) AS day", *figures)
+    )
 
-def daily_totals(spans: DataFrame, start: str, end: str, values: Sequence[str], day: str) -> DataFrame:
-    """Per ``day`` inside any inclusive span, the sums of ``values`` over the spans that contain it.
 
-    A span adds its values on its first day and takes them back after its last. Spans are cut at
-    each new year, so every year accumulates its at most 367 changes on its own.
-    """
-    yearly = spans.where(f"{start} <= {end}").selectExpr("*", f"explode(sequence(year({start}), year({end}))) AS _year")
-    first_day = f"greatest({start}, make_date(_year, 1, 1))"
-    day_after = f"date_add(least({end}, make_date(_year, 12, 31)), 1)"
-    changes = (
-        yearly.selectExpr("_year", *values, stack(["_day", "_sign"], [(first_day, "1"), (day_after, "-1")]))
-        .groupBy("_year", "_day")
-        .agg(*exprs("sum(_sign) AS _open", *(f"sum(_sign * {value}) AS {value}" for value in values)))
-    )
-    in_year = "OVER (PARTITION BY _year ORDER BY _day)"
-    levels = changes.selectExpr(
-        "_day",
-        f"date_sub(lead(_day) {in_year}, 1) AS _until",
-        *(f"sum({value}) {in_year} AS {value}" for value in ("_open", *values)),
-    )
-    return levels.where("_open > 0").selectExpr(f"explode(sequence(_day, _until)) AS {day}", *values)
+def _per_block(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    first, last = (f"int(floor(unix_date({day}) / {BLOCK_DAYS}))" for day in (first_day, last_day))
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")

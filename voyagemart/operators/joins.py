@@ -16,3 +16,22 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
     aliases = {column: f"_entry_{column}" for column in on}
     same_key = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
     return rows.join(entries.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+
+
+def salted_join(rows: DataFrame, entries: DataFrame, key: str, pieces: int = 500) -> DataFrame:
+    """Inner-join rows to the entry with the same integer ``key``, cutting hot keys into pieces beforehand.
+
+    Adaptive execution splits a partition only once it has hundreds of megabytes, which is too late
+    when rows are narrow and the work after the join is heavy. Here one pass over the key column
+    finds each key with more than two ``pieces``' share of the rows, and only those entries are copied.
+    """
+    top, total = rows.selectExpr(f"approx_top_k({key}, {pieces // 2}, {pieces * 8})", "count(*)").first()
+    shares = {value: count * pieces // total for value, count in top if value is not None}
+    hot = " ".join(f"WHEN {value} THEN {share}" for value, share in shares.items() if share > 1)
+    if not hot:
+        return rows.join(entries, key)
+    salts = f"CASE {key} {hot} ELSE 1 END"
+    # The partition id spreads equal rows. Unlike a random number, it is the same when a task is retried.
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS _salt")
+    copies = entries.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")

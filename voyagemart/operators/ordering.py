@@ -8,7 +8,7 @@ needed to connect the ranges. ``order`` must tell all rows apart for results to
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from voyagemart.functions.sql import exprs
@@ -23,15 +23,16 @@ _POSITION_MASK = (1 << 33) - 1
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0, keep: Keep = checkpoint) -> DataFrame:
     """Add ``name``, counting ``after + 1``, ``after + 2`` and so on along ``order``."""
-    ranged = _sorted_ranges(rows, order, keep)
-    rows_before, _ = _total_before_range(ranged, "count(*)", "bigint")
+    stored = Observation()
+    ranged = keep(_sorted_ranges(rows, order).observe(stored, F.expr("max(_range) AS last_range")))
+    rows_before = _total_before_range(ranged, "count(*)", "bigint")[0] if stored.get["last_range"] else "0"
     return ranged.selectExpr("* EXCEPT (_range, _position)", f"{rows_before} + _position + {after + 1} AS {name}")
 
 
 def running_total(rows: DataFrame, order: Order, value: str, keep: Keep = checkpoint) -> DataFrame:
     """Add ``place`` (from 1), ``running_total`` of ``value`` up to that place, and its ``grand_total``."""
     kind = dict(rows.dtypes)[value]
-    ranged = _sorted_ranges(rows, order, keep)
+    ranged = keep(_sorted_ranges(rows, order))
     rows_before, _ = _total_before_range(ranged, "count(*)", "bigint")
     value_before, grand_total = _total_before_range(ranged, f"sum({value})", kind)
     value_within = f"sum({value}) OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
@@ -51,7 +52,7 @@ def number_within(
     This is ``row_number`` and ``lag`` for groups too large for one task. A hot group spans many
     ranges, and each range is handed the count and the last row of those before it.
     """
-    ranged = _sorted_ranges(rows, [group, *order], keep)
+    ranged = keep(_sorted_ranges(rows, [group, *order]))
     last_values = (f"max_by({column}, _position) AS {column}" for column in previous)
     pieces = ranged.groupBy("_range", group).agg(*exprs("count(*) AS _rows", *last_values))
     across = f"PARTITION BY {group} ORDER BY _range"
@@ -72,10 +73,10 @@ def number_within(
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: Order, keep: Keep) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = f"monotonically_increasing_id() & {_POSITION_MASK} AS _position"
-    return keep(ranged.selectExpr("*", "spark_partition_id() AS _range", position))
+    return ranged.selectExpr("*", "spark_partition_id() AS _range", position)
 
 
 def _total_before_range(ranged: DataFrame, aggregate: str, kind: str) -> tuple[str, str]:

@@ -40,8 +40,9 @@ MEASURE_READERS = {
 }
 
 # Conditions on ``judge_feed``. A row with a bad arrival is no fact, yet still introduces its members.
-LOADED = "outcome = 'loaded'"
-ACCEPTED = "outcome IN ('loaded', 'bad_arrival')"
+# The first two avoid ``outcome`` so that their test of the destination can reach the scan.
+ACCEPTED = "(to_port AND idadecondutor IS NOT NULL AND capacidadeteu IS NOT NULL)"
+LOADED = f"({ACCEPTED} AND datacompleta IS NOT NULL)"
 UNIDENTIFIED = "outcome IN ('bad_age', 'bad_capacity')"
 REJECTED = "outcome IN ('bad_age', 'bad_capacity', 'bad_arrival')"
 
@@ -72,7 +73,7 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES, *raw_fields: s
     parsed = feed.selectExpr(
         "linha",
         "ficheiro",
-        f"struct({', '.join(FEED_FIELDS)}) AS raw",
+        *(f"{field} AS raw_{field}" for field in FEED_FIELDS),
         f"{bound_for_port(rules)} AS to_port",
         *(f"{text} AS {column}" for column, text in filled.items()),
         f"{port_label(filled['cidade'], filled['pais'])} AS nomeporto",
@@ -95,9 +96,11 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES, *raw_fields: s
         "numdias": f"coalesce({duration_days('datacompleta', 'datapartida')}, 0)",
     }
     too_wide = " OR ".join(breaks_limits(dimension, dimension.natural_key) for dimension in FEED_DIMENSIONS)
+    record = as_json(f"raw_{field} AS {field}" for field in FEED_FIELDS)
     return parsed.selectExpr(
         "linha",
         "ficheiro",
+        "to_port",
         *texts,
         "nomeporto",
         "idadecondutor",
@@ -105,9 +108,9 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES, *raw_fields: s
         "datacompleta",
         *(f"CAST({measure} AS {MEASURES[name]}) AS {name}" for name, measure in measures.items()),
         f"{outcome} AS outcome",
-        f"{ACCEPTED} AND ({too_wide}) AS too_wide",
-        f"IF({REJECTED} OR too_wide, {as_json(['raw.*'])}, NULL) AS record",
-        *(f"raw.{field} AS {field}" for field in raw_fields),
+        f"({ACCEPTED} IS TRUE) AND ({too_wide}) AS too_wide",
+        f"IF({REJECTED} OR too_wide, {record}, NULL) AS record",
+        *(f"raw_{field} AS {field}" for field in raw_fields),
     )
 
 

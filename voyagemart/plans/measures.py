@@ -6,35 +6,39 @@ multiply each other, and a voyage with a large share of all rows never meets in
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.amounts import round_or_zero, usd_to_eur
+from voyagemart.functions.amounts import sum_in_cents, usd_to_eur
 from voyagemart.functions.sql import exprs
 from voyagemart.rules import LoadRules
 from voyagemart.schema import Tables
 from voyagemart.sources.inputs import CONTAINERS, FEES
 
 
+def fee_totals(fees: DataFrame) -> DataFrame:
+    """Per ``idviagem`` that has fees: its ``fee_rows`` and their sum ``fee_usd``."""
+    totals = exprs("count(*) AS fee_rows", f"{sum_in_cents('valor')} AS fee_usd")
+    return fees.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(*totals)
+
+
 def with_fees(voyages: DataFrame, fees: DataFrame, rules: LoadRules) -> DataFrame:
     """Add ``fee_rows``, their sum ``fee_usd`` and that sum in euros, ``receitataxas``."""
-    totals = fees.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(*exprs("count(*) AS _rows", "sum(valor) AS _usd"))
-    return voyages.join(totals, "idviagem", "left").selectExpr(
-        "* EXCEPT (_rows, _usd)",
-        "coalesce(_rows, 0) AS fee_rows",
-        "CAST(coalesce(_usd, 0) AS decimal(18,2)) AS fee_usd",
-        f"CAST({usd_to_eur('_usd', rules.eur_per_usd)} AS decimal(18,2)) AS receitataxas",
+    return voyages.join(fee_totals(fees), "idviagem", "left").selectExpr(
+        "* EXCEPT (fee_rows, fee_usd)",
+        "coalesce(fee_rows, 0) AS fee_rows",
+        "coalesce(fee_usd, 0) AS fee_usd",
+        f"CAST({usd_to_eur('fee_usd', rules.eur_per_usd)} AS decimal(18,2)) AS receitataxas",
     )
 
 
 def with_containers(voyages: DataFrame, containers: DataFrame) -> DataFrame:
     """Add ``container_rows``, the distinct containers ``numcontentores`` and the rows' weight ``teutotal``."""
     totals = containers.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(
-        *exprs("count(*) AS _rows", "count(DISTINCT idcontentor) AS _containers", "sum(pesocontentor) AS _weight")
-    )
-    return voyages.join(totals, "idviagem", "left").selectExpr(
-        "* EXCEPT (_rows, _containers, _weight)",
-        "coalesce(_rows, 0) AS container_rows",
-        "coalesce(_containers, 0) AS numcontentores",
-        f"CAST({round_or_zero('_weight')} AS decimal(18,2)) AS teutotal",
+        *exprs(
+            "count(*) AS container_rows",
+            "count(DISTINCT idcontentor) AS numcontentores",
+            f"{sum_in_cents('pesocontentor')} AS teutotal",
+        )
     )
+    return voyages.join(totals, "idviagem", "left").fillna(0, ["container_rows", "numcontentores", "teutotal"])
 
 
 def with_measures(voyages: DataFrame, erp: Tables, rules: LoadRules) -> DataFrame:

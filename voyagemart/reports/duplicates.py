@@ -15,13 +15,19 @@ def repeated_voyages(erp: Erp, feed: DataFrame, tolerance_days: int = 1) -> Data
     are first reduced to one answer per ship, origin and day, so matching pairs are never formed.
     """
     route = ("nomebarco", "cidade", "pais")
-    gaps = ", ".join(map(str, range(-tolerance_days, tolerance_days + 1)))
+    gaps = range(-tolerance_days, tolerance_days + 1)
+    # One plain minimum per gap keeps this a hash aggregation, where the minimum of a struct would sort.
+    firsts = {gap: f"min(idviagem) FILTER (WHERE day_gap = {gap})" for gap in gaps}
+    choices = ", ".join(
+        f"IF({first} IS NULL, NULL, struct({abs(gap)} AS distance, {first} AS idviagem, {gap} AS day_gap))"
+        for gap, first in firsts.items()
+    )
     answers = (
         erp.facts("idviagem", *route, "datacompleta")
         .where(" AND ".join(f"{column} != ''" for column in route))
-        .selectExpr("*", f"explode(array({gaps})) AS day_gap")
+        .selectExpr("*", f"explode(sequence({gaps[0]}, {gaps[-1]})) AS day_gap")
         .groupBy(*route, *exprs("date_add(datacompleta, day_gap) AS datacompleta"))
-        .agg(*exprs("min(struct(abs(day_gap), idviagem, day_gap)) AS nearest", "count(*) AS candidates"))
+        .agg(*exprs(f"array_min(array({choices})) AS nearest", "count(*) AS candidates"))
     )
     loaded = history.judge_feed(feed, erp.rules).where(history.LOADED)
     return lookup(loaded, answers, [*route, "datacompleta"], "inner").selectExpr(

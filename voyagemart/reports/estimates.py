@@ -3,8 +3,10 @@
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voyagemart.functions.sql import exprs, union_all
+from voyagemart.operators.joins import salted_join
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.history import bound_for_port
 from voyagemart.rules import DEFAULT_RULES, LoadRules
@@ -12,8 +14,10 @@ from voyagemart.sources.inputs import CONTAINERS
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size is off by less than 0.05% of the rows in rank.
+_KLL_SIZE = 8192
+# Large sketches are merged in two steps, first per bundle of tasks, so that no task has to merge them all.
+_BUNDLE = "spark_partition_id() div 256 AS bundle"
 
 
 def distinct_fleet(erp: Erp) -> DataFrame:
@@ -36,19 +40,33 @@ def distinct_fleet(erp: Erp) -> DataFrame:
 
 def container_weight_quantiles(erp: Erp) -> DataFrame:
     """Per voyage type: the weighed containers, their exact extremes, and estimated median, p90 and p99."""
+    quantiles = (
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}) * 0.01 AS decimal(12,2)) AS p{percent}"
+        for percent in (50, 90, 99)
+    )
     return (
         _containers_of_facts(erp, "descricaotipoviagem")
         .where("pesocontentor IS NOT NULL")
-        .groupBy(*exprs("descricaotipoviagem AS tipoviagem"))
+        .selectExpr("descricaotipoviagem AS tipoviagem", "pesocontentor", _BUNDLE)
+        .groupBy("tipoviagem", "bundle")
         .agg(
             *exprs(
                 "count(*) AS weighed",
                 "min(pesocontentor) AS min_weight",
                 "max(pesocontentor) AS max_weight",
-                f"percentile_approx(pesocontentor, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles",
+                f"kll_sketch_agg_bigint(bigint(pesocontentor * 100), {_KLL_SIZE}) AS cents",
+            )
+        )
+        .groupBy("tipoviagem")
+        .agg(
+            *exprs(
+                "sum(weighed) AS weighed",
+                "min(min_weight) AS min_weight",
+                "max(max_weight) AS max_weight",
+                f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents",
             )
         )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .selectExpr("* EXCEPT (cents)", *quantiles)
     )
 
 
@@ -57,16 +75,23 @@ def frequent_ships(feed: DataFrame, share: float = 0.001, rules: LoadRules = DEF
 
     The frequent-items sketch is sized so that no count is off by more than a quarter of ``share``.
     """
-    top = f"approx_top_k(coalesce(nomebarco, ''), {ceil(2 / share)}, {ceil(12 / share)}) AS top"
+    tracked = ceil(12 / share)
     return (
         feed.where(bound_for_port(rules))
-        .selectExpr(top, "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (nomebarco, estimated_rows)", "total_rows")
+        .selectExpr("coalesce(nomebarco, '') AS name", _BUNDLE)
+        .groupBy("bundle")
+        .agg(*exprs(f"approx_top_k_accumulate(name, {tracked}) AS names", "count(*) AS total_rows"))
+        # Without a grouping key Spark would also combine in tasks that have no sketch, and fail there.
+        .groupBy(F.lit(True))
+        .agg(*exprs(f"approx_top_k_combine(names, {tracked}) AS names", "sum(total_rows) AS total_rows"))
+        .selectExpr(
+            f"inline(approx_top_k_estimate(names, {ceil(2 / share)})) AS (nomebarco, estimated_rows)", "total_rows"
+        )
         .where(f"estimated_rows >= {0.75 * share} * total_rows")
     )
 
 
 def _containers_of_facts(erp: Erp, *attributes: str) -> DataFrame:
-    """Container rows with attributes of their fact. Adaptive execution splits a voyage that holds many."""
+    """Container rows with attributes of their fact. A catch-all voyage may hold a large share of them."""
     containers = erp.tables[CONTAINERS.name].withColumnRenamed("viagem_idviagem", "idviagem")
-    return containers.join(erp.facts("idviagem", *attributes), "idviagem")
+    return salted_join(containers, erp.facts("idviagem", *attributes), "idviagem")

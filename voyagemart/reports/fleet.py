@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from voyagemart.functions.amounts import amount_total, count_total
 from voyagemart.functions.dates import duration_days
 from voyagemart.functions.sql import exprs, stack
-from voyagemart.operators.intervals import daily_totals, first_uncovered_day, overlap_counts
+from voyagemart.operators.intervals import daily_presence, overlap_counts
 from voyagemart.operators.joins import lookup
 from voyagemart.operators.ordering import number_within
 from voyagemart.operators.paths import distances_to
@@ -54,21 +54,8 @@ def at_sea_daily(star: Star) -> DataFrame:
 
     A voyage is at sea from its departure through its arrival, and never if it arrives earlier.
     """
-    passages = (
-        star.facts("idbarco", *_DATES, "numcontentores")
-        .where("datapartida <= datacompleta")
-        .groupBy("idbarco", *_DATES)
-        .agg(*exprs("count(*) AS copies", f"{count_total('numcontentores')} AS carried"))
-        .selectExpr("*", f"{first_uncovered_day('idbarco', *_DATES)} AS ship_counts_from")
-    )
-    figures = ["voyages", "ships", "containers", "arrivals"]
-    spans = [
-        ("datapartida", "copies", "0L", "carried", "0L"),
-        ("ship_counts_from", "0L", "1L", "0L", "0L"),
-        ("datacompleta", "0L", "0L", "0L", "copies"),
-    ]
-    counted = passages.selectExpr("datacompleta", stack(["first_day", *figures], spans))
-    return daily_totals(counted, "first_day", "datacompleta", figures, "sea_day")
+    days = daily_presence(star.facts("idbarco", *_DATES, "numcontentores"), *_DATES, "idbarco", "numcontentores")
+    return days.toDF("sea_day", "voyages", "ships", "containers", "arrivals")
 
 
 def double_bookings(erp: Erp) -> DataFrame:

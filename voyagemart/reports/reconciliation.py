@@ -6,7 +6,7 @@ from voyagemart.functions.amounts import amount_total, usd_to_eur
 from voyagemart.functions.sql import exprs, label_rows, literal, stack, union_all
 from voyagemart.plans import history
 from voyagemart.plans.erp import Erp
-from voyagemart.plans.measures import with_measures
+from voyagemart.plans.measures import fee_totals, with_measures
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.schema import DATE, FACT, STAR_TABLES
 from voyagemart.sources.inputs import FEES
@@ -30,14 +30,13 @@ def load_audit(erp: Erp) -> DataFrame:
 
 def fee_reconciliation(erp: Erp) -> DataFrame:
     """All fee rows and dollars by ``fate``, and the revenue that the loaded ones became."""
-    fees = erp.tables[FEES.name].groupBy(*exprs("viagem_idviagem AS idviagem"))
     fate = """
         CASE WHEN fate IS NULL THEN 'no_voyage'
              WHEN fate IN ('unknown_ship', 'quarantined') THEN 'not_loadable'
              ELSE fate END"""
     revenue = amount_total(usd_to_eur("fee_usd", erp.rules.eur_per_usd))
     return (
-        fees.agg(*exprs("count(*) AS fee_rows", "sum(valor) AS fee_usd"))
+        fee_totals(erp.tables[FEES.name])
         .join(erp.checked_voyages().selectExpr("idviagem", "fate"), "idviagem", "left")
         .selectExpr(f"{fate} AS fate", "fee_rows", "fee_usd")
         .groupBy("fate")

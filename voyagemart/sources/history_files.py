@@ -1,12 +1,13 @@
 """History files: UTF-8, semicolon-separated, and each with a header of its own.
 
-Spark's CSV source binds a whole folder by one header. So the folder is read by position, once for
-the headers and once for the records, and a join tells each record where its file keeps each field.
+Spark's CSV source binds a whole folder by one header. So records are read by position, and a join
+with the files' headers tells each record where its file keeps each field.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voyagemart.functions.sql import exprs, literal
 from voyagemart.operators.joins import lookup
@@ -14,9 +15,11 @@ from voyagemart.runtime.files import Files
 from voyagemart.runtime.scratch import Keep, Scratch, materialize
 from voyagemart.sources.inputs import FEED_FIELDS, REQUIRED_FEED_FIELDS
 
-# Quoted fields may hold line breaks, so one task reads a whole file. Records end at the line feed.
-_CSV_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "PERMISSIVE"}
-_FIRST_HEADER_WIDTH = 48
+_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+
+# Lines that Spark misreads when it splits files at line breaks: part of a record, or one of only spaces.
+_SPANS_LINES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+_LOOKS_BLANK = r"(line != '\r' AND line RLIKE '\\A[\\x00- ]*+\\z')"
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ def land_history_files(lines: DataFrame, folder: str, lines_per_part: int = 250_
             "*", f"(linha - start) div {lines_per_part} AS part"
         )
         # The CSV source skips empty lines, which would promote the first record of a file with an empty header.
-        header = r"IF(header IN ('', '﻿'), '\r', header)"
+        header = r"IF(header IN ('', '\ufeff'), '\r', header)"
         headers = placed.selectExpr("ficheiro", "part", "start AS linha", f"{header} AS texto").distinct()
         (
             headers.union(placed.where("linha > start").selectExpr("ficheiro", "part", "linha", "texto"))
@@ -62,67 +65,91 @@ def read_history_files(spark: SparkSession, folder: str, keep: Keep = materializ
     """Read a folder of plain files, or one made by ``land_history_files``, binding fields by name.
 
     Of repeated names the last counts. Unknown columns, surplus fields and empty records are ignored,
-    as are a byte order mark and a carriage return after a record's last value.
+    as are a byte order mark and a carriage return after a record's last value. Large files are
+    split between tasks, unless some record in the folder spans lines.
     """
-    storage = Files(spark, folder)
-    if not storage.exists(folder):
-        raise FileNotFoundError(f"the history folder {folder} does not exist")
-    landed = storage.last_match(f"{folder}/delivery=*") is not None
-
-    width = _FIRST_HEADER_WIDTH
-    while True:
-        layouts = keep(_layouts(_cells(spark, folder, landed, width, skip_header=False)))
-        widest = layouts.selectExpr("coalesce(max(width), 0)").first()[0]
-        if widest <= width // 2:
-            break
-        width *= 2
-
-    rows = _cells(spark, folder, landed, widest + 1, skip_header=True)
+    source = _Folder(spark, folder)
+    first_lines = keep(_first_per_file(source.lines(), "line", f"any({_SPANS_LINES} OR {_LOOKS_BLANK}) AS read_whole"))
+    width, header_spans_lines, read_whole = first_lines.selectExpr(
+        "coalesce(max(regexp_count(line, ';')), 0) + 1", f"any({_SPANS_LINES})", "count_if(read_whole) > 0"
+    ).first()
+    if header_spans_lines:
+        headers, width = _parse_headers_from_files(source, width, keep)
+    else:
+        fields = F.from_csv("line", _text_schema(_cell_names(width)), _DIALECT)
+        headers = first_lines.withColumn("fields", fields).selectExpr("*", "array(fields.*) AS cells")
+
+    layouts = headers.selectExpr("ficheiro", "path", *(f"{_position_of(field)} AS {field}" for field in FEED_FIELDS))
     records = (
-        rows.where(r"cells[0] IS NULL OR concat_ws(';', cells) != '\r'")
+        source.cells(width + 1, skip_header=True, whole_files=read_whole)
+        .where(r"cells[0] IS NULL OR concat_ws(';', cells) != '\r'")
         .join(layouts.drop("ficheiro"), "path")
-        .selectExpr("ficheiro", *(f"{_cell(field, widest)} AS {field}" for field in FEED_FIELDS), "path", "position")
+        .selectExpr("ficheiro", *(f"{_cell(field, width)} AS {field}" for field in FEED_FIELDS), "path", "position")
     )
     missing = ", ".join(f"IF(count({field}) = 0, {literal(field)}, NULL)" for field in REQUIRED_FEED_FIELDS)
     files = layouts.groupBy("ficheiro").agg(*exprs(f"array_compact(array({missing})) AS missing"))
     return HistoryFiles(files, records)
 
 
-def _cells(spark: SparkSession, folder: str, landed: bool, width: int, skip_header: bool) -> DataFrame:
-    """The first ``width`` fields of every record as the array ``cells``."""
-    cells = [f"cell{index}" for index in range(width)]
-    schema = ", ".join(f"{column} string" for column in cells + (["delivery", "part"] if landed else []))
-    name = "coalesce(url_decode(delivery), '')" if landed else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return spark.read.csv(folder, schema, header=skip_header, **_CSV_FORMAT).selectExpr(
-        f"{name} AS ficheiro",
-        "_metadata.file_path AS path",
-        "monotonically_increasing_id() AS position",
-        f"array({', '.join(cells)}) AS cells",
-    )
+class _Folder:
+    """Scans of a folder in which every row knows its ``ficheiro``, its ``path`` and its ``position`` there."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        storage = Files(spark, folder)
+        if not storage.exists(folder):
+            raise FileNotFoundError(f"the history folder {folder} does not exist")
+        self._spark = spark
+        self._folder = folder
+        self._landed = storage.last_match(f"{folder}/delivery=*") is not None
 
-def _layouts(rows: DataFrame) -> DataFrame:
-    """Per file: its header's ``width`` and, under each field's name, that field's position from 1."""
-    known_names = ", ".join(literal(field + ending) for field in FEED_FIELDS for ending in ("", "\r"))
-    # Records that name no field collapse into one row per file before anything is sorted.
-    candidates = rows.groupBy(
-        *exprs("ficheiro", "path", f"IF(arrays_overlap(cells, array({known_names})), cells, NULL) AS cells")
-    ).agg(*exprs("min(position) AS position"))
-    backwards = r"reverse(transform(min_by(cells, position), name -> regexp_replace(name, '\r\\z', ''))) AS backwards"
-    headers = candidates.groupBy("ficheiro", "path").agg(*exprs(backwards))
-
-    def last_position(array: str, value: str) -> str:
-        return f"int(size(backwards) + 1 - nullif(array_position({array}, {value}), 0))"
-
-    return headers.selectExpr(
-        "ficheiro",
-        "path",
-        f"{last_position('transform(backwards, name -> name IS NOT NULL)', 'true')} AS width",
-        *(f"{last_position('backwards', literal(field))} AS {field}" for field in FEED_FIELDS),
-    )
+    def lines(self) -> DataFrame:
+        """Every ``line`` that is not empty."""
+        return self._scan("text", ["value"], "value AS line").where("line != ''")
+
+    def cells(self, width: int, skip_header: bool, whole_files: bool) -> DataFrame:
+        """The first ``width`` fields of every record as ``cells``. Only in ``whole_files`` may records span lines."""
+        columns = _cell_names(width)
+        options = {**_DIALECT, "header": skip_header, "multiLine": whole_files}
+        return self._scan("csv", columns, f"array({', '.join(columns)}) AS cells", **options)
+
+    def _scan(self, file_format: str, columns: list[str], content: str, **options: object) -> DataFrame:
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        if self._landed:
+            name, columns = "coalesce(url_decode(delivery), '')", [*columns, "delivery", "part"]
+        rows = self._spark.read.load(self._folder, file_format, _text_schema(columns), lineSep="\n", **options)
+        position = "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS position"
+        return rows.selectExpr(f"{name} AS ficheiro", "_metadata.file_path AS path", position, content)
+
+
+def _parse_headers_from_files(source: _Folder, width: int, keep: Keep) -> tuple[DataFrame, int]:
+    """Each file's header as ``cells`` and a width that none exceeds, where first lines cannot tell them."""
+    width = max(width, len(FEED_FIELDS))
+    while True:
+        headers = keep(_first_per_file(source.cells(2 * width, skip_header=False, whole_files=True), "cells"))
+        if headers.where(f"concat_ws('', slice(cells, {width + 1}, {width})) != ''").isEmpty():
+            return headers, width
+        width *= 2
+
+
+def _first_per_file(rows: DataFrame, column: str, *aggregates: str) -> DataFrame:
+    return rows.groupBy("ficheiro", "path").agg(*exprs(f"min_by({column}, position) AS {column}", *aggregates))
+
+
+def _position_of(field: str) -> str:
+    """Where a header's ``cells`` last name a field, from 1, or null."""
+    backwards = r"reverse(transform(cells, name -> regexp_replace(name, '\r\\z', '')))"
+    return f"int(size(cells) + 1 - nullif(array_position({backwards}, {literal(field)}), 0))"
 
 
 def _cell(position: str, width: int) -> str:
     value = f"get(cells, {position} - 1)"
     ends_record = rf"endswith({value}, '\r') AND concat_ws('', slice(cells, {position} + 1, {width})) = ''"
     return f"IF({ends_record}, nullif(left({value}, length({value}) - 1), ''), {value})"
+
+
+def _cell_names(width: int) -> list[str]:
+    return [f"cell{index}" for index in range(width)]
+
+
+def _text_schema(columns: list[str]) -> str:
+    return ", ".join(f"{column} string" for column in columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voyagemart.functions.amounts import round_or_zero, usd_to_eur
+from voyagemart.functions.amounts import sum_in_cents, usd_to_eur
 from voyagemart.functions.sql import exprs, union_all
 from voyagemart.jobs.dimensions import EXTRACT_RECENCY
 from voyagemart.jobs.load import Load
@@ -71,11 +71,11 @@ def booked_measures(erp: Erp, booked: Snapshot) -> DataFrame:
             "idviagem",
             f"CAST({usd_to_eur('fee_usd', erp.rules.eur_per_usd)} AS {MEASURES['receitataxas']}) AS receitataxas",
             "coalesce(numcontentores, 0) AS numcontentores",
-            f"CAST({round_or_zero('teutotal')} AS {MEASURES['teutotal']}) AS teutotal",
+            "coalesce(teutotal, 0) AS teutotal",
         )
     )
 
 
 def _per_voyage(bookings: DataFrame) -> DataFrame:
-    sums = (f"sum({column}) AS {column}" for column in BOOKINGS.columns if column != "idviagem")
-    return bookings.groupBy("idviagem").agg(*exprs(*sums))
+    amounts = (f"{sum_in_cents(column)} AS {column}" for column in ("fee_usd", "teutotal"))
+    return bookings.groupBy("idviagem").agg(*exprs("sum(numcontentores) AS numcontentores", *amounts))
