@@ -16,19 +16,20 @@ _BY_NAME = {
     "status": ["concluida"] * 5 + ["CONCLUIDA", "concluida ", "cancelada"],
     "tipoviagem": ["carga", "mista", "", "Viagem CSV"],
     "localizacao_idlocalizacao1": [1, 1, 1, 1, 2, 3, 99],
-    "viagem_idviagem": [1] * 40 + list(range(120)),
+    "viagem_idviagem": [1] * 40 + list(range(300)),
     "tabela": [dimension.name for dimension in DIMENSIONS] + ["Barco"],
     "datacompleta": [*_DAYS, date(1, 1, 1)],
 }
 _FEED_VALUES = {
-    **dict.fromkeys(("cidade_origem", "pais_origem", "nomecondutor", "certificacao", "nomebarco", "tipobarco"), _TEXTS[:5]),
+    **dict.fromkeys(("cidade_origem", "pais_origem", "nomebarco"), _TEXTS[:5]),
+    **dict.fromkeys(("nomecondutor", "certificacao", "tipobarco"), _TEXTS[:7]),
     **dict.fromkeys(("idadecondutor", "capacidadeteu", "numerocontentares"), ["40", " +41", "42", "-7", "0"]),
     **dict.fromkeys(("datapartida", "datachegada"), [f"{day:%d/%m/%Y}" for day in _DAYS] + ["1/1/0001", "30/2/2020"]),
     **dict.fromkeys(("taxa", "peso"), ["0,25", "-0,005", "12.50", "1,5E+02", "999999999999,99", "NaN", " "]),
 }
 _FEED_FAULTS = [{"idadecondutor": "4O"}, {"capacidadeteu": " "}, {"sexo": "long"}, {"pais_destino": None}]
 
-_SIZES = {"viagem": 400, "taxas": 300, "contentores": 400, "suplemento_membros": 150, "suplemento_viagens": 100}
+_KEYED_SIZES = {"viagem": 800, "barco_extratos": 12, "suplemento_membros": 150, "suplemento_viagens": 100}
 _NEVER_NULL = {"contentores": ["idcontentor"], "barco_extratos": ["dataextracao", "idbarco"]}
 
 
@@ -50,11 +51,13 @@ def odd_tables(seed):
         values = {field: rng.choice([*choices * 4, None]) for field, choices in _FEED_VALUES.items()}
         return {**values, **(rng.choice(_FEED_FAULTS) if rng.random() < 0.05 else {})}
 
-    tables = {name: [row(name) for _ in range(_SIZES[name])] for name in ("taxas", "contentores")}
+    tables = {name: [row(name) for _ in range(600)] for name in ("taxas", "contentores")}
     tables |= {name: keyed(name, _IDS[:5] + _IDS[6:]) for name in ("barco", "condutor", "empresabarco", "localizacao")}
-    tables |= {name: keyed(name, range(_SIZES[name])) for name in ("viagem", "suplemento_membros", "suplemento_viagens")}
-    tables["barco_extratos"] = keyed("barco_extratos", range(12))
+    tables |= {name: keyed(name, range(size)) for name, size in _KEYED_SIZES.items()}
     tables["localizacao"][0] |= {"cidade": "Cais FigFoz", "pais": "PORTUGAL"}
+    tables["localizacao"][1] |= {"cidade": "Ana", "pais": "Ana"}
+    for ship in tables["barco"][:3]:
+        ship["nomebarco"] = "Ana"
     records = [record() for _ in range(250)]
     tables["historico"] = [feed_row(3 * n - 9, f"{n // 8}.csv", **rng.choice(records)) for n in range(400)]
     for rows in tables.values():

@@ -49,7 +49,7 @@ def open_duckdb(folder):
 
 def bag(rows):
     """Rows in any order, with floats to ten digits."""
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def rows_of(result, *columns):

@@ -72,12 +72,14 @@ def test_an_old_extract_received_late_does_not_win(spark):
 def test_totals_are_added_per_key_with_null_as_a_key(spark):
     stored = frame(spark, "pais string, n bigint", [(None, 1), ("a", 2)])
     added = frame(spark, "pais string, n bigint", [(None, 10), ("", 20)])
-    assert rows_of(add_totals(stored, added, ["pais"])) == [(None, 11, "updated"), ("", 20, "inserted"), ("a", 2, "kept")]
+    totals = add_totals(stored, added, ["pais"])
+    assert rows_of(totals) == [(None, 11, "updated"), ("", 20, "inserted"), ("a", 2, "kept")]
 
 
 def test_key_checks_find_planted_violations(spark):
     ids = integrity.member_ids({SHIP.name: frame(spark, "idbarco bigint", [(1,), (1,), (2,), (None,)])}, [SHIP])
-    assert rows_of(integrity.primary_key_problems(ids)) == [("barco", None, "null_key", 1), ("barco", 1, "duplicate_key", 2)]
+    problems = integrity.primary_key_problems(ids)
+    assert rows_of(problems) == [("barco", None, "null_key", 1), ("barco", 1, "duplicate_key", 2)]
     facts = frame(spark, "barco_idbarco bigint, eur decimal(12,2)", [(1, 1), (None, 2), (-1, 4), (-1, None), (9, 8)])
     assert rows_of(integrity.foreign_key_report(facts, ids, [SHIP], "eur")) == [("barco", 1, 3, 2, "12.00")]
 

@@ -54,7 +54,7 @@ def test_frequent_ships_of_the_feed(spark, larger_data_dir, larger_sql):
 
 
 def test_frequent_ships_with_more_names_than_the_sketch_holds_and_several_bundles_of_tasks(spark):
-    name = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 50 = 1 THEN 'spread' WHEN id < 1000 THEN 'early' ELSE string(id) END"
+    name = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 50 = 1 THEN 'even' WHEN id < 1000 THEN 'early' ELSE string(id) END"
     feed = spark.range(60_000, numPartitions=300).selectExpr(
         f"{name} AS nomebarco", "'Figueira' AS cidade_destino", "'Portugal' AS pais_destino"
     )

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from collections import defaultdict
 
 import pytest
@@ -45,6 +46,15 @@ def read_with_python(files):
     return headers, records
 
 
+def assert_round_trip(spark, tmp_path, files, lines_per_part):
+    lines = [(name, text) for name, texts in files.items() for text in texts]
+    folder = str(tmp_path / "landed")
+    land_history_files(frame(spark, FEED_TEXT, [(n, *line) for n, line in enumerate(lines)]), folder, lines_per_part)
+    read = read_history_files(spark, folder)
+    assert bag(read.records.select("ficheiro", *FEED_FIELDS).collect()) == bag(read_with_python(files)[1])
+    assert rows_of(read.files, "ficheiro") == sorted(zip(files))
+
+
 @pytest.fixture(scope="module")
 def delivered(larger_sql):
     files = defaultdict(list)
@@ -56,13 +66,23 @@ def delivered(larger_sql):
 @pytest.mark.parametrize("lines_per_part", [3, 1000])
 @pytest.mark.parametrize("header", ["note;peso", '"two\nlines";peso'], ids=["plain", "header spans lines"])
 def test_awkward_files_read_the_same_whole_or_in_parts(spark, tmp_path, header, lines_per_part):
-    files = {**AWKWARD_FILES, "notes.csv": [header, "x;1"]}
-    lines = [(name, text) for name, texts in files.items() for text in texts]
-    folder = str(tmp_path / "landed")
-    land_history_files(frame(spark, FEED_TEXT, [(n, *line) for n, line in enumerate(lines)]), folder, lines_per_part)
-    read = read_history_files(spark, folder)
-    assert bag(read.records.select("ficheiro", *FEED_FIELDS).collect()) == bag(read_with_python(files)[1])
-    assert rows_of(read.files, "ficheiro") == sorted(zip(files))
+    assert_round_trip(spark, tmp_path, {**AWKWARD_FILES, "notes.csv": [header, "x;1"]}, lines_per_part)
+
+
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n", "\ra"]], ids=["single lines", "records span lines"])
+def test_random_well_formed_files(spark, tmp_path, line_breaks):
+    rng = random.Random(3)
+
+    def cell():
+        text = "".join(rng.choices(["a", "é", " ", "\t", "\\", "#", "'", ",", ";", '"', *line_breaks], k=rng.randrange(5)))
+        plain = not set(text) & set(';"\r\n') and (text.strip() or not text) and rng.random() < 0.7
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
+    def file():
+        records = [rng.choices(FEED_FIELDS, k=4), *([cell() for _ in range(rng.randrange(9))] for _ in range(400))]
+        return [";".join(cells) + rng.choice(["", "\r"]) for cells in records]
+
+    assert_round_trip(spark, tmp_path, {f"{n}.csv": file() for n in range(10)}, lines_per_part=1000)
 
 
 def test_delivered_text_reads_as_python_reads_it(spark, larger_data_dir, delivered):
@@ -74,7 +94,9 @@ def test_file_load_totals(spark, larger_data_dir, delivered, tmp_path):
     sql = open_duckdb(write_inputs(tmp_path, {"historico": [(n, *record) for n, record in enumerate(records)]}))
     measures = ("1", "receitataxas", "numcontentores", "teutotal", "numdias")
     sums = ", ".join(f"sum(if(outcome = 'loaded', {measure}, 0))" for measure in measures)
-    totals = sql.sql(f"WITH {FEED} SELECT ficheiro, count(*), count_if(outcome LIKE 'bad%'), {sums} FROM judged GROUP BY 1")
+    totals = sql.sql(
+        f"WITH {FEED} SELECT ficheiro, count(*), count_if(outcome LIKE 'bad%'), {sums} FROM judged GROUP BY 1"
+    )
     figures = defaultdict(lambda: [0] * 7, {name: values for name, *values in totals.fetchall()})
     assert bag(history_csv_file_load(spark, larger_data_dir).collect()) == bag(
         (name, "loaded", *figures[name])

@@ -121,7 +121,8 @@ def test_daily_presence_equals_unrolling_every_day(spark, rng):
 def test_fewest_hops_and_least_length_may_take_different_paths(spark):
     chain = [(node + 1, node, 1) for node in range(9)]
     shortcut, free_cycle, unreachable, from_target = (9, 0, 100), [(3, 20, 0), (20, 3, 0)], (30, 31, 1), (0, 5, 0)
-    edges = frame(spark, "source bigint, target bigint, length int", [*chain, shortcut, *free_cycle, unreachable, from_target])
+    rows = [*chain, shortcut, *free_cycle, unreachable, from_target]
+    edges = frame(spark, "source bigint, target bigint, length int", rows)
     result = distances_to(frame(spark, "node bigint", [(0,), (40,)]), edges)
     assert rows_of(result) == [*((node, node, node) for node in range(9)), (9, 1, 9), (20, 4, 3), (40, 0, 0)]
 

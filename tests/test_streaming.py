@@ -59,7 +59,8 @@ def test_a_record_is_passed_on_once_and_its_later_copies_are_counted(mart, inbox
     deduplicate_stream(feed.stream, mart).awaitTermination()
     forget_commit(mart, 0)
     deduplicate_stream(feed.stream, mart).awaitTermination()
-    feed.deliver(feed_row(1, "resent.csv", peso=""), feed_row(9, peso=""), feed_row(7, taxa="12", numerocontentares="3"))
+    feed.deliver(feed_row(1, "resent.csv", peso=""), feed_row(9, peso=""))
+    feed.deliver(feed_row(7, taxa="12", numerocontentares="3"))
     deduplicate_stream(feed.stream, mart).awaitTermination()
     assert rows_of(mart.current().read(CLEAN_FEED), "linha") == [(5,), (6,), (7,)]
     copies = rows_of(records_with_copies(mart.current()), "first_linha", "last_linha", "copies")

@@ -76,7 +76,9 @@ def with_orphan_count(facts: DataFrame, tables: Tables, dimensions: Sequence[Dim
 
 def unused_members(ids: DataFrame, facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The rows of ``member_ids`` that no fact points at."""
-    return ids.join(fact_keys(facts, dimensions).distinct(), ["dimension", "member_id"], "left_anti")
+    used = fact_keys(facts, dimensions, "true AS used").distinct()
+    # Spark would push an anti join into each dimension's branch of ``ids``, and read the facts once for each.
+    return ids.join(used, ["dimension", "member_id"], "left").where("used IS NULL").drop("used")
 
 
 def limit_violations(table: Table) -> dict[str, str]:

@@ -41,6 +41,19 @@ def lookup_natural_key(rows: DataFrame, members: DataFrame, dimension: Dimension
     return lookup(rows, entries, dimension.natural_key).fillna({"candidates": 0})
 
 
+def shadowed_members(tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The members that no lookup by natural key can reach, each with the ``winner_id`` that is found instead."""
+
+    def shadowed(dimension: Dimension) -> DataFrame:
+        members = tables[dimension.name]
+        matched = lookup_natural_key(members.withColumnRenamed(dimension.key, "member_id"), members, dimension)
+        return matched.where(f"candidates > 1 AND member_id != {dimension.key}").selectExpr(
+            f"{literal(dimension.name)} AS dimension", "member_id", f"{dimension.key} AS winner_id", "candidates"
+        )
+
+    return union_all(map(shadowed, dimensions))
+
+
 def assign_member_ids(
     rows: DataFrame,
     members: DataFrame,

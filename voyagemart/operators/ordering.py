@@ -1,8 +1,8 @@
 """Gap-free numbers, running sums and predecessors over an order, without sorting in one task.
 
-Each operator spreads the rows over sorted ranges and stores them, which fixes the sampled range
-bounds for good. Work inside a range is then parallel, and only one summary row per range is
-needed to connect the ranges. ``order`` must tell all rows apart for results to be repeatable.
+Each operator spreads the rows over sorted ranges and stores them, which fixes the range bounds for
+good. Work inside a range is then parallel, and one summary row per range connects the ranges.
+``order`` must tell all rows apart for results to be repeatable.
 """
 
 from collections.abc import Sequence
@@ -23,24 +23,23 @@ _POSITION_MASK = (1 << 33) - 1
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0, keep: Keep = checkpoint) -> DataFrame:
     """Add ``name``, counting ``after + 1``, ``after + 2`` and so on along ``order``."""
-    stored = Observation()
-    ranged = keep(_sorted_ranges(rows, order).observe(stored, F.expr("max(_range) AS last_range")))
-    rows_before = _total_before_range(ranged, "count(*)", "bigint")[0] if stored.get["last_range"] else "0"
-    return ranged.selectExpr("* EXCEPT (_range, _position)", f"{rows_before} + _position + {after + 1} AS {name}")
+    ranged, ranges = _sorted_ranges(rows, order, keep)
+    [rows_before] = _totals_before(ranged, ranges, "count(*)") if ranges > 1 else [[0]]
+    number = f"{_of_range(rows_before, 'bigint')} + _position + {after + 1} AS {name}"
+    return ranged.selectExpr("* EXCEPT (_range, _position)", number)
 
 
 def running_total(rows: DataFrame, order: Order, value: str, keep: Keep = checkpoint) -> DataFrame:
     """Add ``place`` (from 1), ``running_total`` of ``value`` up to that place, and its ``grand_total``."""
     kind = dict(rows.dtypes)[value]
-    ranged = keep(_sorted_ranges(rows, order))
-    rows_before, _ = _total_before_range(ranged, "count(*)", "bigint")
-    value_before, grand_total = _total_before_range(ranged, f"sum({value})", kind)
+    ranged, ranges = _sorted_ranges(rows, order, keep)
+    rows_before, value_before = _totals_before(ranged, ranges, "count(*)", f"sum({value})")
     value_within = f"sum({value}) OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
-    return ranged.selectExpr(
+    return ranged.repartitionById(ranges, "_range").selectExpr(
         "* EXCEPT (_range, _position)",
-        f"{rows_before} + _position + 1 AS place",
-        f"CAST({value_before} + coalesce({value_within}, 0) AS {kind}) AS running_total",
-        f"{grand_total} AS grand_total",
+        f"{_of_range(rows_before, 'bigint')} + _position + 1 AS place",
+        f"CAST({_of_range(value_before, kind)} + coalesce({value_within}, 0) AS {kind}) AS running_total",
+        f"CAST('{value_before[-1]}' AS {kind}) AS grand_total",
     )
 
 
@@ -52,7 +51,7 @@ def number_within(
     This is ``row_number`` and ``lag`` for groups too large for one task. A hot group spans many
     ranges, and each range is handed the count and the last row of those before it.
     """
-    ranged = keep(_sorted_ranges(rows, [group, *order]))
+    ranged, ranges = _sorted_ranges(rows, [group, *order], keep)
     last_values = (f"max_by({column}, _position) AS {column}" for column in previous)
     pieces = ranged.groupBy("_range", group).agg(*exprs("count(*) AS _rows", *last_values))
     across = f"PARTITION BY {group} ORDER BY _range"
@@ -64,7 +63,7 @@ def number_within(
     ).where("_rows_before > 0")
 
     # Only a range's first group can continue an earlier range, so there is at most one handover per range.
-    joined = lookup(ranged, F.broadcast(handovers), ["_range", group])
+    joined = lookup(ranged.repartitionById(ranges, "_range"), F.broadcast(handovers), ["_range", group])
     within = f"PARTITION BY _range, {group} ORDER BY _position"
     return joined.selectExpr(
         *rows.columns,
@@ -73,16 +72,26 @@ def number_within(
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sorted_ranges(rows: DataFrame, order: Order, keep: Keep) -> tuple[DataFrame, int]:
+    """The stored rows with their ``_range`` and their ``_position`` in it, and the number of ranges."""
+    stored = Observation()
     position = f"monotonically_increasing_id() & {_POSITION_MASK} AS _position"
-    return ranged.selectExpr("*", "spark_partition_id() AS _range", position)
+    ranged = keep(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _range", position)
+        .observe(stored, F.expr("coalesce(max(_range), 0) + 1 AS ranges"))
+    )
+    return ranged, stored.get["ranges"]
+
+
+def _totals_before(ranged: DataFrame, ranges: int, *aggregates: str) -> list[list]:
+    """For each additive aggregate, its total before each range and, last, its total over all of them."""
+    found = {index: totals for index, *totals in ranged.groupBy("_range").agg(*exprs(*aggregates)).collect()}
+    in_order = (found.get(index, [0] * len(aggregates)) for index in range(ranges))
+    return [list(accumulate((total or 0 for total in totals), initial=0)) for totals in zip(*in_order)]
 
 
-def _total_before_range(ranged: DataFrame, aggregate: str, kind: str) -> tuple[str, str]:
-    """Expressions for an additive aggregate over the ranges before a row's own, and over all ranges."""
-    totals = dict(ranged.groupBy("_range").agg(F.expr(aggregate)).collect())
-    running = list(accumulate((totals.get(index) or 0 for index in range(max(totals, default=0) + 1)), initial=0))
-    # One text literal, folded into an array when planned, stays cheap with very many ranges.
-    offsets = f"CAST(split('{' '.join(map(str, running))}', ' ') AS array<{kind}>)"
-    return f"{offsets}[_range]", f"CAST('{running[-1]}' AS {kind})"
+def _of_range(values: list, kind: str) -> str:
+    """The value for a row's range. One text literal, folded into an array when planned, stays cheap for many."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<{kind}>)[_range]"

@@ -27,5 +27,5 @@ def percentiles(
         f"sum({weight}) OVER ({per_group} ORDER BY {value}) AS _up_to",
         f"sum({weight}) OVER ({per_group}) AS _all",
     )
-    picks = (f"min(IF(_up_to * 100 >= _all * {percent}, {value}, NULL)) AS {name}" for name, percent in percents.items())
+    picks = (f"min(IF(_up_to * 100 >= _all * {share}, {value}, NULL)) AS {name}" for name, share in percents.items())
     return cumulative.groupBy(*group).agg(*exprs(*aggregates, *picks))

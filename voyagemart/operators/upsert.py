@@ -15,14 +15,14 @@ from voyagemart.runtime.scratch import Keep, checkpoint
 from voyagemart.schema import Dimension
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``recency`` columns, where null is the oldest.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the ``order`` columns, where null comes first."""
+    return _one_per_key(rows, key, order, "max_by")
 
-    This aggregates rather than ranks, so a hot key sends one row per task to the shuffle.
-    """
-    values = ", ".join(column for column in rows.columns if column not in key)
-    latest = f"max_by(struct({values}), struct({', '.join(recency)})) AS latest"
-    return rows.groupBy(*key).agg(*exprs(latest)).selectExpr(*key, "latest.*")
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by the ``order`` columns, where null comes first."""
+    return _one_per_key(rows, key, order, "min_by")
 
 
 def upsert_by_id(target: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -72,5 +72,12 @@ def add_totals(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Data
     return both.groupBy(*key).agg(*exprs(*sums, _action("any(stored)", "any(NOT stored)")))
 
 
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    """This aggregates rather than ranks, so a hot key sends one row per task to the shuffle."""
+    values = ", ".join(column for column in rows.columns if column not in key)
+    picked = f"{pick}(struct({values}), struct({', '.join(order)})) AS picked"
+    return rows.groupBy(*key).agg(*exprs(picked)).selectExpr(*key, "picked.*")
+
+
 def _action(in_target: str, in_source: str) -> str:
     return f"CASE WHEN NOT ({in_source}) THEN 'kept' WHEN {in_target} THEN 'updated' ELSE 'inserted' END AS action"

@@ -38,8 +38,9 @@ class MartPreview:
         """The feed's members of a dimension, matched against the ERP's."""
         if dimension not in self._named:
             members = self._erp.members(dimension)
-            after = last_id(members, dimension)
-            self._named[dimension] = history.FeedMembers(self._judged, dimension, members, after, self._rules, self._keep)
+            self._named[dimension] = history.FeedMembers(
+                self._judged, dimension, members, last_id(members, dimension), self._rules, self._keep
+            )
         return self._named[dimension]
 
     def members(self, dimension: Dimension) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voyagemart.schema import DIMENSIONS, FACT, Tables
 
@@ -31,8 +32,8 @@ class MartStar:
         facts = self.mart[FACT.name]
         for dimension in DIMENSIONS:
             if needed & dimension.columns.keys():
-                members = self.mart[dimension.name].selectExpr(f"{dimension.key} AS {dimension.foreign_key}", *dimension.columns)
-                facts = facts.join(members, dimension.foreign_key)
+                members = self.mart[dimension.name].selectExpr(*dimension.columns)
+                facts = facts.join(members, F.expr(f"{dimension.foreign_key} = {dimension.key}"))
         return facts.selectExpr(*(f"{derived.get(column, column)} AS {column}" for column in columns))
 
 

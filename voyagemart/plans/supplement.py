@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import exprs, literal, union_all
 from voyagemart.operators.integrity import breaks_limits, member_ids
-from voyagemart.operators.upsert import latest_per_key
+from voyagemart.operators.upsert import earliest_per_key
 from voyagemart.schema import DIMENSIONS, FACT, FOREIGN_KEYS, MEASURES, Dimension, Tables
 
 
@@ -14,7 +14,9 @@ def with_member_id(statements: DataFrame) -> DataFrame:
     """Add the ``dimension`` that a member statement names, null if unknown, and its ``member_id`` there."""
     known = ", ".join(literal(dimension.name) for dimension in DIMENSIONS)
     member_id = _by_table({dimension: dimension.key for dimension in DIMENSIONS})
-    return statements.selectExpr("*", f"IF(tabela IN ({known}), tabela, NULL) AS dimension", f"{member_id} AS member_id")
+    return statements.selectExpr(
+        "*", f"IF(tabela IN ({known}), tabela, NULL) AS dimension", f"{member_id} AS member_id"
+    )
 
 
 def judge_member_statements(
@@ -57,7 +59,7 @@ def loaded_members(judged: DataFrame, dimension: Dimension) -> DataFrame:
 def first_members(statements: DataFrame, dimension: Dimension) -> DataFrame:
     """A dimension made from statements alone: the first one of each id, with no limits checked."""
     keyed = statements_for(statements, dimension).where(f"{dimension.key} IS NOT NULL")
-    first = latest_per_key(keyed.selectExpr(*dimension.columns, "instrucao"), [dimension.key], ["~instrucao"])
+    first = earliest_per_key(keyed.selectExpr(*dimension.columns, "instrucao"), [dimension.key], ["instrucao"])
     return first.drop("instrucao")
 
 

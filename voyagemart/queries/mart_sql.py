@@ -208,4 +208,5 @@ VOYAGE_SUMS = """
     sum(receitataxas)::DECIMAL(28,2) AS receitataxas, sum(numcontentores)::BIGINT AS numcontentores,
     sum(teutotal)::DECIMAL(28,2) AS teutotal, sum(numdias)::BIGINT AS numdias, count(*) AS voyages"""
 REVENUE = "sum(receitataxas)::DECIMAL(28,2) AS revenue"
-SHOWN_KEYS = "tempo_idtempo, localizacaoorigem_idorigem, empresabarco_idempresabarco, condutor_idcondutor, barco_idbarco"
+SHOWN_KEYS = """
+    tempo_idtempo, localizacaoorigem_idorigem, empresabarco_idempresabarco, condutor_idcondutor, barco_idbarco"""

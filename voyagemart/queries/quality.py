@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.operators.integrity import member_ids, unused_members
+from voyagemart.operators.members import shadowed_members
 from voyagemart.plans.preview import MartPreview
 from voyagemart.queries.workspace import open_erp
 from voyagemart.reports import duplicates, reconciliation, supplement_checks
@@ -52,6 +53,11 @@ def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.fee_reconciliation(open_erp(spark, data_dir))
 
 
+def container_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the ERP's container weight reaches the mart, and how much of it is booked more than once."""
+    return reconciliation.container_reconciliation(open_erp(spark, data_dir))
+
+
 def fanout_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the legacy rules overstate revenue and weight, per company and year."""
     return reconciliation.fanout_overstatement(open_erp(spark, data_dir))
@@ -68,6 +74,17 @@ def cross_source_duplicate_voyages(spark: SparkSession, data_dir: str) -> DataFr
     return duplicates.repeated_voyages(erp, erp.tables[FEED.name])
 
 
+def erp_duplicate_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP facts that repeat a voyage already entered under a smaller id, with the revenue that they add."""
+    return duplicates.reentered_voyages(open_erp(spark, data_dir))
+
+
+def shared_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP members that history facts can never point at, because a larger id has the same natural key."""
+    dimensions = (ORIGIN, SHIP, SKIPPER, COMPANY)
+    return shadowed_members(open_erp(spark, data_dir).dimensions(dimensions), dimensions)
+
+
 def skipper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP's and the feed's skipper members, grouped into those that are probably one person."""
     preview = MartPreview(InputFolder(spark, data_dir), with_supplement=False)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``queries.quality``."""
 
 from voyagemart.queries.mart_sql import ERP, FEED, HISTORY, REVENUE, STATED_MEMBER, per_dimension
-from voyagemart.schema import FACT, STAR_TABLES, Table
+from voyagemart.schema import DIMENSIONS, FACT, STAR_TABLES, Table
 
 _POOLED = f"""{ERP}, {STATED_MEMBER},
 pooled(dimension, member_id, instrucao) AS (
@@ -75,16 +75,30 @@ items(item, row_count) AS (
     UNION ALL SELECT 'viagens', count(*) FROM fact)
 SELECT *, item IN ('tempo', 'viagens') AND row_count = 0 AS warning FROM items"""
 
+_FATE = """
+    CASE WHEN idviagem IS NULL THEN 'no_voyage' WHEN NOT completed THEN 'not_completed'
+         WHEN NOT to_port THEN 'other_destination'
+         WHEN idviagem NOT IN (SELECT idviagem FROM fact) THEN 'not_loadable' ELSE 'loaded' END AS fate"""
+
 FEE_RECONCILIATION = f"""WITH {ERP},
-fees AS (
-    SELECT valor, CASE WHEN idviagem IS NULL THEN 'no_voyage' WHEN NOT completed THEN 'not_completed'
-                       WHEN NOT to_port THEN 'other_destination'
-                       WHEN idviagem NOT IN (SELECT idviagem FROM fact) THEN 'not_loadable' ELSE 'loaded' END AS fate
-    FROM taxas LEFT JOIN voyage ON idviagem = viagem_idviagem)
+fees AS (SELECT valor, {_FATE} FROM taxas LEFT JOIN voyage ON idviagem = viagem_idviagem)
 SELECT fate, count(*) AS fee_rows, coalesce(sum(valor), 0)::DECIMAL(28,2) AS fee_usd,
        if(fate = 'loaded', (SELECT {REVENUE} FROM fact), NULL) AS revenue_eur
 FROM fees GROUP BY fate"""
 
+CONTAINER_RECONCILIATION = f"""WITH {ERP},
+booked AS (
+    SELECT pesocontentor, {_FATE},
+           row_number() OVER (booking ORDER BY pesocontentor DESC NULLS LAST) AS copy,
+           count(DISTINCT pesocontentor) OVER booking AS weights
+    FROM contentores LEFT JOIN voyage ON idviagem = viagem_idviagem
+    WINDOW booking AS (PARTITION BY viagem_idviagem, idcontentor))
+SELECT fate, count(*) AS container_rows, count(*) FILTER (copy = 1) AS containers,
+       count(*) FILTER (copy = 1 AND weights > 1) AS conflicts,
+       coalesce(sum(pesocontentor), 0)::DECIMAL(28,2) AS weight,
+       coalesce(sum(pesocontentor) FILTER (copy > 1), 0)::DECIMAL(28,2) AS repeated_weight
+FROM booked GROUP BY fate"""
+
 FANOUT_OVERSTATEMENT = f"""WITH {ERP}
 SELECT idempresabarco, ano, count(*) AS voyages,
        count(*) FILTER (legacy_revenue != receitataxas OR legacy_weight != teutotal) AS affected,
@@ -108,6 +122,20 @@ FROM loaded h JOIN fact f USING (nomebarco, cidade, pais)
 WHERE abs(day_gap) <= 1 AND '' NOT IN (nomebarco, cidade, pais)
 QUALIFY row_number() OVER (PARTITION BY linha ORDER BY abs(day_gap), idviagem) = 1"""
 
+ERP_DUPLICATE_VOYAGES = f"""WITH {ERP}
+SELECT idviagem, min(idviagem) OVER alike AS first_idviagem, count(*) OVER alike AS entries, receitataxas
+FROM fact WINDOW alike AS (PARTITION BY idbarco, idcondutor, idorigem, datapartida, datachegada)
+QUALIFY idviagem > first_idviagem"""
+
+SHARED_NATURAL_KEYS = f"WITH {ERP}" + " UNION ALL ".join(
+    f"""
+    (SELECT '{dimension.name}' AS dimension, {dimension.key} AS member_id,
+            max({dimension.key}) OVER alike AS winner_id, count(*) OVER alike AS candidates
+     FROM erp_{dimension.name} WINDOW alike AS (PARTITION BY {", ".join(dimension.natural_key)})
+     QUALIFY member_id < winner_id)"""
+    for dimension in DIMENSIONS
+)
+
 SKIPPER_IDENTITY_GROUPS = f"""WITH RECURSIVE {HISTORY},
 link AS (
     SELECT a.idcondutor AS one, b.idcondutor AS other

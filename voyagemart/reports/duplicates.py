@@ -6,6 +6,7 @@ from voyagemart.functions.sql import exprs
 from voyagemart.operators.joins import lookup
 from voyagemart.plans import history
 from voyagemart.plans.erp import Erp
+from voyagemart.runtime.scratch import materialize
 
 
 def repeated_voyages(erp: Erp, feed: DataFrame, tolerance_days: int = 1) -> DataFrame:
@@ -35,6 +36,19 @@ def repeated_voyages(erp: Erp, feed: DataFrame, tolerance_days: int = 1) -> Data
     )
 
 
+def reentered_voyages(erp: Erp) -> DataFrame:
+    """ERP facts with the same ship, skipper, origin and dates as one with a smaller id, and their revenue."""
+    identity = ("idbarco", "idcondutor", "idorigem", "datapartida", "datacompleta")
+    facts = materialize(erp.facts("idviagem", *identity))
+    repeated = (
+        facts.groupBy(*identity)
+        .agg(*exprs("min(idviagem) AS first_idviagem", "count(*) AS entries"))
+        .where("entries > 1")
+    )
+    copies = lookup(facts, repeated, identity, "inner").where("idviagem != first_idviagem")
+    return erp.measured(copies, "receitataxas").selectExpr("idviagem", "first_idviagem", "entries", "receitataxas")
+
+
 def skipper_identities(skippers: DataFrame) -> DataFrame:
     """Each skipper member with the smallest id, ``person_id``, and the size of its group.
 

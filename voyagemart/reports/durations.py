@@ -1,25 +1,30 @@
 """How long voyages take. Quantiles are exact, and come from counts per duration rather than from sorting facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from voyagemart.functions.amounts import count_total, ratio
-from voyagemart.functions.sql import stack
+from voyagemart.functions.sql import literal, stack
 from voyagemart.operators.quantiles import histogram, percentiles
 from voyagemart.plans.star import Star
 from voyagemart.runtime.scratch import materialize
 
+# Each way to break durations down: the column it needs, and its member as text.
+BREAKDOWNS = {
+    "origin": ("idorigem", "string(idorigem)"),
+    "type": ("descricaotipoviagem", "descricaotipoviagem"),
+    "month": ("datacompleta", "lpad(year(datacompleta), 4, '0') || '-' || lpad(month(datacompleta), 2, '0')"),
+}
+
 
-def duration_summary(star: Star) -> DataFrame:
-    """The distribution of durations per origin, per voyage type and per month of arrival."""
-    breakdowns = [
-        ("'origin'", "string(idorigem)"),
-        ("'type'", "descricaotipoviagem"),
-        ("'month'", "lpad(year(datacompleta), 4, '0') || '-' || lpad(month(datacompleta), 2, '0')"),
-    ]
+def duration_summary(star: Star, by: Sequence[str] = tuple(BREAKDOWNS)) -> DataFrame:
+    """The distribution of durations per member of each breakdown, all from one pass over the facts."""
+    columns, members = zip(*(BREAKDOWNS[name] for name in by))
     group = ["breakdown", "member"]
-    facts = star.facts("idorigem", "descricaotipoviagem", "datacompleta", "numdias")
+    facts = star.facts(*columns, "numdias").selectExpr(stack(group, zip(map(literal, by), members)), "numdias")
     return percentiles(
-        histogram(facts.selectExpr(stack(group, breakdowns), "numdias"), group, "numdias"),
+        histogram(facts, group, "numdias"),
         group,
         "numdias",
         {"median_days": 50, "p90_days": 90},

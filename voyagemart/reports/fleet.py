@@ -1,10 +1,12 @@
 """How ships and skippers are used."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from voyagemart.functions.amounts import amount_total, count_total
 from voyagemart.functions.dates import duration_days
-from voyagemart.functions.sql import exprs, stack
+from voyagemart.functions.sql import exprs, literal, stack
 from voyagemart.operators.intervals import daily_presence, overlap_counts
 from voyagemart.operators.joins import lookup
 from voyagemart.operators.ordering import number_within
@@ -12,14 +14,16 @@ from voyagemart.operators.paths import distances_to
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.star import Star
 
+BREAKDOWNS = {"company": "idempresabarco", "ship": "idbarco", "skipper": "idcondutor"}
+
 _DATES = ("datapartida", "datacompleta")
 
 
-def activity(star: Star) -> DataFrame:
-    """Voyages, distinct ships, days at sea, containers and weight per company, per ship and per skipper."""
-    breakdowns = [("'company'", "idempresabarco"), ("'ship'", "idbarco"), ("'skipper'", "idcondutor")]
+def activity(star: Star, by: Sequence[str] = tuple(BREAKDOWNS)) -> DataFrame:
+    """Voyages, distinct ships, days at sea, containers and weight per member of each breakdown."""
+    breakdowns = [(literal(name), BREAKDOWNS[name]) for name in by]
     return (
-        star.facts("idempresabarco", "idbarco", "idcondutor", "numdias", "numcontentores", "teutotal")
+        star.facts(*BREAKDOWNS.values(), "numdias", "numcontentores", "teutotal")
         .selectExpr("*", stack(["breakdown", "member_id"], breakdowns))
         .groupBy("breakdown", "member_id")
         .agg(

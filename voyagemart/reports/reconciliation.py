@@ -1,6 +1,6 @@
 """Account for the difference between the sources and the mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from voyagemart.functions.amounts import amount_total, usd_to_eur
 from voyagemart.functions.sql import exprs, label_rows, literal, stack, union_all
@@ -9,7 +9,7 @@ from voyagemart.plans.erp import Erp
 from voyagemart.plans.measures import fee_totals, with_measures
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.schema import DATE, FACT, STAR_TABLES
-from voyagemart.sources.inputs import FEES
+from voyagemart.sources.inputs import CONTAINERS, FEES
 
 _REASONS_LEFT_OUT = ("not_completed", "other_destination", "unknown_ship", "quarantined")
 
@@ -30,22 +30,37 @@ def load_audit(erp: Erp) -> DataFrame:
 
 def fee_reconciliation(erp: Erp) -> DataFrame:
     """All fee rows and dollars by ``fate``, and the revenue that the loaded ones became."""
-    fate = """
-        CASE WHEN fate IS NULL THEN 'no_voyage'
-             WHEN fate IN ('unknown_ship', 'quarantined') THEN 'not_loadable'
-             ELSE fate END"""
     revenue = amount_total(usd_to_eur("fee_usd", erp.rules.eur_per_usd))
-    return (
-        fee_totals(erp.tables[FEES.name])
-        .join(erp.checked_voyages().selectExpr("idviagem", "fate"), "idviagem", "left")
-        .selectExpr(f"{fate} AS fate", "fee_rows", "fee_usd")
-        .groupBy("fate")
-        .agg(
-            *exprs(
-                "sum(fee_rows) AS fee_rows",
-                f"{amount_total('fee_usd')} AS fee_usd",
-                f"IF(fate = 'loaded', {revenue}, NULL) AS revenue_eur",
-            )
+    return _by_fate(erp, fee_totals(erp.tables[FEES.name])).agg(
+        *exprs(
+            "sum(fee_rows) AS fee_rows",
+            f"{amount_total('fee_usd')} AS fee_usd",
+            f"IF(fate = 'loaded', {revenue}, NULL) AS revenue_eur",
+        )
+    )
+
+
+def container_reconciliation(erp: Erp) -> DataFrame:
+    """All container rows and their weight by ``fate``, and how much of it comes from repeated bookings.
+
+    A container booked twice on a voyage counts once, but both weights are summed. ``repeated_weight``
+    is what its rows weigh beyond the heaviest, and ``conflicts`` counts those whose weights disagree.
+    """
+    bookings = (
+        erp.tables[CONTAINERS.name]
+        .selectExpr("viagem_idviagem AS idviagem", "idcontentor", "bigint(pesocontentor * 100) AS cents")
+        .groupBy("idviagem", "idcontentor")
+        .agg(*exprs("count(*) AS copies", "sum(cents) AS cents", "min(cents) AS lightest", "max(cents) AS heaviest"))
+    )
+    counts = {"container_rows": "sum(copies)", "containers": "count(*)", "conflicts": "count_if(lightest < heaviest)"}
+    weights = {"weight": "sum(cents)", "repeated_weight": "sum(cents - heaviest)"}
+    voyages = bookings.groupBy("idviagem").agg(
+        *exprs(*(f"{total} AS {name}" for name, total in (counts | weights).items()))
+    )
+    return _by_fate(erp, voyages).agg(
+        *exprs(
+            *(f"sum({name}) AS {name}" for name in counts),
+            *(f"{amount_total(f'{name} * 0.01')} AS {name}" for name in weights),
         )
     )
 
@@ -84,3 +99,13 @@ def feed_fallbacks(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFra
         .agg(*exprs("count(*) AS facts", *counts))
         .selectExpr("ficheiro", stack(["field", "facts", "empty_values", "malformed_values"], per_field))
     )
+
+
+def _by_fate(erp: Erp, per_voyage: DataFrame) -> GroupedData:
+    """Group totals per ``idviagem`` by what the load does with that voyage."""
+    fate = """
+        CASE WHEN fate IS NULL THEN 'no_voyage'
+             WHEN fate IN ('unknown_ship', 'quarantined') THEN 'not_loadable'
+             ELSE fate END"""
+    joined = per_voyage.join(erp.checked_voyages().selectExpr("idviagem", "fate"), "idviagem", "left")
+    return joined.selectExpr(f"{fate} AS fate", *per_voyage.columns).groupBy("fate")

@@ -71,7 +71,9 @@ def read_history_files(spark: SparkSession, folder: str, keep: Keep = materializ
     source = _Folder(spark, folder)
     first_lines = keep(_first_per_file(source.lines(), "line", f"any({_SPANS_LINES} OR {_LOOKS_BLANK}) AS read_whole"))
     width, header_spans_lines, read_whole = first_lines.selectExpr(
-        "coalesce(max(regexp_count(line, ';')), 0) + 1", f"any({_SPANS_LINES})", "count_if(read_whole) > 0"
+        "coalesce(max(regexp_count(line, ';')), 0) + 1",
+        f"any({_SPANS_LINES})",
+        r"count_if(read_whole OR line = '\r') > 0",
     ).first()
     if header_spans_lines:
         headers, width = _parse_headers_from_files(source, width, keep)

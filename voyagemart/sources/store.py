@@ -75,7 +75,12 @@ class TableStore:
     def resume(self, run_id: str) -> Draft | None:
         """Continue from the last save point of an unfinished run, if it reached one."""
         saved = self._last_manifest(f"runs/{run_id}/saved")
-        return saved and Draft(self, saved)
+        if saved is None:
+            return None
+        draft = Draft(self, saved)
+        # Should this run fail too, it can be resumed from the same point under its own id.
+        draft.save_point()
+        return draft
 
     def annotate(self, notes: Mapping[str, object]) -> None:
         """Publish the current tables again with further notes."""
@@ -84,7 +89,7 @@ class TableStore:
 
     def _last_manifest(self, folder: str) -> Manifest | None:
         path = self.files.last_match(f"{self.root}/{folder}/*.json")
-        return path and Manifest.from_json(self.files.read_text(path))
+        return Manifest.from_json(self.files.read_text(path)) if path else None
 
 
 def open_mart(spark: SparkSession, root: str) -> TableStore:
