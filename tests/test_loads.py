@@ -6,7 +6,8 @@ from collections import ChainMap
 import pytest
 
 from tests.small_port import TABLES, feed_row
-from tests.support import frame, rows_of
+from tests.support import MANY_TASKS, frame, rows_of, settings
+from voyagemart.functions.sql import exprs
 from voyagemart.jobs.erp import build_erp_mart_strictly, load_erp, stage_erp
 from voyagemart.jobs.history import FILE_VERDICTS, ingest_history
 from voyagemart.jobs.load import LoadFailed, loading
@@ -17,7 +18,7 @@ from voyagemart.plans.preview import MartPreview
 from voyagemart.plans.star import MartStar
 from voyagemart.rules import LEGACY_RULES
 from voyagemart.runtime.scratch import Scratch
-from voyagemart.schema import DIMENSIONS, FACT, FOREIGN_KEYS, MEASURES, STAR_TABLES
+from voyagemart.schema import DIMENSIONS, FACT, FOREIGN_KEYS, LINEAGE, MEASURES, STAR_TABLES
 from voyagemart.sources.inputs import FEED, VOYAGES
 
 
@@ -172,6 +173,18 @@ def test_staging_warns_when_there_are_no_dates_or_facts(spark, port, caplog):
     assert "stg_tempo is empty" in caplog.text and "stg_fact_viagens is empty" in caplog.text
 
 
+def test_a_read_by_date_or_by_ship_can_skip_most_fact_files(spark, mart):
+    given = {"tempo_idtempo": "pmod(hash(id), 160)", "barco_idbarco": "id div 50", "source_id": "id"}
+    columns = (f"{given.get(column, 1)} AS {column}" for column in (*MEASURES, *FOREIGN_KEYS, *LINEAGE))
+    with settings(spark, {**MANY_TASKS, "spark.sql.shuffle.partitions": "50", "spark.sql.files.minPartitionNum": "50"}):
+        with loading(mart, "fact load") as load:
+            load.load_facts(spark.range(50_000).selectExpr(*columns), in_source_order=False)
+    files = mart.current()[FACT.name].groupBy("_metadata.file_name")
+    may_hold = (f"int({value} BETWEEN min({key}) AND max({key}))" for key, value in zip(given, (70, 500)))
+    for files_to_read in zip(*files.agg(*exprs(*may_hold)).drop("file_name").collect()):
+        assert len(files_to_read) == 50 and 0 < sum(files_to_read) <= 12
+
+
 def test_compaction_changes_no_value(loaded_mart, port_mart):
     compacted = compact_mart(loaded_mart)
     assert contents(compacted) == contents(port_mart)

@@ -1,5 +1,6 @@
 """Streams lose and double nothing across restarts and batches that are delivered again."""
 
+import os
 from pathlib import Path
 from uuid import uuid4
 
@@ -14,7 +15,14 @@ from voyagemart.queries.streams import stream_history_ingest
 from voyagemart.sources.inputs import CONTAINERS, FEED, FEES, SHIP_EXTRACTS
 from voyagemart.streaming.erp import BOOKINGS, TRACKED_SHIPS, booked_measures, track_bookings, track_ships
 from voyagemart.streaming.files import read_arrivals
-from voyagemart.streaming.history import CLEAN_FEED, deduplicate_stream, ingest_stream, records_with_copies
+from voyagemart.streaming.history import (
+    CLEAN_FEED,
+    MONTHLY_REVENUE,
+    deduplicate_stream,
+    ingest_stream,
+    records_with_copies,
+    track_monthly_revenue,
+)
 
 
 class Inbox:
@@ -24,7 +32,9 @@ class Inbox:
         self.stream = read_arrivals(spark, table, str(self.folder))
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table.columns, rows), self.folder / f"{uuid4().hex}.parquet")
+        path = self.folder / f"{uuid4().hex}.parquet"
+        pq.write_table(arrow_table(self.table.columns, rows), path)
+        return path
 
 
 @pytest.fixture
@@ -67,6 +77,15 @@ def test_a_record_is_passed_on_once_and_its_later_copies_are_counted(mart, inbox
     assert copies == [(1, 9, 3), (6, 6, 1), (7, 7, 1)]
 
 
+def test_a_file_written_years_ago_still_corrects_its_month(mart, inbox):
+    feed = inbox(FEED)
+    feed.deliver(feed_row(1, taxa="100"))
+    track_monthly_revenue(feed.stream, mart).awaitTermination()
+    os.utime(feed.deliver(feed_row(2, taxa="50")), (1e9, 1e9))
+    track_monthly_revenue(feed.stream, mart).awaitTermination()
+    assert rows_of(mart.current().read(MONTHLY_REVENUE)) == [(2024, 6, "Espanha", "129.00", 2)]
+
+
 def test_an_older_extract_in_a_later_batch_changes_nothing(mart, inbox):
     extracts = inbox(SHIP_EXTRACTS)
     for sequence, day, name in [(1, "2024-03-01", "New name"), (2, "2024-01-01", "Old name")]:

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 PROBLEMS = Table("erp_problems", {"idviagem": "bigint", "problem": "string"})
 
-_SHOULD_HAVE_ROWS = (STAGED_DIMENSIONS[DATE][0], STAGED_FACT)
+_SHOULD_HAVE_ROWS = (STAGED_DIMENSIONS[DATE].name, STAGED_FACT.name)
 _VOYAGE_DETAILS = ("idviagem", "datapartida", "datacompleta", "idbarco", "idempresabarco", "idcondutor", "idorigem")
 
 
@@ -129,7 +129,8 @@ def build_erp_mart_strictly(mart: TableStore, tables: Tables, rules: LoadRules =
 
 def _quarantine_voyages(load: Load, erp: Erp) -> None:
     unsound = erp.checked_voyages().where("completed AND to_port AND fate != 'loaded'")
-    load.quarantine(unsound, "erp", "idviagem", "array_join(problems, ',')", as_json(_VOYAGE_DETAILS))
+    reason, record = "array_join(problems, ',')", as_json(_VOYAGE_DETAILS)
+    load.quarantine(unsound, "erp", source_id="idviagem", reason=reason, record=record)
 
 
 def _with_stored_ids(facts: DataFrame, dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:

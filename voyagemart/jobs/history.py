@@ -44,23 +44,25 @@ def load_history(load: Load, feed: DataFrame, rules: LoadRules = DEFAULT_RULES,
     or arrival are quarantined. With ``whole_files``, a file that has a bad age, a bad capacity or
     overlong text adds nothing at all.
     """
-    judged = load.staging.keep(history.judge_feed(feed, rules))
-    offending = judged.where(f"{history.REJECTED} OR ({whole_files} AND too_wide)")
-    reason = f"IF({whole_files} AND too_wide, 'too_wide', outcome)"
-    if whole_files or rules.legacy:
-        judged = _without_refused_files(load, judged, check_width=whole_files)
-
+    judged = load.staging.keep(history.with_rejections(history.judge_feed(feed, rules), check_width=whole_files))
+    admitted = _without_refused_files(load, judged, whole_files) if whole_files or rules.legacy else judged
     _, placeholders, *members = together(
         load.spark,
-        partial(load.quarantine, offending, "history", "linha", reason, "record", "ficheiro"),
+        partial(quarantine_history, load, judged),
         partial(_add_placeholders, load),
-        *(partial(_add_members, load, judged, dimension, rules) for dimension in history.FEED_DIMENSIONS),
+        *(partial(_add_members, load, admitted, dimension, rules) for dimension in history.FEED_DIMENSIONS),
     )
     load.reached("history_members")
-    load.load_facts(history.history_facts(judged, members, placeholders.ids))
+    load.load_facts(history.history_facts(admitted, members, placeholders.ids))
     load.reached("history_facts")
 
 
+def quarantine_history(load: Load, rows: DataFrame) -> None:
+    """Set aside the feed rows that have a ``reason``, with their raw ``record``."""
+    rejects = rows.where("reason IS NOT NULL")
+    load.quarantine(rejects, "history", source_id="linha", file="ficheiro", reason="reason", record="record")
+
+
 def ingest_history(
     mart: TableStore, feed: DataFrame, rules: LoadRules = DEFAULT_RULES, whole_files: bool = False
 ) -> Snapshot:
@@ -87,11 +89,13 @@ def receive_history_files(load: Load, folder: str) -> DataFrame:
         )
     )
     refused = receipts.where("status != 'loaded'")
-    unreadable = records.join(refused, "ficheiro", "left_semi")
+    unreadable = records.join(refused, "ficheiro", "left_semi").selectExpr(
+        "*", "'missing_column' AS reason", f"{as_json(FEED_FIELDS)} AS record"
+    )
     together(
         load.spark,
         partial(load.draft.append, FILE_RECEIPTS, load.stamped(receipts)),
-        partial(load.quarantine, unreadable, "history", "linha", "'missing_column'", as_json(FEED_FIELDS), "ficheiro"),
+        partial(quarantine_history, load, unreadable),
     )
     return records.join(refused, "ficheiro", "left_anti")
 

@@ -58,9 +58,9 @@ class Load:
         return rows.selectExpr("*", f"{self.draft.version} AS load_number")
 
     def quarantine(
-        self, rows: DataFrame, source: str, source_id: str, reason: str, record: str, file: str = "NULL"
+        self, rows: DataFrame, source: str, *, source_id: str, reason: str, record: str, file: str = "NULL"
     ) -> int:
-        """Set ``rows`` aside and return how many they were. The arguments after ``source`` are expressions."""
+        """Set ``rows`` aside and return how many they were. The keyword arguments are SQL expressions."""
         rejects = rows.selectExpr(
             f"'{source}' AS source",
             f"{source_id} AS source_id",

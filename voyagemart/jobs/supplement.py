@@ -9,7 +9,7 @@ from voyagemart.functions.sql import as_json
 from voyagemart.jobs.load import Load
 from voyagemart.plans import supplement
 from voyagemart.runtime.concurrency import together
-from voyagemart.schema import DIMENSIONS
+from voyagemart.schema import DIMENSIONS, Table
 from voyagemart.sources.inputs import FACT_STATEMENTS, MEMBER_STATEMENTS
 
 log = logging.getLogger(__name__)
@@ -22,10 +22,9 @@ FACT_REJECTS = "supplement"
 def load_supplement_members(load: Load, statements: DataFrame) -> None:
     """Append the members of sound statements, with their own ids. No existing member changes."""
     judged = load.staging.keep(supplement.judge_member_statements(statements, load.draft))
-    rejects = judged.where("outcome != 'loaded'")
     rejected, *loaded = together(
         load.spark,
-        partial(load.quarantine, rejects, MEMBER_REJECTS, "instrucao", "outcome", as_json(MEMBER_STATEMENTS.columns)),
+        partial(_quarantine, load, judged, MEMBER_REJECTS, MEMBER_STATEMENTS),
         *(partial(load.draft.append, each, supplement.loaded_members(judged, each)) for each in DIMENSIONS),
     )
     load.draft.notes["supplement_members"] = {"loaded": sum(loaded), "rejected": rejected}
@@ -37,14 +36,18 @@ def load_supplement_facts(load: Load, statements: DataFrame) -> None:
     """Append the facts of sound statements. Keys without a member are reported, not refused."""
     judged = supplement.judge_fact_statements(statements)
     facts = supplement.supplement_facts(judged)
-    rejects = judged.where("outcome != 'loaded'")
     _, rejected, orphans = together(
         load.spark,
         partial(load.load_facts, facts),
-        partial(load.quarantine, rejects, FACT_REJECTS, "instrucao", "outcome", as_json(FACT_STATEMENTS.columns)),
+        partial(_quarantine, load, judged, FACT_REJECTS, FACT_STATEMENTS),
         partial(load.orphans, facts),
     )
     load.draft.notes["supplement_facts"] = {"rejected": rejected, "orphans": orphans}
     if any(orphans.values()):
         log.warning("supplement facts without a member, per dimension: %s", orphans)
     load.reached("supplement_facts")
+
+
+def _quarantine(load: Load, judged: DataFrame, source: str, statements: Table) -> int:
+    rejects = judged.where("outcome != 'loaded'")
+    return load.quarantine(rejects, source, source_id="instrucao", reason="outcome", record=as_json(statements.columns))

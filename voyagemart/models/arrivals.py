@@ -16,10 +16,10 @@ def forecast_arrivals(star: Star, months: int = 60) -> DataFrame:
     counts, with months that have no facts as 0. Its closed form needs only the arrivals per calendar
     month and the sum of their running month numbers. A series shorter than ``MIN_MONTHS`` gives no rows.
     """
-    per_season = ", ".join(f"count_if(t % 12 = {season})" for season in range(12))
+    per_season = ", ".join(f"count_if(season = {season})" for season in range(12))
     series = (
         star.facts("datacompleta")
-        .selectExpr("year(datacompleta) * 12 + month(datacompleta) - 1 AS t")
+        .selectExpr("month(datacompleta) - 1 AS season", "year(datacompleta) * 12 + season AS t")
         .agg(
             *exprs(
                 f"array({per_season}) AS per_season",

@@ -35,7 +35,7 @@ def running_total(rows: DataFrame, order: Order, value: str, keep: Keep = checkp
     ranged, ranges = _sorted_ranges(rows, order, keep)
     rows_before, value_before = _totals_before(ranged, ranges, "count(*)", f"sum({value})")
     value_within = f"sum({value}) OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
-    return ranged.repartitionById(ranges, "_range").selectExpr(
+    return _by_range(ranged, ranges).selectExpr(
         "* EXCEPT (_range, _position)",
         f"{_of_range(rows_before, 'bigint')} + _position + 1 AS place",
         f"CAST({_of_range(value_before, kind)} + coalesce({value_within}, 0) AS {kind}) AS running_total",
@@ -63,7 +63,7 @@ def number_within(
     ).where("_rows_before > 0")
 
     # Only a range's first group can continue an earlier range, so there is at most one handover per range.
-    joined = lookup(ranged.repartitionById(ranges, "_range"), F.broadcast(handovers), ["_range", group])
+    joined = lookup(_by_range(ranged, ranges), F.broadcast(handovers), ["_range", group])
     within = f"PARTITION BY _range, {group} ORDER BY _position"
     return joined.selectExpr(
         *rows.columns,
@@ -85,6 +85,11 @@ def _sorted_ranges(rows: DataFrame, order: Order, keep: Keep) -> tuple[DataFrame
     return ranged, stored.get["ranges"]
 
 
+def _by_range(ranged: DataFrame, ranges: int) -> DataFrame:
+    """One task per range. A window's own hash partitioning would give some tasks several ranges and others none."""
+    return ranged.repartitionById(ranges, "_range") if ranges > 1 else ranged
+
+
 def _totals_before(ranged: DataFrame, ranges: int, *aggregates: str) -> list[list]:
     """For each additive aggregate, its total before each range and, last, its total over all of them."""
     found = {index: totals for index, *totals in ranged.groupBy("_range").agg(*exprs(*aggregates)).collect()}

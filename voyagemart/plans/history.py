@@ -45,6 +45,7 @@ ACCEPTED = "(to_port AND idadecondutor IS NOT NULL AND capacidadeteu IS NOT NULL
 LOADED = f"({ACCEPTED} AND datacompleta IS NOT NULL)"
 UNIDENTIFIED = "outcome IN ('bad_age', 'bad_capacity')"
 REJECTED = "outcome IN ('bad_age', 'bad_capacity', 'bad_arrival')"
+TOO_WIDE = f"({ACCEPTED} AND ({' OR '.join(breaks_limits(each, each.natural_key) for each in FEED_DIMENSIONS)}))"
 
 
 def bound_for_port(rules: LoadRules) -> str:
@@ -53,12 +54,11 @@ def bound_for_port(rules: LoadRules) -> str:
     return f"(contains(cidade_destino, {city}) AND pais_destino = {country})"
 
 
-def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES, *raw_fields: str) -> DataFrame:
-    """Every feed row typed, under mart column names, with its ``outcome`` and any ``raw_fields``.
+def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Every feed row typed, under mart column names, with its ``outcome`` and each field as ``raw_<field>``.
 
     The outcome is the first that applies of 'other_destination', 'bad_age', 'bad_capacity',
-    'bad_arrival' and 'loaded'. Null text reads as empty and an unreadable measure as 0. ``too_wide``
-    marks accepted rows with text over a mart limit; they and rejected rows keep their raw ``record``.
+    'bad_arrival' and 'loaded'. Null text reads as empty and an unreadable measure as 0.
     """
     texts = {
         "nomecondutor": "nomecondutor",
@@ -95,35 +95,31 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES, *raw_fields: s
         "contagemviagens": "1",
         "numdias": f"coalesce({duration_days('datacompleta', 'datapartida')}, 0)",
     }
-    too_wide = " OR ".join(breaks_limits(dimension, dimension.natural_key) for dimension in FEED_DIMENSIONS)
-    record = as_json(f"raw_{field} AS {field}" for field in FEED_FIELDS)
     return parsed.selectExpr(
-        "linha",
-        "ficheiro",
-        "to_port",
-        *texts,
-        "nomeporto",
-        "idadecondutor",
-        "capacidadeteu",
-        "datacompleta",
+        f"* EXCEPT ({', '.join(MEASURE_READERS)})",
         *(f"CAST({measure} AS {MEASURES[name]}) AS {name}" for name, measure in measures.items()),
         f"{outcome} AS outcome",
-        f"({ACCEPTED} IS TRUE) AND ({too_wide}) AS too_wide",
-        f"IF({REJECTED} OR too_wide, {record}, NULL) AS record",
-        *(f"raw_{field} AS {field}" for field in raw_fields),
     )
 
 
+def with_rejections(judged: DataFrame, check_width: bool = False) -> DataFrame:
+    """Add the ``reason`` to quarantine a row, if any, and keep the raw fields of only those rows, as ``record``."""
+    reason = f"CASE WHEN {check_width} AND {TOO_WIDE} THEN 'too_wide' WHEN {REJECTED} THEN outcome END AS reason"
+    raw = {f"raw_{field}": field for field in FEED_FIELDS}
+    record = as_json(f"{column} AS {field}" for column, field in raw.items())
+    return judged.selectExpr(f"* EXCEPT ({', '.join(raw)})", reason, f"IF(reason IS NULL, NULL, {record}) AS record")
+
+
 def file_verdicts(judged: DataFrame, check_width: bool) -> DataFrame:
     """Per file: its ``port_rows``, ``bad_rows`` and ``wide_rows``, and whether it may be ``published`` whole."""
-    return judged.groupBy("ficheiro").agg(
+    counts = judged.groupBy("ficheiro").agg(
         *exprs(
-            "count_if(outcome != 'other_destination') AS port_rows",
+            "count_if(to_port) AS port_rows",
             f"count_if({UNIDENTIFIED}) AS bad_rows",
-            "count_if(too_wide) AS wide_rows",
-            f"NOT any({UNIDENTIFIED} OR ({check_width} AND too_wide)) AS published",
+            f"count_if({TOO_WIDE}) AS wide_rows",
         )
     )
+    return counts.selectExpr("*", f"bad_rows = 0 AND NOT ({check_width} AND wide_rows > 0) AS published")
 
 
 class FeedMembers:

@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame
 
 from voyagemart.plans.erp import Erp
-from voyagemart.schema import COMPANY, DATE, MEASURES, ORIGIN, SHIP, SKIPPER, VOYAGE_TYPE, Dimension, Tables
+from voyagemart.schema import COMPANY, DATE, MEASURES, ORIGIN, SHIP, SKIPPER, VOYAGE_TYPE, Dimension, Table, Tables
 
 # The staged key of a voyage whose arrival is not in the date dimension.
 MISSING_KEY = -1
 
-# Each dimension's staging table, and the staging names of its columns in the dimension's order.
+# Each dimension's staging table. It has the dimension's columns, in the same order, under these names.
 STAGED_DIMENSIONS = {
-    DATE: ("stg_tempo", ("id_tempo_seq", "data_completa", "semestre", "ano", "mes", "dia")),
-    ORIGIN: ("stg_localizacao", ("id_localizacao_bk", "nome_porto", "pais")),
-    SHIP: ("stg_barco", ("id_barco_bk", "nome_barco", "tamanho", "pais", "tipo_barco", "capacidade_teu")),
-    SKIPPER: ("stg_condutor", ("id_condutor_bk", "nome_condutor", "idade", "sexo", "certificacao")),
-    COMPANY: ("stg_empresa", ("id_empresa_bk", "nome_empresa", "pais_empresa", "email_empresa")),
-    VOYAGE_TYPE: ("stg_tipo_viagem", ("id_tipo_seq", "descricao")),
+    dimension: Table(name, dict(zip(columns, dimension.columns.values(), strict=True)))
+    for dimension, name, columns in (
+        (DATE, "stg_tempo", ("id_tempo_seq", "data_completa", "semestre", "ano", "mes", "dia")),
+        (ORIGIN, "stg_localizacao", ("id_localizacao_bk", "nome_porto", "pais")),
+        (SHIP, "stg_barco", ("id_barco_bk", "nome_barco", "tamanho", "pais", "tipo_barco", "capacidade_teu")),
+        (SKIPPER, "stg_condutor", ("id_condutor_bk", "nome_condutor", "idade", "sexo", "certificacao")),
+        (COMPANY, "stg_empresa", ("id_empresa_bk", "nome_empresa", "pais_empresa", "email_empresa")),
+        (VOYAGE_TYPE, "stg_tipo_viagem", ("id_tipo_seq", "descricao")),
+    )
 }
 
-STAGED_FACT = "stg_fact_viagens"
-
 # The staging name of each column of a fact.
-_STAGED_FACT_COLUMNS = {
+_FACT_COLUMNS = {
     "idviagem": "dd_id_viagem",
     "idbarco": "fk_barco",
     "idorigem": "fk_origem",
@@ -35,24 +36,23 @@ _STAGED_FACT_COLUMNS = {
     "numdias": "dias_viagem",
     "contagemviagens": "contagem",
 }
+STAGED_FACT = Table("stg_fact_viagens", {new: MEASURES.get(old, "bigint") for old, new in _FACT_COLUMNS.items()})
 
 
 def staging_extract(erp: Erp) -> dict[str, DataFrame]:
     """The seven staging tables by name. The fact extract still holds null and unknown keys."""
     members = erp.dimensions()
-    extract = {name: members[dimension.name].toDF(*columns) for dimension, (name, columns) in STAGED_DIMENSIONS.items()}
+    extract = {table: members[dimension.name] for dimension, table in STAGED_DIMENSIONS.items()}
     keyed = erp.with_generated_id(erp.with_generated_id(erp.candidates, DATE), VOYAGE_TYPE)
-    facts = erp.measured(keyed.fillna({DATE.key: MISSING_KEY}), *MEASURES)
-    extract[STAGED_FACT] = facts.selectExpr(*(f"{name} AS {staged}" for name, staged in _STAGED_FACT_COLUMNS.items()))
-    return extract
+    extract[STAGED_FACT] = erp.measured(keyed.fillna({DATE.key: MISSING_KEY}), *MEASURES).selectExpr(*_FACT_COLUMNS)
+    return {table.name: table.conform(rows.toDF(*table.columns)) for table, rows in extract.items()}
 
 
 def staged_members(staged: Tables, dimension: Dimension) -> DataFrame:
     """A staged dimension under its mart column names."""
-    name, _ = STAGED_DIMENSIONS[dimension]
-    return staged[name].toDF(*dimension.columns)
+    return staged[STAGED_DIMENSIONS[dimension].name].toDF(*dimension.columns)
 
 
 def staged_facts(staged: Tables) -> DataFrame:
     """The staged facts under the column names of ``Erp.facts``."""
-    return staged[STAGED_FACT].toDF(*_STAGED_FACT_COLUMNS)
+    return staged[STAGED_FACT.name].toDF(*_FACT_COLUMNS)

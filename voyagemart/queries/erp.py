@@ -13,7 +13,7 @@ from voyagemart.plans.erp import Erp
 from voyagemart.plans.measures import with_measures
 from voyagemart.plans.staging import STAGED_FACT, staging_extract
 from voyagemart.plans.star import MartStar
-from voyagemart.queries.cube import VOYAGE_MEASURES, counting_voyages
+from voyagemart.queries.cube import ERP_MEASURES, counting_voyages
 from voyagemart.queries.workspace import mart_with_erp, new_mart, new_store, open_erp
 from voyagemart.runtime.concurrency import for_each
 from voyagemart.runtime.scratch import Scratch, checkpoint
@@ -79,7 +79,7 @@ def voyage_measures_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the seven staging tables and return the staged facts, with -1 for an arrival that has no date member."""
     staging = Scratch(spark, "staging")
-    return stage_erp(Erp(InputFolder(spark, data_dir), keep=staging.keep), staging)[STAGED_FACT]
+    return stage_erp(Erp(InputFolder(spark, data_dir), keep=staging.keep), staging)[STAGED_FACT.name]
 
 
 def erp_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +130,4 @@ def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     with open_database(spark, "warehouse") as warehouse:
         export_mart(mart_with_erp(spark, data_dir).current(), warehouse)
         exported = MartStar({table.name: warehouse.scan(table) for table in (FACT, DATE, ORIGIN)})
-        return checkpoint(counting_voyages(cube.browse(exported, ["ano", "pais"], VOYAGE_MEASURES)))
+        return checkpoint(counting_voyages(cube.browse(exported, ["ano", "pais"], ERP_MEASURES)))

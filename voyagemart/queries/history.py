@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.functions.amounts import amount_total, count_total
 from voyagemart.functions.sql import exprs, union_all
-from voyagemart.jobs.history import FILE_RECEIPTS, FILE_VERDICTS, ingest_history, ingest_history_files
+from voyagemart.jobs.history import (
+    FILE_RECEIPTS,
+    FILE_VERDICTS,
+    ingest_history,
+    ingest_history_files,
+    quarantine_history,
+)
 from voyagemart.jobs.load import loading
 from voyagemart.operators.members import lookup_natural_key
 from voyagemart.operators.profile import key_profile
@@ -24,7 +30,7 @@ def history_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row's outcome and parsed age, capacity and arrival. The bad rows go to a quarantine."""
     judged = _judged_feed(spark, data_dir)
     with loading(new_mart(spark), "history validation") as load:
-        load.quarantine(judged.where(history.REJECTED), "history", "linha", "outcome", "record", "ficheiro")
+        quarantine_history(load, history.with_rejections(judged))
     return judged.selectExpr("linha", "outcome", "idadecondutor", "capacidadeteu", "datacompleta AS datachegada")
 
 

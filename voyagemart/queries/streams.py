@@ -1,7 +1,10 @@
 """The streaming jobs, each fed whole tables in several deliveries and restarted between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from voyagemart.plans.erp import Erp
 from voyagemart.plans.star import MartStar
 from voyagemart.queries.workspace import mart_with_members, new_store, open_erp
 from voyagemart.schema import SHIP, SKIPPER
@@ -16,7 +19,7 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     erp = open_erp(spark, data_dir)
     mart = mart_with_members(spark, erp.dimensions())
     before = mart.current()
-    replay(erp.tables, [FEED], lambda feed: history_streams.ingest_stream(feed, mart))
+    replay(erp.tables, [FEED], partial(history_streams.ingest_stream, mart=mart))
     measures = ("receitataxas", "numcontentores", "teutotal", "numdias")
     names = ("datacompleta", "nomeporto", "nomebarco", "nomecondutor")
     facts = MartStar(mart.current()).facts("source_id", *measures, *names, SHIP.foreign_key, SKIPPER.foreign_key)
@@ -34,14 +37,15 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into stored totals per month and origin country, and return them."""
     store = new_store(spark, "monthly-revenue")
-    replay(InputFolder(spark, data_dir), [FEED], lambda feed: history_streams.track_monthly_revenue(feed, store))
+    replay(InputFolder(spark, data_dir), [FEED], partial(history_streams.track_monthly_revenue, store=store))
     return store.current().read(history_streams.MONTHLY_REVENUE)
 
 
 def stream_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a clean one without resent records, and return each record's copies."""
-    store = new_store(spark, "clean-feed")
-    replay(InputFolder(spark, data_dir), [FEED], lambda feed: history_streams.deduplicate_stream(feed, store))
+    inputs, store = InputFolder(spark, data_dir), new_store(spark, "clean-feed")
+    partitions = _state_partitions(spark, inputs.stored_bytes(FEED))
+    replay(inputs, [FEED], partial(history_streams.deduplicate_stream, store=store, state_partitions=partitions))
     records = history_streams.records_with_copies(store.current())
     return records.selectExpr("first_linha", "last_linha", "copies", "nomebarco", "datachegada")
 
@@ -50,12 +54,18 @@ def stream_ship_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ship extracts into the stored ship dimension, and return it."""
     erp = open_erp(spark, data_dir)
     mart = mart_with_members(spark, {SHIP.name: erp.members(SHIP)})
-    replay(erp.tables, [SHIP_EXTRACTS], lambda extracts: erp_streams.track_ships(extracts, mart))
+    replay(erp.tables, [SHIP_EXTRACTS], partial(erp_streams.track_ships, mart=mart))
     return mart.current().read(erp_streams.TRACKED_SHIPS)
 
 
 def stream_voyage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream fees and containers into stored sums per voyage, and return each fact's measures."""
-    erp, store = open_erp(spark, data_dir), new_store(spark, "bookings")
-    replay(erp.tables, [FEES, CONTAINERS], lambda fees, boxes: erp_streams.track_bookings(fees, boxes, store))
-    return erp_streams.booked_measures(erp, store.current())
+    inputs, store = InputFolder(spark, data_dir), new_store(spark, "bookings")
+    partitions = _state_partitions(spark, inputs.stored_bytes(CONTAINERS))
+    replay(inputs, [FEES, CONTAINERS], partial(erp_streams.track_bookings, store=store, state_partitions=partitions))
+    return erp_streams.booked_measures(Erp(inputs), store.current())
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """One per core, or per 128 MB of input if that is more. Every partition has a fixed cost in each batch."""
+    return max(spark.sparkContext.defaultParallelism, input_bytes // 2**27)

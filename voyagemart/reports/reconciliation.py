@@ -88,12 +88,14 @@ def fanout_overstatement(erp: Erp) -> DataFrame:
 
 def feed_fallbacks(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Per history file and measure field, the facts whose measure became 0 from empty or malformed text."""
-    readers = history.MEASURE_READERS
-    counts = [f"count_if(coalesce({field}, '') = '') AS empty_{field}" for field in readers]
-    counts += [f"count_if({field} != '' AND {read(field)} IS NULL) AS bad_{field}" for field, read in readers.items()]
-    per_field = ((literal(field), "facts", f"empty_{field}", f"bad_{field}") for field in readers)
+    counts, per_field = [], []
+    for field, read in history.MEASURE_READERS.items():
+        text = f"raw_{field}"
+        counts.append(f"count_if(coalesce({text}, '') = '') AS empty_{field}")
+        counts.append(f"count_if({text} != '' AND {read(text)} IS NULL) AS malformed_{field}")
+        per_field.append((literal(field), "facts", f"empty_{field}", f"malformed_{field}"))
     return (
-        history.judge_feed(feed, rules, *readers)
+        history.judge_feed(feed, rules)
         .where(history.LOADED)
         .groupBy("ficheiro")
         .agg(*exprs("count(*) AS facts", *counts))

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voyagemart.runtime.files import Files
 from voyagemart.schema import DIMENSIONS, FOREIGN_KEYS, Table
 
 VOYAGES = Table(
@@ -117,7 +118,7 @@ class InputFolder(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             reader = self._spark.read.schema(INPUT_TABLES[name].ddl)
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = reader.parquet(self._path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -125,3 +126,9 @@ class InputFolder(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(INPUT_TABLES)
+
+    def stored_bytes(self, table: Table) -> int:
+        return Files(self._spark, self._folder).size(self._path(table.name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"

@@ -11,7 +11,7 @@ from voyagemart.operators.upsert import latest_per_key
 from voyagemart.plans.erp import Erp, ship_members
 from voyagemart.schema import MEASURES, SHIP, Table
 from voyagemart.sources.store import Snapshot, TableStore
-from voyagemart.streaming.sink import LARGE_STATE, publish_stream
+from voyagemart.streaming.sink import large_state, publish_stream
 
 # The ship dimension with the extract that each member was last taken from, null if none.
 TRACKED_SHIPS = SHIP.extended(dataextracao="date", sequencia="bigint")
@@ -34,7 +34,12 @@ def track_ships(extracts: DataFrame, mart: TableStore, every: str | None = None)
 
 
 def track_bookings(
-    fees: DataFrame, containers: DataFrame, store: TableStore, every: str | None = None, merge_after: int = 32
+    fees: DataFrame,
+    containers: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    merge_after: int = 32,
 ) -> StreamingQuery:
     """Keep ``BOOKINGS`` current, for all voyages, since a voyage is booked on before it is completed.
 
@@ -59,7 +64,7 @@ def track_bookings(
         else:
             load.draft.replace(BOOKINGS, _per_voyage(batch.unionByName(load.draft.read(BOOKINGS))))
 
-    return publish_stream(bookings, store, BOOKINGS.name, book, every, LARGE_STATE)
+    return publish_stream(bookings, store, BOOKINGS.name, book, every, large_state(store.spark, state_partitions))
 
 
 def booked_measures(erp: Erp, booked: Snapshot) -> DataFrame:

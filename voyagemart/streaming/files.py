@@ -12,8 +12,9 @@ from voyagemart.schema import Table, Tables
 
 def read_arrivals(spark: SparkSession, table: Table, folder: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
     """A stream of the files that appear under ``folder``. A backlog is worked off ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(folder)
+    # By default Spark silently ignores a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
 def replay(inputs: Tables, tables: Sequence[Table], start: Callable[..., StreamingQuery], deliveries: int = 3) -> None:

@@ -13,7 +13,7 @@ from voyagemart.runtime.concurrency import together
 from voyagemart.schema import Table
 from voyagemart.sources.inputs import FEED, FEED_FIELDS
 from voyagemart.sources.store import Snapshot, TableStore
-from voyagemart.streaming.sink import LARGE_STATE, publish_stream
+from voyagemart.streaming.sink import large_state, publish_stream
 
 MONTHLY_REVENUE = Table(
     "monthly_revenue", {"ano": "int", "mes": "int", "pais": "string", "revenue": "decimal(28,2)", "voyages": "bigint"}
@@ -45,7 +45,9 @@ def track_monthly_revenue(
     return publish_stream(feed, store, MONTHLY_REVENUE.name, add_batch, every)
 
 
-def deduplicate_stream(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def deduplicate_stream(
+    feed: DataFrame, store: TableStore, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append each distinct record to ``CLEAN_FEED`` once, however far apart its copies arrive.
 
     Records are equal if their sixteen fields are, with null as empty text. The stream's state
@@ -77,7 +79,7 @@ def deduplicate_stream(feed: DataFrame, store: TableStore, every: str | None = N
             lambda: load.draft.append(REPEATS, changed.where("copies > 1")),
         )
 
-    return publish_stream(tallies, store, "deduplication", pass_on, every, LARGE_STATE)
+    return publish_stream(tallies, store, "deduplication", pass_on, every, large_state(store.spark, state_partitions))
 
 
 def records_with_copies(deduplicated: Snapshot) -> DataFrame:

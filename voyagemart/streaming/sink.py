@@ -1,6 +1,7 @@
 """Exactly-once publishing of a stream's batches into a table store."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,8 +13,8 @@ from voyagemart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-LARGE_STATE = {
+# RocksDB keeps state on the executors' disks instead of in their heaps, and saves only each batch's changes.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,9 +22,21 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 BatchWriter = Callable[[Load, DataFrame], None]
 
 
+def large_state(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Settings for a stream whose state grows with its data, where the session has not chosen its own.
+
+    A stream keeps the number of state ``partitions`` of its first start for life. Without one it
+    takes the session's number of shuffle partitions.
+    """
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    return {**settings, "spark.sql.shuffle.partitions": str(partitions)} if partitions else settings
+
+
 def publish_batch(store: TableStore, name: str, write: BatchWriter, batch: DataFrame, number: int) -> None:
     """Publish what ``write`` makes of a batch together with the batch's number, unless that is already in."""
     if store.current().has_batch(name, number):
@@ -48,7 +61,7 @@ def publish_stream(
 
     The job stops when it has caught up, or with ``every`` (such as '5 minutes') keeps running. Its
     progress lives under the store's root, beside the batch numbers that it must agree with.
-    ``settings`` apply to this job alone, and only where the session has no value of its own.
+    ``settings`` apply to this job alone.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -56,18 +69,21 @@ def publish_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: publish_batch(store, name, write, batch, number))
     )
-    with _defaults(stream.sparkSession, settings or {}):
+    with _starting, _temporarily(stream.sparkSession, settings or {}):
         return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so these need to last no longer."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
