@@ -72,9 +72,10 @@ def test_awkward_files_read_the_same_whole_or_in_parts(spark, tmp_path, header,
 @pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n", "\ra"]], ids=["single lines", "records span lines"])
 def test_random_well_formed_files(spark, tmp_path, line_breaks):
     rng = random.Random(3)
+    pieces = ["a", "é", " ", "\t", "\\", "#", "'", ",", ";", '"', *line_breaks]
 
     def cell():
-        text = "".join(rng.choices(["a", "é", " ", "\t", "\\", "#", "'", ",", ";", '"', *line_breaks], k=rng.randrange(5)))
+        text = "".join(rng.choices(pieces, k=rng.randrange(5)))
         plain = not set(text) & set(';"\r\n') and (text.strip() or not text) and rng.random() < 0.7
         return text if plain else '"' + text.replace('"', '""') + '"'
 

@@ -124,6 +124,9 @@ def test_a_stopped_refresh_is_invisible_and_resumes_after_its_finished_sources(l
         refresh_mart(loaded_mart, port, on_step=stop)
     assert loaded_mart.current().manifest == port_mart.manifest
 
+    with pytest.raises(LoadFailed, match="was started with"):
+        refresh_mart(loaded_mart, port, LEGACY_RULES, resume=failure.value.run_id)
+
     steps = []
     resumed = refresh_mart(loaded_mart, port, resume=failure.value.run_id, on_step=steps.append)
     assert steps == ["history_members", "history_facts", "supplement_members", "supplement_facts"]

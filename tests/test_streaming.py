@@ -23,6 +23,7 @@ from voyagemart.streaming.history import (
     records_with_copies,
     track_monthly_revenue,
 )
+from voyagemart.streaming.sink import publish_batch
 
 
 class Inbox:
@@ -63,6 +64,12 @@ def test_a_history_batch_delivered_again_adds_nothing(mart, inbox):
     assert rows_of(stored["quarantine"], "source_id", "reason") == [(6, "bad_age")]
 
 
+def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_batches(spark, mart):
+    publish_batch(mart, "feed", lambda load, batch: None, spark.range(1), 4)
+    with pytest.raises(RuntimeError, match="saved progress"):
+        publish_batch(mart, "feed", lambda load, batch: None, spark.range(1), 0)
+
+
 def test_a_record_is_passed_on_once_and_its_later_copies_are_counted(mart, inbox):
     feed = inbox(FEED)
     feed.deliver(feed_row(5, peso=None), feed_row(6, taxa="1", numerocontentares="23"))

@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 
     options = command(browse, answers=True)
-    options.add_argument("--by", nargs="*", default=[], metavar="ATTRIBUTE")
+    options.add_argument("--by", nargs="*", default=[], choices=cube.DIMENSION_COLUMNS, metavar="ATTRIBUTE")
     options.add_argument("--only", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "MEMBER"))
     options.add_argument("--rollup", action="store_true", help="add a subtotal for each level of --by")
 

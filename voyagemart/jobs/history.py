@@ -18,8 +18,7 @@ from voyagemart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-# Stored beside the star schema: the verdict on each file that was loaded whole or not at all, and
-# the receipt for each file read from a folder.
+# Stored beside the star schema: the verdict on the rows of each file that had to load whole or not at all.
 FILE_VERDICTS = Table(
     "history_file_verdicts",
     {
@@ -31,6 +30,7 @@ FILE_VERDICTS = Table(
         "load_number": "int",
     },
 )
+# The receipt for each file read from a folder. Its status judges only the header, so a verdict can still refuse it.
 FILE_RECEIPTS = Table(
     "history_file_receipts",
     {"ficheiro": "string", "status": "string", "missing": "array<string>", "records": "bigint", "load_number": "int"},

@@ -21,7 +21,7 @@ def refresh_mart(
     """Replace the mart with one built from nothing. Readers see the old one until all of it is written.
 
     The history comes from the feed table in ``inputs``, or from the raw files in ``history_folder``.
-    A refresh that stops raises ``LoadFailed`` and can simply be run again. If inputs and rules are
+    A refresh that stops raises ``LoadFailed`` and can simply be run again. If the inputs are
     unchanged, passing its run id as ``resume`` skips the sources that it had finished.
     """
 
@@ -35,6 +35,8 @@ def refresh_mart(
 
     sources = {"erp": lambda load: load_erp(load, inputs, rules), "history": history, "supplement": supplement}
     with loading(mart, "full refresh", empty=True, resume=resume, on_step=on_step) as load:
+        if load.draft.notes.setdefault("rules", repr(rules)) != repr(rules):
+            raise ValueError(f"the run to resume was started with {load.draft.notes['rules']}")
         finished = load.draft.notes.setdefault("sources", [])
         for source, load_source in sources.items():
             if source not in finished:

@@ -18,6 +18,7 @@ from voyagemart.schema import DATE, DIMENSIONS, FACT, MEASURES, ORIGIN, Dimensio
 ATTRIBUTES = {
     dimension: tuple(dimension.columns) if dimension in (DATE, ORIGIN) else (dimension.key,) for dimension in DIMENSIONS
 }
+DIMENSION_COLUMNS = tuple(column for dimension in DIMENSIONS for column in dimension.columns)
 TIME_LEVELS = ("ano", "semestre", "mes", "dia")
 ORIGIN_LEVELS = ("pais", "nomeporto")
 
@@ -36,7 +37,7 @@ def browse(
     ``filters`` slices the cube to the listed members of some attributes; None is the null member.
     """
     filters = filters or {}
-    _check_names("attribute", [*attributes, *filters], [name for each in DIMENSIONS for name in each.columns])
+    _check_names("attribute", [*attributes, *filters], DIMENSION_COLUMNS)
     _check_names("measure", measures, CUBE_MEASURES)
     summed = (measure for measure in measures if measure != FACT_ROWS)
     facts = star.facts(*dict.fromkeys([*attributes, *filters, *summed]))

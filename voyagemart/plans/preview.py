@@ -19,8 +19,8 @@ from voyagemart.sources.inputs import FACT_STATEMENTS, FEED, MEMBER_STATEMENTS
 class MartPreview:
     """Members and facts with the ids that the loads would give them, each marked with its ``source``.
 
-    Only the dimensions and measures asked for are worked out. The feed counts as one batch, and
-    the supplement is included unless ``with_supplement`` is off.
+    Only the dimensions and measures asked for are worked out. The feed counts as one batch, of which
+    no file is refused even under legacy rules. The supplement is left out if ``with_supplement`` is off.
     """
 
     def __init__(
@@ -44,6 +44,7 @@ class MartPreview:
         return self._named[dimension]
 
     def members(self, dimension: Dimension) -> DataFrame:
+        """The members of a dimension from all sources."""
         parts = {"erp": self._erp.members(dimension)}
         if dimension in history.FEED_DIMENSIONS:
             parts["history"] = self.feed_members(dimension).new()

@@ -39,7 +39,11 @@ def large_state(spark: SparkSession, partitions: int | None) -> dict[str, str]:
 
 def publish_batch(store: TableStore, name: str, write: BatchWriter, batch: DataFrame, number: int) -> None:
     """Publish what ``write`` makes of a batch together with the batch's number, unless that is already in."""
-    if store.current().has_batch(name, number):
+    published = store.current()
+    # Only the last batch is ever delivered again. Skipping an earlier number would lose its rows.
+    if published.has_batch(name, number + 1):
+        raise RuntimeError(f"the saved progress of the stream {name} is behind what {store.root} has published")
+    if published.has_batch(name, number):
         log.info("%s: batch %d was published before", name, number)
         # Spark saves a stream's state only when its batch is computed.
         batch.write.format("noop").mode("append").save()
