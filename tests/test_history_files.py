@@ -131,10 +131,10 @@ def test_a_large_file_of_single_line_records_is_split_and_keeps_its_order(spark,
     lines = ['\ufeff"peso";sexo\r', "\r", *(f'{n};"a;""{n}"""\r' if n % 2 else f"{n}\r" for n in range(3000))]
     (tmp_path / "large.csv").write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        records = read_history_files(spark, str(tmp_path)).records
-        found = records.selectExpr("position", "spark_partition_id()", "ficheiro", *FEED_FIELDS).collect()
-    assert [row[2:] for row in sorted(found)] == read_with_python({"large.csv": lines})[1]
-    assert len({row[1] for row in found}) > 5
+        read = read_history_files(spark, str(tmp_path))
+        assert read.records.selectExpr("spark_partition_id()").distinct().count() > 5
+        feed = rows_of(read.as_feed())
+    assert feed == [(n, *record) for n, record in enumerate(read_with_python({"large.csv": lines})[1], 1)]
 
 
 def test_a_missing_folder_fails_clearly(mart, tmp_path):

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import as_json, exprs
 from voyagemart.jobs.load import Load, loading
-from voyagemart.operators.ordering import number_rows
 from voyagemart.plans import history
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.concurrency import together
@@ -78,7 +77,7 @@ def receive_history_files(load: Load, folder: str) -> DataFrame:
     Every file gets a receipt. One that lacks a required column is quarantined whole.
     """
     delivered = read_history_files(load.spark, folder, load.staging.keep)
-    records = number_rows(delivered.records, ["ficheiro", "path", "position"], "linha", keep=load.staging.keep)
+    records = delivered.as_feed(load.staging.keep)
     counts = records.groupBy("ficheiro").agg(*exprs("count(*) AS records"))
     receipts = load.staging.keep(
         delivered.files.join(counts, "ficheiro", "left").selectExpr(

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from voyagemart.functions.sql import exprs, literal
 from voyagemart.operators.joins import lookup
+from voyagemart.operators.ordering import running_total
 from voyagemart.runtime.files import Files
 from voyagemart.runtime.scratch import Keep, Scratch, materialize
 from voyagemart.sources.inputs import FEED_FIELDS, REQUIRED_FEED_FIELDS
 
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
+# Landed parts hold between a few hundred kilobytes and about a hundred megabytes.
+_MIN_PART_LINES = 2_000
+_MAX_PART_LINES = 500_000
+
 # Lines that Spark misreads when it splits files at line breaks: part of a record, or one of only spaces.
 _SPANS_LINES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
 _LOOKS_BLANK = r"(line != '\r' AND line RLIKE '\\A[\\x00- ]*+\\z')"
@@ -34,13 +39,27 @@ class HistoryFiles:
     files: DataFrame
     records: DataFrame
 
+    def as_feed(self, keep: Keep = materialize) -> DataFrame:
+        """The records with a unique ``linha`` that rises by file name and then by position in the file.
+
+        They are parsed once and never shuffled. Only the pieces that tasks read them in are put in order.
+        """
+        records = keep(self.records.selectExpr("* EXCEPT (position)", "position.*"))
+        piece = ["ficheiro", "path", "split"]
+        sizes = records.groupBy(*piece).agg(*exprs("max(row) AS last_row", "max(row) - min(row) + 1 AS size"))
+        shifts = running_total(sizes, piece, "size", keep).selectExpr(*piece, "running_total - last_row AS shift")
+        return records.join(shifts, piece).selectExpr("row + shift AS linha", "ficheiro", *FEED_FIELDS)
 
-def land_history_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
+
+def land_history_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write delivered text (``ficheiro``, ``linha``, ``texto``) into a new folder for ``read_history_files``.
 
     A long file is landed as several parts that each repeat its header, so that it is neither
-    written nor read by a single task.
+    written nor read by a single task. By default parts are sized to give every core several.
     """
+    if lines_per_part is None:
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
     with Scratch(lines.sparkSession) as scratch:
         first_lines = lines.groupBy("ficheiro").agg(*exprs("min(linha) AS start", "min_by(texto, linha) AS header"))
         placed = lookup(lines, scratch.keep(first_lines), ["ficheiro"]).selectExpr(
@@ -81,13 +100,9 @@ def read_history_files(spark: SparkSession, folder: str, keep: Keep = materializ
         fields = F.from_csv("line", _text_schema(_cell_names(width)), _DIALECT)
         headers = first_lines.withColumn("fields", fields).selectExpr("*", "array(fields.*) AS cells")
 
-    layouts = headers.selectExpr("ficheiro", "path", *(f"{_position_of(field)} AS {field}" for field in FEED_FIELDS))
-    records = (
-        source.cells(width + 1, skip_header=True, whole_files=read_whole)
-        .where(r"cells[0] IS NULL OR concat_ws(';', cells) != '\r'")
-        .join(layouts.drop("ficheiro"), "path")
-        .selectExpr("ficheiro", *(f"{_cell(field, width)} AS {field}" for field in FEED_FIELDS), "path", "position")
-    )
+    layouts = headers.selectExpr("ficheiro", "path", *(f"{_index_of(field)} AS {field}" for field in FEED_FIELDS))
+    rows = source.cells(width + 1, skip_header=True, whole_files=read_whole)
+    records = _bind_fields(rows.join(layouts.drop("ficheiro"), "path"), width + 1)
     missing = ", ".join(f"IF(count({field}) = 0, {literal(field)}, NULL)" for field in REQUIRED_FEED_FIELDS)
     files = layouts.groupBy("ficheiro").agg(*exprs(f"array_compact(array({missing})) AS missing"))
     return HistoryFiles(files, records)
@@ -137,16 +152,26 @@ def _first_per_file(rows: DataFrame, column: str, *aggregates: str) -> DataFrame
     return rows.groupBy("ficheiro", "path").agg(*exprs(f"min_by({column}, position) AS {column}", *aggregates))
 
 
-def _position_of(field: str) -> str:
-    """Where a header's ``cells`` last name a field, from 1, or null."""
+def _index_of(field: str) -> str:
+    """Where a header's ``cells`` last name a field, from 0, or null."""
     backwards = r"reverse(transform(cells, name -> regexp_replace(name, '\r\\z', '')))"
-    return f"int(size(cells) + 1 - nullif(array_position({backwards}, {literal(field)}), 0))"
+    return f"int(size(cells) - nullif(array_position({backwards}, {literal(field)}), 0))"
 
 
-def _cell(position: str, width: int) -> str:
-    value = f"get(cells, {position} - 1)"
-    ends_record = rf"endswith({value}, '\r') AND concat_ws('', slice(cells, {position} + 1, {width})) = ''"
-    return f"IF({ends_record}, nullif(left({value}, length({value}) - 1), ''), {value})"
+def _bind_fields(rows: DataFrame, width: int) -> DataFrame:
+    """Replace each field's index by the cell at that index, and drop the records that are empty.
+
+    The carriage return is taken off once per record. Doing it per field generates a method too
+    large for the JVM to compile, which made reading several times slower.
+    """
+    filled = " ".join(f"WHEN get(cells, {index}) IS NOT NULL THEN {index}" for index in reversed(range(width)))
+    values = (f"IF({field} = last_index, last_value, get(cells, {field})) AS {field}" for field in FEED_FIELDS)
+    return (
+        rows.where(r"NOT (cells[0] <=> '\r' AND concat_ws(';', cells) = '\r')")
+        .selectExpr("*", f"CASE {filled} END AS last_index")
+        .selectExpr("*", r"nullif(regexp_replace(get(cells, last_index), '\r\\z', ''), '') AS last_value")
+        .selectExpr("ficheiro", *values, "path", "position")
+    )
 
 
 def _cell_names(width: int) -> list[str]:

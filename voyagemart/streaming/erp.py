@@ -11,7 +11,8 @@ from voyagemart.operators.upsert import latest_per_key
 from voyagemart.plans.erp import Erp, ship_members
 from voyagemart.schema import MEASURES, SHIP, Table
 from voyagemart.sources.store import Snapshot, TableStore
-from voyagemart.streaming.sink import large_state, publish_stream
+from voyagemart.streaming.sink import publish_stream
+from voyagemart.streaming.state import large_state, sightings
 
 # The ship dimension with the extract that each member was last taken from, null if none.
 TRACKED_SHIPS = SHIP.extended(dataextracao="date", sequencia="bigint")
@@ -49,12 +50,12 @@ def track_bookings(
     """
     fees, containers = (rows.where("viagem_idviagem IS NOT NULL") for rows in (fees, containers))
     voyage = "viagem_idviagem AS idviagem"
-    first_sightings = containers.selectExpr(voyage, "idcontentor").dropDuplicates()
+    first_sightings = sightings(containers, ["viagem_idviagem", "idcontentor"]).where("is_new")
     bookings = union_all(
         [
             fees.selectExpr(voyage, "valor AS fee_usd"),
             containers.selectExpr(voyage, "pesocontentor AS teutotal"),
-            first_sightings.selectExpr("idviagem", "1L AS numcontentores"),
+            first_sightings.selectExpr(voyage, "1L AS numcontentores"),
         ]
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voyagemart.functions.sql import as_json, exprs
+from voyagemart.functions.sql import as_json, exprs, union_all
 from voyagemart.jobs.history import load_history
 from voyagemart.jobs.load import Load
 from voyagemart.operators.upsert import add_totals
@@ -13,7 +13,8 @@ from voyagemart.runtime.concurrency import together
 from voyagemart.schema import Table
 from voyagemart.sources.inputs import FEED, FEED_FIELDS
 from voyagemart.sources.store import Snapshot, TableStore
-from voyagemart.streaming.sink import large_state, publish_stream
+from voyagemart.streaming.sink import publish_stream
+from voyagemart.streaming.state import large_state, sightings
 
 MONTHLY_REVENUE = Table(
     "monthly_revenue", {"ano": "int", "mes": "int", "pais": "string", "revenue": "decimal(28,2)", "voyages": "bigint"}
@@ -53,33 +54,24 @@ def deduplicate_stream(
     Records are equal if their sixteen fields are, with null as empty text. The stream's state
     holds one entry per SHA-256 of those fields, so a batch costs the same however long the feed is.
     """
-    filled = feed.fillna("", list(FEED_FIELDS))
-    tallies = (
-        filled.selectExpr(
-            "*", f"unhex(sha2({as_json(FEED_FIELDS)}, 256)) AS fingerprint", "current_timestamp() AS batch_time"
-        )
-        .groupBy("fingerprint")
-        .agg(
-            *exprs(
-                f"min_by(struct({', '.join(FEED.columns)}), linha) AS record",
-                "min(linha) AS first_linha",
-                "max(linha) AS last_linha",
-                "count(*) AS copies",
-                # In a stream the current time is fixed per batch, and a retried batch gets the same again.
-                "min(batch_time) = max(batch_time) AS first_batch",
-            )
-        )
+    fingerprint = f"unhex(sha2({as_json(FEED_FIELDS)}, 256)) AS fingerprint"
+    records = feed.fillna("", list(FEED_FIELDS)).selectExpr("*", fingerprint)
+    tallies = sightings(
+        records, ["fingerprint"], "min(linha) AS first_linha", "max(linha) AS last_linha", "count(*) AS copies"
     )
 
     def pass_on(load: Load, batch: DataFrame) -> None:
-        changed = load.staging.keep(batch.selectExpr("record.*", "* EXCEPT (record)"))
+        rows = load.staging.keep(batch)
+        new = rows.where("linha IS NOT NULL").join(rows.where("is_new").selectExpr("first_linha AS linha"), "linha")
         together(
             load.spark,
-            lambda: load.draft.append(CLEAN_FEED, changed.where("first_batch")),
-            lambda: load.draft.append(REPEATS, changed.where("copies > 1")),
+            lambda: load.draft.append(CLEAN_FEED, new),
+            lambda: load.draft.append(REPEATS, rows.where("copies > 1")),
         )
 
-    return publish_stream(tallies, store, "deduplication", pass_on, every, large_state(store.spark, state_partitions))
+    # The records travel beside their tallies, so that their text stays out of the state.
+    both = union_all([records, tallies])
+    return publish_stream(both, store, "deduplication", pass_on, every, large_state(store.spark, state_partitions))
 
 
 def records_with_copies(deduplicated: Snapshot) -> DataFrame:

@@ -13,30 +13,11 @@ from voyagemart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# RocksDB keeps state on the executors' disks instead of in their heaps, and saves only each batch's changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _starting = threading.Lock()
 
 BatchWriter = Callable[[Load, DataFrame], None]
 
 
-def large_state(spark: SparkSession, partitions: int | None) -> dict[str, str]:
-    """Settings for a stream whose state grows with its data, where the session has not chosen its own.
-
-    A stream keeps the number of state ``partitions`` of its first start for life. Without one it
-    takes the session's number of shuffle partitions.
-    """
-    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    return {**settings, "spark.sql.shuffle.partitions": str(partitions)} if partitions else settings
-
-
 def publish_batch(store: TableStore, name: str, write: BatchWriter, batch: DataFrame, number: int) -> None:
     """Publish what ``write`` makes of a batch together with the batch's number, unless that is already in."""
     published = store.current()
