@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -67,6 +68,25 @@ def test_a_retried_increment_is_added_once(spark, mart):
     assert rows_of(summary) == [("a", 4, "updated")]
 
 
+def session_without_a_shared_folder(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_a_shared_folder(master))
+
+
+def test_a_local_session_gets_a_temporary_shared_folder():
+    session = session_without_a_shared_folder("local[2]")
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_scratch_tables_live_in_the_shared_folder_and_are_emptied_on_reuse(spark):
     with Scratch(spark) as scratch:
         scratch.keep(spark.range(5), "numbers")

@@ -34,8 +34,9 @@ class Inbox:
 
     def deliver(self, *rows):
         path = self.folder / f"{uuid4().hex}.parquet"
-        pq.write_table(arrow_table(self.table.columns, rows), path)
-        return path
+        unfinished = path.with_name(f".{path.name}")
+        pq.write_table(arrow_table(self.table.columns, rows), unfinished)
+        return unfinished.rename(path)
 
 
 @pytest.fixture
@@ -77,11 +78,12 @@ def test_a_record_is_passed_on_once_and_its_later_copies_are_counted(mart, inbox
     forget_commit(mart, 0)
     deduplicate_stream(feed.stream, mart).awaitTermination()
     feed.deliver(feed_row(1, "resent.csv", peso=""), feed_row(9, peso=""))
-    feed.deliver(feed_row(7, taxa="12", numerocontentares="3"))
+    for _ in range(2):
+        feed.deliver(feed_row(7, taxa="12", numerocontentares="3"))
     deduplicate_stream(feed.stream, mart).awaitTermination()
     assert rows_of(mart.current().read(CLEAN_FEED), "linha") == [(5,), (6,), (7,)]
     copies = rows_of(records_with_copies(mart.current()), "first_linha", "last_linha", "copies")
-    assert copies == [(1, 9, 3), (6, 6, 1), (7, 7, 1)]
+    assert copies == [(1, 9, 3), (6, 6, 1), (7, 7, 2)]
 
 
 def test_a_file_written_years_ago_still_corrects_its_month(mart, inbox):
@@ -93,6 +95,20 @@ def test_a_file_written_years_ago_still_corrects_its_month(mart, inbox):
     assert rows_of(mart.current().read(MONTHLY_REVENUE)) == [(2024, 6, "Espanha", "129.00", 2)]
 
 
+def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_settings_alone(spark, mart, inbox):
+    feed, before = inbox(FEED), spark.conf.getAll
+    job = deduplicate_stream(feed.stream, mart, every="200 milliseconds", state_partitions=2)
+    try:
+        for linha in (1, 2):
+            feed.deliver(feed_row(linha))
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(records_with_copies(mart.current()), "copies") == [(2,)]
+    assert job.recentProgress[-1].stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_an_older_extract_in_a_later_batch_changes_nothing(mart, inbox):
     extracts = inbox(SHIP_EXTRACTS)
     for sequence, day, name in [(1, "2024-03-01", "New name"), (2, "2024-01-01", "Old name")]:

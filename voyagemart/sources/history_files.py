@@ -68,16 +68,15 @@ def land_history_files(lines: DataFrame, folder: str, lines_per_part: int | None
         # The CSV source skips empty lines, which would promote the first record of a file with an empty header.
         header = r"IF(header IN ('', '\ufeff'), '\r', header)"
         headers = placed.selectExpr("ficheiro", "part", "start AS linha", f"{header} AS texto").distinct()
-        (
+        parts = (
             headers.union(placed.where("linha > start").selectExpr("ficheiro", "part", "linha", "texto"))
             .selectExpr("url_encode(ficheiro) AS delivery", "lpad(part, 19, '0') AS part", "linha", "texto")
             .repartition("delivery", "part")
             .sortWithinPartitions("delivery", "part", "linha")
             .drop("linha")
-            .write.partitionBy("delivery", "part")
-            .option("maxRecordsPerFile", 0)
-            .text(folder)
         )
+        # A limit set on the session would cut parts into files that have no header.
+        parts.write.option("maxRecordsPerFile", 0).partitionBy("delivery", "part").text(folder)
 
 
 def read_history_files(spark: SparkSession, folder: str, keep: Keep = materialize) -> HistoryFiles:

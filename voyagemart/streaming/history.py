@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voyagemart.functions.sql import as_json, exprs, union_all
 from voyagemart.jobs.history import load_history
 from voyagemart.jobs.load import Load
-from voyagemart.operators.upsert import add_totals
+from voyagemart.operators.upsert import add_totals, earliest_per_key
 from voyagemart.reports.revenue import MONTH_AND_COUNTRY, monthly_feed_revenue
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.concurrency import together
@@ -62,7 +62,8 @@ def deduplicate_stream(
 
     def pass_on(load: Load, batch: DataFrame) -> None:
         rows = load.staging.keep(batch)
-        new = rows.where("linha IS NOT NULL").join(rows.where("is_new").selectExpr("first_linha AS linha"), "linha")
+        distinct = earliest_per_key(CLEAN_FEED.conform(rows.where("copies IS NULL")), ["fingerprint"], ["linha"])
+        new = distinct.join(rows.where("is_new").selectExpr("fingerprint"), "fingerprint")
         together(
             load.spark,
             lambda: load.draft.append(CLEAN_FEED, new),
