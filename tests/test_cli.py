@@ -25,6 +25,13 @@ def test_every_report_runs_on_a_mart_with_orphans_and_null_measures(port_mart, n
     assert capsys.readouterr().out.startswith("+--")
 
 
+def test_rejects_count_a_voyage_under_each_of_its_problems(spark, port_mart, tmp_path):
+    output = str(tmp_path / "output")
+    assert main(["rejects", "--mart", port_mart.store.root, "--output", output]) == 0
+    voyages = spark.read.parquet(output).where("source = 'erp'")
+    assert rows_of(voyages, "reason", "row_count", "first_id") == [("no_arrival", 1, 5), ("unknown_skipper", 1, 5)]
+
+
 def test_a_failed_load_gives_a_failing_exit_status(spark, tmp_path):
     assert main(["history", "--mart", str(tmp_path / "mart"), "--files", str(tmp_path / "absent")]) == 1
 

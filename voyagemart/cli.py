@@ -21,6 +21,7 @@ from voyagemart.models.segments import segment_ships
 from voyagemart.plans import cube
 from voyagemart.plans.star import MartStar
 from voyagemart.reports import durations, fleet, revenue
+from voyagemart.reports.reconciliation import quarantine_summary
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.scratch import Scratch
 from voyagemart.runtime.session import build_session
@@ -82,6 +83,11 @@ def report(mart: TableStore, args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](MartStar(mart.current())), args)
 
 
+def rejects(mart: TableStore, args: argparse.Namespace) -> None:
+    """Count the quarantined rows per source and reason."""
+    _deliver(quarantine_summary(mart.current()), args)
+
+
 def export(mart: TableStore, args: argparse.Namespace) -> None:
     """Copy the star schema into a relational warehouse."""
     export_mart(mart.current(), _database(mart, args.database))
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rollup", action="store_true", help="add a subtotal for each level of --by")
 
     command(report, answers=True).add_argument("name", choices=REPORTS)
+    command(rejects, answers=True)
     command(export).add_argument("--database", default="warehouse", metavar="NAME", help="a configured database")
     for run in (process, compact, status):
         command(run)

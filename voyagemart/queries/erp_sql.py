@@ -53,20 +53,22 @@ ERP_MART_BUILD = f"""WITH {MART}
 SELECT source_id AS idviagem, {MEASURES}, {SHOWN_KEYS}, descricaotipoviagem
 FROM full_viagens JOIN erp_tipoviagem ON idtipoviagem = tipoviagem_idtipoviagem WHERE source = 'erp'"""
 
-ERP_LOAD_GATE = f"""WITH {ERP},
+VOYAGE_PROBLEMS = """
 tested AS (
-    SELECT idviagem, datachegada IS NULL AS no_arrival, datapartida IS NULL AS no_departure,
+    SELECT idviagem, idbarco, datachegada IS NULL AS no_arrival, datapartida IS NULL AS no_departure,
            idlocalizacao IS NULL AS unknown_origin, idcondutor IS NULL AS unknown_skipper,
-           idempresabarco IS NULL AS unknown_company, abs(receitataxas) >= 100000000 AS revenue_too_large,
-           abs(teutotal) >= 100000000 AS weight_too_large
+           idbarco IS NULL AS unknown_ship, idbarco IS NOT NULL AND idempresabarco IS NULL AS unknown_company,
+           abs(receitataxas) >= 100000000 AS revenue_too_large, abs(teutotal) >= 100000000 AS weight_too_large
     FROM voyage
-    JOIN barco ON idbarco = barco_idbarco
+    LEFT JOIN barco ON idbarco = barco_idbarco
     LEFT JOIN empresabarco ON idempresabarco = empresabarco_idempresabarco
     LEFT JOIN condutor ON idcondutor = condutor_idcondutor
     LEFT JOIN localizacao ON idlocalizacao = localizacao_idlocalizacao
-    WHERE completed AND to_port)
-SELECT idviagem, problem
-FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (idviagem)) INTO NAME problem VALUE applies) WHERE applies"""
+    WHERE completed AND to_port),
+voyage_problem AS (
+    FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (idviagem, idbarco)) INTO NAME problem VALUE applies) WHERE applies)"""
+
+ERP_LOAD_GATE = f"WITH {ERP}, {VOYAGE_PROBLEMS} SELECT idviagem, problem FROM voyage_problem WHERE idbarco IS NOT NULL"
 
 FACT_RELOAD_AND_APPEND = f"""WITH {MART}
 SELECT load_number, source_id AS idviagem, idviagens + (load_number - 2) * (SELECT count(*) FROM fact) AS idviagens,

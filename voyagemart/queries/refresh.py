@@ -12,6 +12,7 @@ from voyagemart.plans.preview import MartPreview
 from voyagemart.plans.supplement import with_member_id
 from voyagemart.queries.erp import FACT_COLUMNS
 from voyagemart.queries.workspace import mart_with_erp, mart_with_members, refreshed_mart
+from voyagemart.reports import reconciliation
 from voyagemart.rules import LEGACY_RULES
 from voyagemart.schema import DIMENSIONS, FACT, MEASURES, QUARANTINE, STAR_TABLES, VOYAGE_TYPE
 from voyagemart.sources.inputs import MEMBER_STATEMENTS, InputFolder
@@ -58,6 +59,11 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the mart and count the rows that it set aside, per source and reason."""
+    return reconciliation.quarantine_summary(refreshed_mart(spark, data_dir))
+
+
 def supplement_members_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the member statements to the dimensions of the ERP and history loads, and return each one's outcome."""
     inputs = InputFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of ``queries.refresh``."""
 
+from voyagemart.queries.erp_sql import VOYAGE_PROBLEMS
 from voyagemart.queries.mart_sql import MART, MEASURES, SHOWN_KEYS, per_dimension
 
 FULL_REFRESH = f"""WITH {MART}
@@ -24,6 +25,14 @@ SELECT 'before' AS moment, * FROM earlier
 UNION ALL SELECT 'stopped', * FROM earlier
 UNION ALL SELECT 'restarted', * FROM later"""
 
+QUARANTINE_SUMMARY = f"""WITH {MART}, {VOYAGE_PROBLEMS},
+rejected(source, reason, id) AS (
+    SELECT 'erp', problem, idviagem FROM voyage_problem WHERE problem NOT LIKE '%too_large'
+    UNION ALL SELECT 'history', outcome, linha FROM judged WHERE outcome LIKE 'bad%'
+    UNION ALL SELECT 'supplement_member', outcome, instrucao FROM member_statement WHERE outcome != 'loaded'
+    UNION ALL SELECT 'supplement', outcome, instrucao FROM fact_statement WHERE outcome != 'loaded')
+SELECT source, reason, count(*) AS row_count, min(id) AS first_id, max(id) AS last_id FROM rejected GROUP BY 1, 2"""
+
 SUPPLEMENT_MEMBERS_LOAD = f"WITH {MART} SELECT instrucao, tabela, member_id, outcome FROM member_statement"
 
 SUPPLEMENT_FACTS_LOAD = f"""WITH {MART}

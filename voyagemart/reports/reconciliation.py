@@ -8,7 +8,7 @@ from voyagemart.plans import history
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.measures import fee_totals, with_measures
 from voyagemart.rules import DEFAULT_RULES, LoadRules
-from voyagemart.schema import DATE, FACT, STAR_TABLES
+from voyagemart.schema import DATE, FACT, QUARANTINE, STAR_TABLES, Tables
 from voyagemart.sources.inputs import CONTAINERS, FEES
 
 _REASONS_LEFT_OUT = ("not_completed", "other_destination", "unknown_ship", "quarantined")
@@ -28,6 +28,19 @@ def load_audit(erp: Erp) -> DataFrame:
     )
 
 
+def quarantine_summary(mart: Tables) -> DataFrame:
+    """Per source and reason, the rows that loads set aside and the first and last of their source ids.
+
+    A voyage with several problems counts under each of them.
+    """
+    return (
+        mart[QUARANTINE.name]
+        .selectExpr("source", "explode(split(reason, ',')) AS reason", "source_id")
+        .groupBy("source", "reason")
+        .agg(*exprs("count(*) AS row_count", "min(source_id) AS first_id", "max(source_id) AS last_id"))
+    )
+
+
 def fee_reconciliation(erp: Erp) -> DataFrame:
     """All fee rows and dollars by ``fate``, and the revenue that the loaded ones became."""
     revenue = amount_total(usd_to_eur("fee_usd", erp.rules.eur_per_usd))
