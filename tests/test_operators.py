@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MANY_TASKS, bag, frame, rows_of, settings
+from voyagemart.operators.distinct import count_distinct_ids
 from voyagemart.operators.intervals import daily_presence, overlap_counts
 from voyagemart.operators.joins import lookup, salted_join
 from voyagemart.operators.ordering import number_rows, number_within, running_total
@@ -82,6 +83,16 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, rng):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 4
 
 
+def test_distinct_ids_are_exact_at_word_borders_and_extremes(spark, rng):
+    ids = [None, -(2**63), 2**63 - 1, *range(-130, 130)]
+    rows = [(hot_key(rng), rng.choice(ids)) for _ in range(1500)] + [(7, 63), (7, -1), (7, 31), (8, None)]
+    result = count_distinct_ids(frame(spark, "key bigint, id bigint", rows), "key", "id", "ids", total="count(*)")
+    assert bag(result.collect()) == bag(
+        (key, len({value for other, value in rows if other == key} - {None}), total)
+        for key, total in Counter(key for key, _ in rows).items()
+    )
+
+
 def test_percentiles_are_values_that_occur(spark, rng):
     rows = [(hot_key(rng), rng.choice([None, *range(-3, 30)])) for _ in range(300)] + [(9, n) for n in range(10)]
     groups = defaultdict(list)

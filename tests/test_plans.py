@@ -52,7 +52,7 @@ def test_a_hot_natural_key_is_split_although_the_members_were_just_grouped_by_it
     with settings(spark, LARGE_CLUSTER):
         matched = lookup_natural_key(rows, members, VOYAGE_TYPE).selectExpr("max(id)", "count(idtipoviagem)")
         assert matched.collect()[0][1] == 32_500
-        assert "SortMergeJoin(skew=true)" in plan_of(matched)
+        assert "Join(skew=true)" in plan_of(matched)
 
 
 def test_a_hot_ship_and_a_hot_skipper_are_split_when_no_dimension_fits_a_broadcast(spark, larger_data_dir):
@@ -64,5 +64,5 @@ def test_a_hot_ship_and_a_hot_skipper_are_split_when_no_dimension_fits_a_broadca
     with settings(spark, LARGE_CLUSTER):
         facts = Erp(tables).facts("idviagem").selectExpr("max(idviagem)")
         facts.collect()
-        split = set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(facts)))
+        split = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(facts)))
     assert split >= {"localizacao_idlocalizacao1", "idbarco", "idempresabarco", "idcondutor"}

@@ -15,12 +15,18 @@ def usd_to_eur(amount: str, rate: Decimal) -> str:
     return round_or_zero(f"({amount}) * {literal(rate)}")
 
 
-def sum_in_cents(value: str) -> str:
-    """The sum of a two-place amount whose total fits decimal(18,2).
+def to_cents(amount: str) -> str:
+    """A two-place amount as an integer. Spark sums these as exactly as wide decimals, and much faster."""
+    return f"bigint({amount} * 100)"
 
-    Spark would keep this sum as a 22-digit decimal. Integer cents are as exact and much cheaper.
-    """
-    return f"CAST(sum(bigint({value} * 100)) * 0.01 AS decimal(18,2))"
+
+def from_cents(cents: str, kind: str = "decimal(18,2)") -> str:
+    return f"CAST({cents} * 0.01 AS {kind})"
+
+
+def sum_in_cents(amount: str) -> str:
+    """The sum of a two-place amount whose total fits decimal(18,2), null without values."""
+    return from_cents(f"sum({to_cents(amount)})")
 
 
 def amount_total(value: str) -> str:

@@ -6,8 +6,9 @@ multiply each other, and a voyage with a large share of all rows never meets in
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.amounts import sum_in_cents, usd_to_eur
+from voyagemart.functions.amounts import from_cents, sum_in_cents, to_cents, usd_to_eur
 from voyagemart.functions.sql import exprs
+from voyagemart.operators.distinct import count_distinct_ids
 from voyagemart.rules import LoadRules
 from voyagemart.schema import Tables
 from voyagemart.sources.inputs import CONTAINERS, FEES
@@ -31,13 +32,14 @@ def with_fees(voyages: DataFrame, fees: DataFrame, rules: LoadRules) -> DataFram
 
 def with_containers(voyages: DataFrame, containers: DataFrame) -> DataFrame:
     """Add ``container_rows``, the distinct containers ``numcontentores`` and the rows' weight ``teutotal``."""
-    totals = containers.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(
-        *exprs(
-            "count(*) AS container_rows",
-            "count(DISTINCT idcontentor) AS numcontentores",
-            f"{sum_in_cents('pesocontentor')} AS teutotal",
-        )
-    )
+    totals = count_distinct_ids(
+        containers.withColumnRenamed("viagem_idviagem", "idviagem"),
+        "idviagem",
+        "idcontentor",
+        "numcontentores",
+        container_rows="count(*)",
+        cents=f"sum({to_cents('pesocontentor')})",
+    ).selectExpr("* EXCEPT (cents)", f"{from_cents('cents')} AS teutotal")
     return voyages.join(totals, "idviagem", "left").fillna(0, ["container_rows", "numcontentores", "teutotal"])
 
 

@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voyagemart.functions.amounts import from_cents, to_cents
 from voyagemart.functions.sql import exprs, union_all
 from voyagemart.operators.joins import salted_join
 from voyagemart.plans.erp import Erp
@@ -41,7 +42,7 @@ def distinct_fleet(erp: Erp) -> DataFrame:
 def container_weight_quantiles(erp: Erp) -> DataFrame:
     """Per voyage type: the weighed containers, their exact extremes, and estimated median, p90 and p99."""
     quantiles = (
-        f"CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}) * 0.01 AS decimal(12,2)) AS p{percent}"
+        from_cents(f"kll_sketch_get_quantile_bigint(cents, {percent / 100})", "decimal(12,2)") + f" AS p{percent}"
         for percent in (50, 90, 99)
     )
     return (
@@ -54,7 +55,7 @@ def container_weight_quantiles(erp: Erp) -> DataFrame:
                 "count(*) AS weighed",
                 "min(pesocontentor) AS min_weight",
                 "max(pesocontentor) AS max_weight",
-                f"kll_sketch_agg_bigint(bigint(pesocontentor * 100), {_KLL_SIZE}) AS cents",
+                f"kll_sketch_agg_bigint({to_cents('pesocontentor')}, {_KLL_SIZE}) AS cents",
             )
         )
         .groupBy("tipoviagem")

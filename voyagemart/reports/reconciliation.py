@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, GroupedData
 
-from voyagemart.functions.amounts import amount_total, usd_to_eur
+from voyagemart.functions.amounts import amount_total, from_cents, to_cents, usd_to_eur
 from voyagemart.functions.sql import exprs, label_rows, literal, stack, union_all
 from voyagemart.plans import history
 from voyagemart.plans.erp import Erp
@@ -61,7 +61,7 @@ def container_reconciliation(erp: Erp) -> DataFrame:
     """
     bookings = (
         erp.tables[CONTAINERS.name]
-        .selectExpr("viagem_idviagem AS idviagem", "idcontentor", "bigint(pesocontentor * 100) AS cents")
+        .selectExpr("viagem_idviagem AS idviagem", "idcontentor", f"{to_cents('pesocontentor')} AS cents")
         .groupBy("idviagem", "idcontentor")
         .agg(*exprs("count(*) AS copies", "sum(cents) AS cents", "min(cents) AS lightest", "max(cents) AS heaviest"))
     )
@@ -73,7 +73,7 @@ def container_reconciliation(erp: Erp) -> DataFrame:
     return _by_fate(erp, voyages).agg(
         *exprs(
             *(f"sum({name}) AS {name}" for name in counts),
-            *(f"{amount_total(f'{name} * 0.01')} AS {name}" for name in weights),
+            *(f"{amount_total(from_cents(name))} AS {name}" for name in weights),
         )
     )
 

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot ship or skipper is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose measured partitions are all this small is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per year and country are more groups than Spark keeps before it falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.checkpoint.compress": "true",
