@@ -21,6 +21,7 @@ def to_cents(amount: str) -> str:
 
 
 def from_cents(cents: str, kind: str = "decimal(18,2)") -> str:
+    """Integer cents as an amount again."""
     return f"CAST({cents} * 0.01 AS {kind})"
 
 

@@ -48,6 +48,7 @@ def judge_member_statements(
 
 
 def statements_for(statements: DataFrame, dimension: Dimension) -> DataFrame:
+    """The member statements that name this dimension exactly."""
     return statements.where(f"tabela = {literal(dimension.name)}")
 
 

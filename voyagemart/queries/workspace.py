@@ -14,14 +14,17 @@ from voyagemart.sources.store import Snapshot, TableStore, open_mart
 
 
 def open_erp(spark: SparkSession, data_dir: str) -> Erp:
+    """The ERP tables of an input folder, under the default rules."""
     return Erp(InputFolder(spark, data_dir))
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
+    """An empty table store in the shared folder."""
     return TableStore(spark, new_folder(spark, label))
 
 
 def new_mart(spark: SparkSession) -> TableStore:
+    """An empty mart in the shared folder."""
     return open_mart(spark, new_folder(spark, "mart"))
 
 

@@ -131,6 +131,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return [f"{self.store.root}/{folder}" for folder in self.stored(table).folders]
 
     def stored(self, table: Table) -> StoredTable:
+        """What the manifest knows about a table, without reading it."""
         return self.manifest.tables.get(table.name, StoredTable(table.columns))
 
     def row_counts(self) -> dict[str, int]:
@@ -177,6 +178,7 @@ class Draft(Snapshot):
         return added.rows
 
     def mark_batch(self, feed: str, batch: int) -> None:
+        """Record that this version includes a batch, for ``has_batch``."""
         self.manifest.batches[feed] = batch
 
     def save_point(self) -> None:
@@ -185,10 +187,12 @@ class Draft(Snapshot):
         self._record(f"runs/{self.run_id}/saved/{self._save_points:04d}.json")
 
     def record_failure(self, error: str) -> None:
+        """Leave the error and what was written so far under ``<root>/failures/``."""
         self.notes["error"] = error
         self._record(f"failures/{self.run_id}.json")
 
     def publish(self) -> None:
+        """Make this the version that readers open."""
         self._record(f"versions/{self.version:010d}.json")
 
     def _record(self, path: str) -> None:
