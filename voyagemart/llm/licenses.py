@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagemart.functions.sql import exprs, label_rows
+from voyagemart.functions.sql import exprs, label_rows, literal
 from voyagemart.llm.columns import quoted, text_of
 from voyagemart.llm.license_templates import COMMON_TEMPLATES, Template
 from voyagemart.runtime.scratch import materialize
@@ -69,7 +69,7 @@ def scan_licenses(
     index = catalogue.selectExpr("template", "stride", band_keys)
     wanted = catalogue.selectExpr("template", "license", "terms", "width", "needed", "shingles AS wanted")
     matches = (
-        _windows(texts, catalogue, scan)
+        _windows(texts, catalogue)
         .selectExpr("key", "digest", "stride", "window", "hits", band_keys)
         .join(F.broadcast(index), ["stride", "band"])
         .drop("band")
@@ -129,15 +129,24 @@ def _band_keys(bands: dict[int, int], rows: int) -> str:
     return f"transform(sequence(1, {count}), band -> xxhash64({', '.join(minima)}))"
 
 
-def _windows(texts: DataFrame, catalogue: DataFrame, scan: LicenseScan) -> DataFrame:
+def _windows(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The windows with enough known shingles for some template: their distinct ``shingles``, and ``hits`` by place."""
     known = catalogue.selectExpr("stride", "width", "explode(shingles) AS shingle").distinct()
-    openings = known.selectExpr("substring_index(shingle, ' ', 1) AS opening", "width").distinct()
     fewest = catalogue.groupBy("stride").agg(*exprs("min(needed) AS fewest"))
-    runs = f"posexplode(transform(words, (word, at) -> slice(words, at + 1, {scan.shingle_words}))) AS (at, run)"
+    used = known.selectExpr("width", "explode(split(shingle, ' ')) AS word")
+    widths, vocabulary = used.selectExpr("collect_set(width)", "collect_set(word)").first()
+    if not vocabulary:
+        raise ValueError("no template has a word")
+
+    # Shingles are spelt out only where their first words all occur in templates.
+    familiar = f"transform(words, word -> word IN ({', '.join(map(literal, vocabulary))})) AS familiar"
+    promising = " AND ".join(f"get(familiar, at + {shift})" for shift in range(min(widths)))
+    places = f"filter(sequence(0, size(familiar)), at -> {promising})"
+    runs = f"inline(transform({places}, at -> named_struct('at', at, 'run', slice(words, at + 1, {max(widths)}))))"
     return (
-        texts.selectExpr("key", "digest", runs)
-        .join(F.broadcast(openings), F.expr("run[0] = opening"))
+        texts.selectExpr("*", familiar)
+        .selectExpr("key", "digest", runs)
+        .selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS width")
         .selectExpr("key", "digest", "at", "width", "concat_ws(' ', slice(run, 1, width)) AS shingle")
         .join(F.broadcast(known), ["shingle", "width"])
         .selectExpr("*", "explode(sequence(greatest(at div stride - 1, 0), at div stride)) AS window")
