@@ -1,12 +1,13 @@
 """The feed's readers, on made-up text that is mostly malformed on purpose."""
 
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
 from tests.support import frame, settings
-from voyagemart.functions.amounts import usd_to_eur
+from voyagemart.functions.amounts import round_or_zero, usd_to_eur
 from voyagemart.functions.parsing import parse_date, parse_integer, parse_money, parse_optional_integer, parse_weight
 from voyagemart.functions.sql import literal
 
@@ -46,6 +47,8 @@ CASES = {
     },
     parse_weight: {"340,5": Decimal("340.5"), "7.25": Decimal("7.25"), **unreadable("1.234,5", "inf", "88,3 t")},
 }
+STEPS = [(places, step) for places in (6, 7, 21, 150) for step in (-1, 0, 1)]
+LONG_NUMBERS = ["0.004" + "9" * 21, "999999999999." + "9" * 21, "0" * 60 + "7.5", "1" + "0" * 50 + "e-38", "-0.0e9"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -56,6 +59,20 @@ def test_reader(spark, read, ansi):
         assert dict(texts.repartition(2).selectExpr("text", read("text")).collect()) == CASES[read]
 
 
+@pytest.mark.parametrize("rate", ["1", "0.86", "0.8612345", "1.2E+2"])
+def test_numbers_of_any_length_are_rounded_once(spark, rate):
+    rng, rate = random.Random(2), Decimal(rate)
+    with localcontext(prec=400):
+        halves = [(rng.randrange(-10**6, 10**6) + Decimal("0.5")) / 100 / rate for _ in range(60)]
+        near = [round(half, places) + step * Decimal(10) ** -places for half in halves for places, step in STEPS]
+        texts = [*(f"{value:f}" for value in near), *(f"{value.scaleb(-40):f}e40" for value in near), *LONG_NUMBERS]
+        exact = {text: Decimal(text) * rate if abs(Decimal(text)) < 10**12 else Decimal(0) for text in texts}
+        expected = {text: value.quantize(Decimal("0.01"), ROUND_HALF_UP) for text, value in exact.items()}
+    rounded = round_or_zero(parse_money("replace(text, '.', ',')", rate))
+    found = frame(spark, "text string", zip(texts)).repartition(2).selectExpr("text", rounded)
+    assert dict(found.collect()) == expected
+
+
 @pytest.mark.parametrize(("dollars", "euros"), [("0.25", "0.22"), ("-0.25", "-0.22"), ("0.75", "0.65"), ("NULL", "0")])
 def test_half_cents_go_away_from_zero(spark, dollars, euros):
     assert spark.sql(f"SELECT {usd_to_eur(dollars, Decimal('0.86'))}").first()[0] == Decimal(euros)

@@ -30,6 +30,11 @@ def sum_in_cents(amount: str) -> str:
     return from_cents(f"sum({to_cents(amount)})")
 
 
+def widened(amount: str) -> str:
+    """A two-place amount in a type whose sums no table can overflow."""
+    return f"CAST({amount} AS decimal(20,2))"
+
+
 def amount_total(value: str) -> str:
     """The sum of an amount over a group, 0 without values."""
     return f"CAST(coalesce(sum({value}), 0) AS decimal(28,2))"

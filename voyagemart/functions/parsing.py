@@ -4,17 +4,18 @@ Spark's casts accept more than the feed allows (tabs, a time after a date), so a
 what is valid and the cast only converts. No input raises an error, in ANSI mode or out of it.
 """
 
+from decimal import Decimal
+
 from voyagemart.functions.sql import literal
 
-_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_WHOLE_DIGITS, _PLACES = 12, 6
+_NUMBER_TYPE = f"decimal({_WHOLE_DIGITS + _PLACES},{_PLACES})"
+
 _INTEGER = literal(r"\A *+[+-]?[0-9]++ *+\z")
-_PLAIN_NUMBER = literal(rf"\A *+{_DIGITS} *+\z")
-_SCIENTIFIC_NUMBER = literal(rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z")
+_SHORT_NUMBER = literal(rf"\A *+[+-]?(?=\.?[0-9])[0-9]{{0,{_WHOLE_DIGITS}}}+(?:\.[0-9]{{0,{_PLACES}}}+)? *+\z")
+_ANY_NUMBER = literal(r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z")
 _DAY_MONTH_YEAR = literal(r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z")
 
-# Holds magnitudes below 10^12 and leaves room to multiply by an exchange rate exactly.
-_NUMBER_TYPE = "decimal(32,20)"
-
 
 def parse_integer(text: str) -> str:
     """A 32-bit integer: ASCII digits with an optional sign and surrounding spaces."""
@@ -34,22 +35,45 @@ def parse_date(text: str) -> str:
     return f"IF({text} RLIKE {_DAY_MONTH_YEAR}, try_cast(concat_ws('-', {year}, {month}, {day}) AS date), NULL)"
 
 
-def parse_number(text: str) -> str:
-    """A number below 10^12 in magnitude with '.' as decimal mark and perhaps an exponent, to 20 places."""
-    number = f"try_cast({text} AS {_NUMBER_TYPE})"
-    # A decimal cast of a vanishing value such as 1e-999999999 would work through every digit.
-    vanishes = f"abs(try_cast({text} AS double)) < 1e-20"
+def parse_number(text: str, factor: Decimal = Decimal(1)) -> str:
+    """A number below 10^12 in magnitude, with '.' as decimal mark and perhaps an exponent, times a positive factor.
+
+    Every digit takes part, and the product is cut rather than rounded, after six or more places. So rounding it to
+    fewer places gives what rounding the exact product would.
+    """
     return (
-        f"CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {number}"
-        f" WHEN {text} RLIKE {_SCIENTIFIC_NUMBER} THEN IF({vanishes}, 0, {number}) END"
+        f"CASE WHEN {text} RLIKE {_SHORT_NUMBER} THEN try_cast({text} AS {_NUMBER_TYPE}) * {literal(factor)}"
+        f" WHEN {text} RLIKE {_ANY_NUMBER} THEN {_long_product(text, factor)} END"
     )
 
 
-def parse_money(text: str) -> str:
-    """An amount written ``1.234,56``. Every '.' separates thousands, so ``12.50`` is 1250."""
-    return parse_number(f"replace(replace({text}, '.', ''), ',', '.')")
+def parse_money(text: str, rate: Decimal = Decimal(1)) -> str:
+    """An amount written ``1.234,56``, converted at ``rate``. Every '.' separates thousands, so ``12.50`` is 1250."""
+    return parse_number(f"replace(replace({text}, '.', ''), ',', '.')", rate)
 
 
 def parse_weight(text: str) -> str:
     """A weight written ``340,5`` or ``340.5``. It has no thousands separator, so ``1.234,5`` is unreadable."""
     return parse_number(f"replace({text}, ',', '.')")
+
+
+def _long_product(text: str, factor: Decimal) -> str:
+    """The first six places times the factor, plus the carry of a long multiplication of all later digits."""
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, {_ANY_NUMBER}, {group})" for group in range(1, 5))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    # The number is 0.<digits> times ten to this power. A double holds any exponent that matters exactly.
+    power = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)"
+    parts = f"named_struct('sign', {sign}, 'digits', {digits}, 'power', {power})"
+
+    head = _WHOLE_DIGITS + _PLACES
+    aligned = f"repeat('0', {_WHOLE_DIGITS} - int(n.power)) || n.digits"
+    factor_places = max(-factor.as_tuple().exponent, 0)
+    multiplier = int(factor.scaleb(factor_places))
+    later = f"reverse(regexp_extract_all(substr({aligned}, {head + 1}), '.', 0))"
+    carry = f"aggregate({later}, 0L, (carry, digit) -> (bigint(digit) * {multiplier} + carry) div 10)"
+    units = f"CAST(rpad({aligned}, {head}, '0') AS decimal({head}, 0)) * {multiplier}BD + {carry}"
+    places = _PLACES + factor_places
+    product = f"CAST(n.sign || ({units}) || 'e-{places}' AS decimal(38, {places}))"
+    vanishes = f"n.digits = '' OR n.power < {-_PLACES - len(str(multiplier))}"
+    value = f"CASE WHEN {vanishes} THEN 0 WHEN n.power <= {_WHOLE_DIGITS} THEN {product} END"
+    return f"transform(array({parts}), n -> {value})[0]"

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voyagemart.functions.sql import exprs
+
+_BITMAP_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the entry with the same ``on`` columns, where null equals null.
 
-    ``entries`` must hold each key at most once. Spark broadcasts them if they are small enough.
+    A row is repeated if ``entries`` repeat its key. Spark broadcasts them if they are small enough.
     Otherwise the null-safe comparison gives both sides a shuffle of their own, even straight after
     a ``groupBy`` on the same columns, which adaptive execution needs in order to split a hot key.
     """
@@ -18,6 +22,23 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(entries.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
+def pruned_to(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """All rows whose integer ``key`` is among the wanted ones, and few others, without shuffling the rows.
+
+    The wanted keys are folded into a bitmap of fixed size, which is broadcast. Keys that lie within 67 million of each
+    other never share a bit, and with far more keys than that, little is pruned.
+    """
+
+    def word(value: str) -> str:
+        return f"({value}) >> 6 & {_BITMAP_WORDS - 1}"
+
+    def bit(value: str) -> str:
+        return f"(1L << int(({value}) & 63))"
+
+    bitmap = wanted.groupBy(*exprs(f"{word(wanted_key)} AS _word")).agg(*exprs(f"bit_or({bit(wanted_key)}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = ({word(key)}) AND _bits & {bit(key)} != 0"), "left_semi")
+
+
 def salted_join(rows: DataFrame, entries: DataFrame, key: str, pieces: int = 500) -> DataFrame:
     """Inner-join rows to the entry with the same integer ``key``, cutting hot keys into pieces beforehand.
 

@@ -1,15 +1,17 @@
 """From the all-text history feed to typed rows, dimension members and facts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.amounts import round_or_zero, usd_to_eur
+from voyagemart.functions.amounts import round_or_zero
 from voyagemart.functions.dates import calendar_parts, duration_days
 from voyagemart.functions.labels import port_label
 from voyagemart.functions.parsing import parse_date, parse_integer, parse_money, parse_optional_integer, parse_weight
 from voyagemart.functions.sql import as_json, exprs, literal, union_all
 from voyagemart.operators.integrity import breaks_limits
+from voyagemart.operators.joins import pruned_to
 from voyagemart.operators.members import assign_member_ids, locate_member
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.scratch import Keep, checkpoint
@@ -70,6 +72,7 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
         "pais": "pais_origem",
     }
     filled = {column: f"coalesce({field}, '')" for column, field in texts.items()}
+    readers = {**MEASURE_READERS, "taxa": partial(parse_money, rate=rules.eur_per_usd)}
     parsed = feed.selectExpr(
         "linha",
         "ficheiro",
@@ -80,7 +83,7 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
         f"{parse_integer('idadecondutor')} AS idadecondutor",
         f"{parse_optional_integer('capacidadeteu')} AS capacidadeteu",
         f"{parse_date('datachegada')} AS datacompleta",
-        *(f"{read(field)} AS {field}" for field, read in MEASURE_READERS.items()),
+        *(f"{read(field)} AS {field}" for field, read in readers.items()),
     )
     outcome = """
         CASE WHEN to_port IS NOT TRUE THEN 'other_destination'
@@ -89,7 +92,7 @@ def judge_feed(feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
              WHEN datacompleta IS NULL THEN 'bad_arrival'
              ELSE 'loaded' END"""
     measures = {
-        "receitataxas": usd_to_eur("taxa", rules.eur_per_usd),
+        "receitataxas": round_or_zero("taxa"),
         "numcontentores": "coalesce(numerocontentares, 0)",
         "teutotal": round_or_zero("peso"),
         "contagemviagens": "1",
@@ -126,7 +129,8 @@ class FeedMembers:
     """The members of one dimension that a judged feed names, matched against the existing ``members``.
 
     New ones are numbered on from ``after`` in the order in which the feed first names them.
-    Feed keys are never null, so a null in an existing member matches nothing.
+    Feed keys are never null, so a null in an existing member matches nothing. ``prune`` drops the members that the
+    feed cannot name before they are shuffled, which pays when it is the smaller of the two.
     """
 
     def __init__(
@@ -137,6 +141,7 @@ class FeedMembers:
         after: int,
         rules: LoadRules = DEFAULT_RULES,
         keep: Keep = checkpoint,
+        prune: bool = False,
     ):
         self.dimension = dimension
         self._matched_on = dimension.natural_key
@@ -144,6 +149,9 @@ class FeedMembers:
             self._matched_on = ("cidade", "pais")
             members = members.withColumnRenamed("nomeporto", "cidade")
         rows = judged.where(LOADED if dimension is DATE else ACCEPTED)
+        if prune:
+            digest = f"xxhash64({', '.join(self._matched_on)})"
+            members = pruned_to(members, digest, rows, digest)
         self._ids = assign_member_ids(rows, members, self._matched_on, dimension.key, "linha", after, keep)
 
     def new(self) -> DataFrame:

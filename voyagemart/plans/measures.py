@@ -6,7 +6,7 @@ multiply each other, and a voyage with a large share of all rows never meets in
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.amounts import from_cents, sum_in_cents, to_cents, usd_to_eur
+from voyagemart.functions.amounts import from_cents, to_cents, usd_to_eur
 from voyagemart.functions.sql import exprs
 from voyagemart.operators.distinct import count_distinct_ids
 from voyagemart.rules import LoadRules
@@ -14,19 +14,15 @@ from voyagemart.schema import Tables
 from voyagemart.sources.inputs import CONTAINERS, FEES
 
 
-def fee_totals(fees: DataFrame) -> DataFrame:
-    """Per ``idviagem`` that has fees: its ``fee_rows`` and their sum ``fee_usd``."""
-    totals = exprs("count(*) AS fee_rows", f"{sum_in_cents('valor')} AS fee_usd")
-    return fees.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(*totals)
-
-
 def with_fees(voyages: DataFrame, fees: DataFrame, rules: LoadRules) -> DataFrame:
     """Add ``fee_rows``, their sum ``fee_usd`` and that sum in euros, ``receitataxas``."""
-    return voyages.join(fee_totals(fees), "idviagem", "left").selectExpr(
-        "* EXCEPT (fee_rows, fee_usd)",
+    sums = exprs("count(*) AS fee_rows", f"sum({to_cents('valor')}) AS cents")
+    totals = fees.groupBy(*exprs("viagem_idviagem AS idviagem")).agg(*sums)
+    return voyages.join(totals, "idviagem", "left").selectExpr(
+        "* EXCEPT (fee_rows, cents)",
         "coalesce(fee_rows, 0) AS fee_rows",
-        "coalesce(fee_usd, 0) AS fee_usd",
-        f"CAST({usd_to_eur('fee_usd', rules.eur_per_usd)} AS decimal(18,2)) AS receitataxas",
+        f"coalesce({from_cents('cents')}, 0) AS fee_usd",
+        f"CAST({usd_to_eur(from_cents('cents'), rules.eur_per_usd)} AS decimal(18,2)) AS receitataxas",
     )
 
 
@@ -39,8 +35,10 @@ def with_containers(voyages: DataFrame, containers: DataFrame) -> DataFrame:
         "numcontentores",
         container_rows="count(*)",
         cents=f"sum({to_cents('pesocontentor')})",
-    ).selectExpr("* EXCEPT (cents)", f"{from_cents('cents')} AS teutotal")
-    return voyages.join(totals, "idviagem", "left").fillna(0, ["container_rows", "numcontentores", "teutotal"])
+    )
+    weight = f"{from_cents('cents')} AS teutotal"
+    measured = voyages.join(totals, "idviagem", "left").selectExpr("* EXCEPT (cents)", weight)
+    return measured.fillna(0, ["container_rows", "numcontentores", "teutotal"])
 
 
 def with_measures(voyages: DataFrame, erp: Tables, rules: LoadRules) -> DataFrame:

@@ -86,7 +86,9 @@ def _date(text: str) -> str:
 
 def _number(text: str) -> str:
     valid = f"regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
-    return f"CASE WHEN {valid} THEN try_cast(trim({text}) AS DECIMAL(30,18)) END"
+    # DuckDB has no longer decimals, so later places are cut. The tests of the readers cover them.
+    cut = rf"regexp_replace(trim({text}), '([.][0-9]{{18}})[0-9]+$', '\1')"
+    return f"CASE WHEN {valid} THEN try_cast({cut} AS DECIMAL(30,18)) END"
 
 
 FEED = f"""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, GroupedData
 
-from voyagemart.functions.amounts import amount_total, from_cents, to_cents, usd_to_eur
+from voyagemart.functions.amounts import amount_total, usd_to_eur, widened
 from voyagemart.functions.sql import exprs, label_rows, literal, stack, union_all
 from voyagemart.plans import history
 from voyagemart.plans.erp import Erp
-from voyagemart.plans.measures import fee_totals, with_measures
+from voyagemart.plans.measures import with_measures
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.schema import DATE, FACT, QUARANTINE, STAR_TABLES, Tables
 from voyagemart.sources.inputs import CONTAINERS, FEES
@@ -44,7 +44,9 @@ def quarantine_summary(mart: Tables) -> DataFrame:
 def fee_reconciliation(erp: Erp) -> DataFrame:
     """All fee rows and dollars by ``fate``, and the revenue that the loaded ones became."""
     revenue = amount_total(usd_to_eur("fee_usd", erp.rules.eur_per_usd))
-    return _by_fate(erp, fee_totals(erp.tables[FEES.name])).agg(
+    totals = exprs("count(*) AS fee_rows", f"sum({widened('valor')}) AS fee_usd")
+    voyages = erp.tables[FEES.name].groupBy(*exprs("viagem_idviagem AS idviagem")).agg(*totals)
+    return _by_fate(erp, voyages).agg(
         *exprs(
             "sum(fee_rows) AS fee_rows",
             f"{amount_total('fee_usd')} AS fee_usd",
@@ -61,19 +63,19 @@ def container_reconciliation(erp: Erp) -> DataFrame:
     """
     bookings = (
         erp.tables[CONTAINERS.name]
-        .selectExpr("viagem_idviagem AS idviagem", "idcontentor", f"{to_cents('pesocontentor')} AS cents")
+        .selectExpr("viagem_idviagem AS idviagem", "idcontentor", f"{widened('pesocontentor')} AS weight")
         .groupBy("idviagem", "idcontentor")
-        .agg(*exprs("count(*) AS copies", "sum(cents) AS cents", "min(cents) AS lightest", "max(cents) AS heaviest"))
+        .agg(*exprs("count(*) AS copies", "sum(weight) AS total", "min(weight) AS lightest", "max(weight) AS heaviest"))
     )
     counts = {"container_rows": "sum(copies)", "containers": "count(*)", "conflicts": "count_if(lightest < heaviest)"}
-    weights = {"weight": "sum(cents)", "repeated_weight": "sum(cents - heaviest)"}
+    weights = {"weight": "sum(total)", "repeated_weight": "sum(total - heaviest)"}
     voyages = bookings.groupBy("idviagem").agg(
         *exprs(*(f"{total} AS {name}" for name, total in (counts | weights).items()))
     )
     return _by_fate(erp, voyages).agg(
         *exprs(
             *(f"sum({name}) AS {name}" for name in counts),
-            *(f"{amount_total(from_cents(name))} AS {name}" for name in weights),
+            *(f"{amount_total(name)} AS {name}" for name in weights),
         )
     )
 
