@@ -31,6 +31,10 @@ AWKWARD_FILES = {
     "empty header.csv": ["", "peso", "1"],
     "": ["peso", "nameless"],
     "007": ["peso"],
+    "returns.csv": ["taxa;sexo;peso", '1;x;"a\r"', '2;"b\r";', '3;"c\r"\r'],
+    "lone quotes.csv": ["peso;sexo", '"\n";"\n;\n"', '"\n"', '"a\nb";"c\nd"', '5" wide;x'],
+    "marks.csv": ["peso", "a", "b", "\ufeffc", "\ufeffd", "\ufeffe", "\x1af"],
+    "ç" * 300: ["peso", "long name"],
 }
 
 
@@ -130,11 +134,56 @@ def test_a_plain_folder_loads_in_file_order_and_refuses_incomplete_files(mart, t
 def test_a_large_file_of_single_line_records_is_split_and_keeps_its_order(spark, tmp_path):
     lines = ['\ufeff"peso";sexo\r', "\r", *(f'{n};"a;""{n}"""\r' if n % 2 else f"{n}\r" for n in range(3000))]
     (tmp_path / "large.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "spanning.csv").write_bytes(b'peso\n\n"two\nlines"')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         read = read_history_files(spark, str(tmp_path))
-        assert read.records.selectExpr("spark_partition_id()").distinct().count() > 5
-        feed = rows_of(read.as_feed())
-    assert feed == [(n, *record) for n, record in enumerate(read_with_python({"large.csv": lines})[1], 1)]
+        assert read.records.where("ficheiro = 'large.csv'").selectExpr("spark_partition_id()").distinct().count() > 5
+        *feed, spanning = rows_of(read.as_feed().drop("unclosed"))
+    assert feed == [(line, *record) for line, record in enumerate(read_with_python({"large.csv": lines})[1], 3)]
+    assert (spanning[0], spanning[-1]) == (3005, "two\nlines")
+
+
+def test_records_that_span_the_splits_of_a_plain_file(spark, tmp_path):
+    lines = ["peso;sexo", *(f'{n};"' + "looks;sound\n" * (n % 40) + '"' for n in range(200))]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_history_files(spark, str(tmp_path)).records.select("ficheiro", *FEED_FIELDS).collect()
+    assert bag(found) == bag(read_with_python({"a.csv": lines})[1])
+
+
+@pytest.mark.parametrize("lines_per_part", [None, 7, 1000], ids=["plain", "small parts", "one part"])
+def test_an_unclosed_quote_costs_only_its_own_record(spark, mart, tmp_path, lines_per_part):
+    sound = ";".join(feed_row(0)[field] for field in FEED_FIELDS)
+    lines = [";".join(FEED_FIELDS), sound, 'Vigo;"open', *[sound, sound.replace("Aurora", '"Au\nrora"')] * 10]
+    folder = tmp_path / "in"
+    if lines_per_part:
+        sparse = [(n * 10**12, "a.csv", line) for n, line in enumerate(lines)]
+        land_history_files(frame(spark, FEED_TEXT, sparse), str(folder), lines_per_part)
+        assert len(list(folder.glob("parts/*/*.txt"))) == -(-len(lines) // lines_per_part)
+    else:
+        folder.mkdir()
+        (folder / "a.csv").write_bytes("\n".join(lines).encode())
+    loaded = ingest_history_files(mart, str(folder))
+    assert rows_of(loaded["viagens"], "source_id") == [(line,) for line in range(2, 34) if line % 3]
+    rejects = rows_of(loaded["quarantine"], "source_id", "reason", "get_json_object(record, '$.texto')")
+    assert rejects == [(3, "unclosed_quote", 'Vigo;"open')]
+    assert rows_of(loaded.read(FILE_RECEIPTS), "status", "records") == [("loaded", 22)]
+
+
+def test_whatever_spark_skips_still_gets_a_receipt(mart, tmp_path, caplog):
+    (tmp_path / "in" / "old").mkdir(parents=True)
+    for name, text in {"_2019.csv": "peso\n1", ".2020.csv": "peso\n1", "empty.csv": ""}.items():
+        (tmp_path / "in" / name).write_text(text)
+    receipts = rows_of(ingest_history_files(mart, str(tmp_path / "in")).read(FILE_RECEIPTS), "ficheiro", "status")
+    assert receipts == [(name, "not_read") for name in (".2020.csv", "_2019.csv", "empty.csv", "old")]
+    assert "'not_read': 4" in caplog.text
+
+
+def test_a_landed_part_that_lost_records_is_noticed(spark, tmp_path):
+    land_history_files(frame(spark, FEED_TEXT, [(n, "a.csv", "peso") for n in range(6)]), str(tmp_path / "in"), 2)
+    max(tmp_path.glob("in/parts/*/*.txt")).unlink()
+    with pytest.raises(ValueError, match="a.csv was landed with 6 records, but has 4"):
+        read_history_files(spark, str(tmp_path / "in"))
 
 
 def test_a_missing_folder_fails_clearly(mart, tmp_path):

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from voyagemart.functions.sql import as_json, exprs
 from voyagemart.jobs.load import Load, loading
@@ -12,7 +12,7 @@ from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.concurrency import together
 from voyagemart.schema import Dimension, Table
 from voyagemart.sources.history_files import read_history_files
-from voyagemart.sources.inputs import FEED_FIELDS
+from voyagemart.sources.inputs import FEED, FEED_FIELDS
 from voyagemart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,16 @@ def load_history(load: Load, feed: DataFrame, rules: LoadRules = DEFAULT_RULES,
     or arrival are quarantined. With ``whole_files``, a file that has a bad age, a bad capacity or
     overlong text adds nothing at all.
     """
-    judged = load.staging.keep(history.with_rejections(history.judge_feed(feed, rules), check_width=whole_files))
-    admitted = _without_refused_files(load, judged, whole_files) if whole_files or rules.legacy else judged
+    by_file, size = whole_files or rules.legacy, Observation()
+    # Only a verdict on whole files needs the rows that are bound elsewhere.
+    typed = history.judge_feed(feed if by_file else feed.where(history.bound_for_port(rules)), rules)
+    judged = load.staging.keep(history.with_rejections(typed, whole_files).observe(size, *exprs("count(*) AS rows")))
+    admitted = _without_refused_files(load, judged, whole_files) if by_file else judged
     _, placeholders, *members = together(
         load.spark,
         partial(quarantine_history, load, judged),
         partial(_add_placeholders, load),
-        *(partial(_add_members, load, admitted, dimension, rules) for dimension in history.FEED_DIMENSIONS),
+        *(partial(_add_members, load, admitted, size.get["rows"], each, rules) for each in history.FEED_DIMENSIONS),
     )
     load.reached("history_members")
     load.load_facts(history.history_facts(admitted, members, placeholders.ids))
@@ -72,31 +75,37 @@ def ingest_history(
 
 
 def receive_history_files(load: Load, folder: str) -> DataFrame:
-    """The records of a folder of history files as a feed, numbered in file and record order.
+    """The records of a folder of history files as a feed, numbered in file and line order.
 
-    Every file gets a receipt. One that lacks a required column is quarantined whole.
+    Everything in the folder gets a receipt: 'loaded', 'missing_column' or 'not_read'. A file that lacks a required
+    column is quarantined whole, and a record that leaves a quote open is quarantined by itself.
     """
     delivered = read_history_files(load.spark, folder, load.staging.keep)
     records = delivered.as_feed(load.staging.keep)
-    counts = records.groupBy("ficheiro").agg(*exprs("count(*) AS records"))
+    counts = delivered.records.groupBy("ficheiro").agg(*exprs("count(*) AS records"))
     receipts = load.staging.keep(
         delivered.files.join(counts, "ficheiro", "left").selectExpr(
             "ficheiro",
-            "IF(size(missing) > 0, 'missing_column', 'loaded') AS status",
+            "IF(was_read, IF(size(missing) > 0, 'missing_column', 'loaded'), 'not_read') AS status",
             "missing",
             "coalesce(records, 0) AS records",
         )
     )
-    refused = receipts.where("status != 'loaded'")
-    unreadable = records.join(refused, "ficheiro", "left_semi").selectExpr(
-        "*", "'missing_column' AS reason", f"{as_json(FEED_FIELDS)} AS record"
+    judged = records.join(receipts, "ficheiro").selectExpr(
+        *FEED.columns,
+        "CASE WHEN status != 'loaded' THEN status WHEN unclosed IS NOT NULL THEN 'unclosed_quote' END AS reason",
+        f"IF(unclosed IS NULL, {as_json(FEED_FIELDS)}, {as_json(['unclosed AS texto'])}) AS record",
     )
-    together(
+    *_, refused = together(
         load.spark,
         partial(load.draft.append, FILE_RECEIPTS, load.stamped(receipts)),
-        partial(quarantine_history, load, unreadable),
+        partial(quarantine_history, load, judged),
+        receipts.where("status != 'loaded'").groupBy("status").count().collect,
     )
-    return records.join(refused, "ficheiro", "left_anti")
+    load.draft.notes["history_files_not_loaded"] = dict(refused)
+    if refused:
+        log.warning("history files were not loaded: %s; the table %s names them", dict(refused), FILE_RECEIPTS.name)
+    return judged.where("reason IS NULL").select(*FEED.columns)
 
 
 def ingest_history_files(
@@ -118,9 +127,12 @@ def _without_refused_files(load: Load, judged: DataFrame, check_width: bool) ->
     return judged.join(refused, "ficheiro", "left_anti")
 
 
-def _add_members(load: Load, judged: DataFrame, dimension: Dimension, rules: LoadRules) -> history.FeedMembers:
-    after = load.draft.stored(dimension).last_id
-    members = history.FeedMembers(judged, dimension, load.draft.read(dimension), after, rules, load.staging.keep)
+def _add_members(
+    load: Load, judged: DataFrame, feed_rows: int, dimension: Dimension, rules: LoadRules
+) -> history.FeedMembers:
+    stored = load.draft.stored(dimension)
+    existing, few = load.draft.read(dimension), feed_rows < stored.rows
+    members = history.FeedMembers(judged, dimension, existing, stored.last_id, rules, load.staging.keep, prune=few)
     load.draft.append(dimension, members.new())
     return members
 

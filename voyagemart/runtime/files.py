@@ -9,6 +9,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,6 +21,16 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def names(self, folder: str) -> list[str]:
+        """The names of everything directly in a folder, hidden or not."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        if not len(paths):
+            return []
+        # One text, "{<path>,<path>}", crosses from the JVM much faster than a path at a time.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        parent = paths[0].toString().removesuffix(paths[0].getName())
+        return f",{listed[1:-1]}".split(f",{parent}")[1:]
+
     def size(self, path: str) -> int:
         """The bytes of all files under ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -1,7 +1,8 @@
 """History files: UTF-8, semicolon-separated, and each with a header of its own.
 
-Spark's CSV source binds a whole folder by one header. So records are read by position, and a join
-with the files' headers tells each record where its file keeps each field.
+Spark's CSV source binds a whole folder by one header, and lets an unclosed quote swallow the records after it. So
+files are read as lines, which any number of tasks can share. Lines are joined into records only in the files that need
+it, and a join with the headers tells each record where its file keeps each field.
 """
 
 from dataclasses import dataclass
@@ -9,173 +10,183 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voyagemart.functions import records as syntax
 from voyagemart.functions.sql import exprs, literal
-from voyagemart.operators.joins import lookup
 from voyagemart.operators.ordering import running_total
 from voyagemart.runtime.files import Files
-from voyagemart.runtime.scratch import Keep, Scratch, materialize
+from voyagemart.runtime.scratch import Keep, materialize
 from voyagemart.sources.inputs import FEED_FIELDS, REQUIRED_FEED_FIELDS
 
-_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+# A landed folder keeps each file's parts under a short id, and this table of the files' names and sizes.
+_DELIVERIES = "deliveries.parquet"
+_DELIVERY_COLUMNS = "delivery string, ficheiro string, start bigint, delivered bigint"
+# In a landed part, this character starts a record in Base64 that could not have been read back as it was.
+_ENCODED = r"'\u001a'"
 
-# Landed parts hold between a few hundred kilobytes and about a hundred megabytes.
-_MIN_PART_LINES = 2_000
-_MAX_PART_LINES = 500_000
-
-# Lines that Spark misreads when it splits files at line breaks: part of a record, or one of only spaces.
-_SPANS_LINES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
-_LOOKS_BLANK = r"(line != '\r' AND line RLIKE '\\A[\\x00- ]*+\\z')"
+# What one task reads of one file. ``row`` counts its lines without gaps.
+_PIECE = ["delivery", "part", "split"]
 
 
 @dataclass(frozen=True)
 class HistoryFiles:
     """A folder of history files.
 
-    ``files`` has each ``ficheiro`` with the array of required fields that it is ``missing``.
-    ``records`` has ``ficheiro`` and the feed's fields as text, null where empty or absent. Its
-    ``path`` and ``position`` sort the records of a ``ficheiro`` as they were delivered.
+    ``files`` has every ``ficheiro`` in the folder, whether it ``was_read``, and the required fields that it is
+    ``missing``. Empty files, folders, and names that Spark hides, such as those that start with '_' or '.', are not
+    read. ``records`` has ``ficheiro`` and the feed's fields as text, null where empty or absent. A record that leaves a
+    quote open has its raw text in ``unclosed``.
     """
 
     files: DataFrame
     records: DataFrame
+    _pieces: DataFrame
 
     def as_feed(self, keep: Keep = materialize) -> DataFrame:
-        """The records with a unique ``linha`` that rises by file name and then by position in the file.
+        """The records with ``linha``, the number of their first line when the files are taken in order of name.
 
-        They are parsed once and never shuffled. Only the pieces that tasks read them in are put in order.
+        They are never sorted. Only the pieces that tasks read them in are put in order.
         """
-        records = keep(self.records.selectExpr("* EXCEPT (position)", "position.*"))
-        piece = ["ficheiro", "path", "split"]
-        sizes = records.groupBy(*piece).agg(*exprs("max(row) AS last_row", "max(row) - min(row) + 1 AS size"))
-        shifts = running_total(sizes, piece, "size", keep).selectExpr(*piece, "running_total - last_row AS shift")
-        return records.join(shifts, piece).selectExpr("row + shift AS linha", "ficheiro", *FEED_FIELDS)
+        ends = running_total(self._pieces, ["ficheiro", *_PIECE], "lines", keep)
+        shifted = self.records.join(ends.selectExpr(*_PIECE, "running_total - last_row AS shift"), _PIECE)
+        return shifted.selectExpr("row + shift AS linha", "ficheiro", *FEED_FIELDS, "unclosed")
 
 
-def land_history_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def land_history_files(lines: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
     """Write delivered text (``ficheiro``, ``linha``, ``texto``) into a new folder for ``read_history_files``.
 
-    A long file is landed as several parts that each repeat its header, so that it is neither
-    written nor read by a single task. By default parts are sized to give every core several.
+    A long file is landed as consecutive parts, so that it is neither written nor read by a single task.
     """
-    if lines_per_part is None:
-        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
-    with Scratch(lines.sparkSession) as scratch:
-        first_lines = lines.groupBy("ficheiro").agg(*exprs("min(linha) AS start", "min_by(texto, linha) AS header"))
-        placed = lookup(lines, scratch.keep(first_lines), ["ficheiro"]).selectExpr(
-            "*", f"(linha - start) div {lines_per_part} AS part"
-        )
-        # The CSV source skips empty lines, which would promote the first record of a file with an empty header.
-        header = r"IF(header IN ('', '\ufeff'), '\r', header)"
-        headers = placed.selectExpr("ficheiro", "part", "start AS linha", f"{header} AS texto").distinct()
-        parts = (
-            headers.union(placed.where("linha > start").selectExpr("ficheiro", "part", "linha", "texto"))
-            .selectExpr("url_encode(ficheiro) AS delivery", "lpad(part, 19, '0') AS part", "linha", "texto")
-            .repartition("delivery", "part")
-            .sortWithinPartitions("delivery", "part", "linha")
-            .drop("linha")
-        )
-        # A limit set on the session would cut parts into files that have no header.
-        parts.write.option("maxRecordsPerFile", 0).partitionBy("delivery", "part").text(folder)
+    sizes = lines.groupBy("ficheiro").agg(*exprs("min(linha) AS start", "count(*) AS delivered"))
+    sizes.selectExpr("md5(ficheiro) AS delivery", "*").write.parquet(f"{folder}/{_DELIVERIES}")
+
+    # A byte order mark that happened to open a later part would be dropped.
+    marked = rf"startswith(texto, {_ENCODED}) OR (startswith(texto, '\ufeff') AND linha > start)"
+    encoded = rf"{_ENCODED} || replace(base64(texto), '\r\n')"
+    landed = f"IF({marked} OR NOT {syntax.is_one_record('texto')}, {encoded}, texto) AS texto"
+    parts = (
+        lines.join(_deliveries(lines.sparkSession, folder), "ficheiro")
+        .selectExpr("delivery", "linha", landed)
+        .repartitionByRange("delivery", "linha")
+        .sortWithinPartitions("delivery", "linha")
+        .drop("linha")
+    )
+    parts.write.option("maxRecordsPerFile", lines_per_part).partitionBy("delivery").text(f"{folder}/parts")
 
 
 def read_history_files(spark: SparkSession, folder: str, keep: Keep = materialize) -> HistoryFiles:
-    """Read a folder of plain files, or one made by ``land_history_files``, binding fields by name.
+    """Read a folder of plain files, or one made by ``land_history_files``, in one scan and binding fields by name.
 
-    Of repeated names the last counts. Unknown columns, surplus fields and empty records are ignored,
-    as are a byte order mark and a carriage return after a record's last value. Large files are
-    split between tasks, unless some record in the folder spans lines.
+    Of repeated names the last counts. Unknown columns, surplus fields and empty records are ignored, as are a byte
+    order mark that opens a file and a carriage return that ends a record. A quote that is not soundly closed ends with
+    its line. A landed file that does not give back as many records as were delivered raises a ``ValueError``.
     """
-    source = _Folder(spark, folder)
-    first_lines = keep(_first_per_file(source.lines(), "line", f"any({_SPANS_LINES} OR {_LOOKS_BLANK}) AS read_whole"))
-    width, header_spans_lines, read_whole = first_lines.selectExpr(
-        "coalesce(max(regexp_count(line, ';')), 0) + 1",
-        f"any({_SPANS_LINES})",
-        r"count_if(read_whole OR line = '\r') > 0",
-    ).first()
-    if header_spans_lines:
-        headers, width = _parse_headers_from_files(source, width, keep)
-    else:
-        fields = F.from_csv("line", _text_schema(_cell_names(width)), _DIALECT)
-        headers = first_lines.withColumn("fields", fields).selectExpr("*", "array(fields.*) AS cells")
-
-    layouts = headers.selectExpr("ficheiro", "path", *(f"{_index_of(field)} AS {field}" for field in FEED_FIELDS))
-    rows = source.cells(width + 1, skip_header=True, whole_files=read_whole)
-    records = _bind_fields(rows.join(layouts.drop("ficheiro"), "path"), width + 1)
-    missing = ", ".join(f"IF(count({field}) = 0, {literal(field)}, NULL)" for field in REQUIRED_FEED_FIELDS)
-    files = layouts.groupBy("ficheiro").agg(*exprs(f"array_compact(array({missing})) AS missing"))
-    return HistoryFiles(files, records)
-
-
-class _Folder:
-    """Scans of a folder in which every row knows its ``ficheiro``, its ``path`` and its ``position`` there."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        storage = Files(spark, folder)
-        if not storage.exists(folder):
-            raise FileNotFoundError(f"the history folder {folder} does not exist")
-        self._spark = spark
-        self._folder = folder
-        self._landed = storage.last_match(f"{folder}/delivery=*") is not None
-
-    def lines(self) -> DataFrame:
-        """Every ``line`` that is not empty."""
-        return self._scan("text", ["value"], "value AS line").where("line != ''")
-
-    def cells(self, width: int, skip_header: bool, whole_files: bool) -> DataFrame:
-        """The first ``width`` fields of every record as ``cells``. Only in ``whole_files`` may records span lines."""
-        columns = _cell_names(width)
-        options = {**_DIALECT, "header": skip_header, "multiLine": whole_files}
-        return self._scan("csv", columns, f"array({', '.join(columns)}) AS cells", **options)
-
-    def _scan(self, file_format: str, columns: list[str], content: str, **options: object) -> DataFrame:
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        if self._landed:
-            name, columns = "coalesce(url_decode(delivery), '')", [*columns, "delivery", "part"]
-        rows = self._spark.read.load(self._folder, file_format, _text_schema(columns), lineSep="\n", **options)
-        position = "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS position"
-        return rows.selectExpr(f"{name} AS ficheiro", "_metadata.file_path AS path", position, content)
-
-
-def _parse_headers_from_files(source: _Folder, width: int, keep: Keep) -> tuple[DataFrame, int]:
-    """Each file's header as ``cells`` and a width that none exceeds, where first lines cannot tell them."""
-    width = max(width, len(FEED_FIELDS))
-    while True:
-        headers = keep(_first_per_file(source.cells(2 * width, skip_header=False, whole_files=True), "cells"))
-        if headers.where(f"concat_ws('', slice(cells, {width + 1}, {width})) != ''").isEmpty():
-            return headers, width
-        width *= 2
-
-
-def _first_per_file(rows: DataFrame, column: str, *aggregates: str) -> DataFrame:
-    return rows.groupBy("ficheiro", "path").agg(*exprs(f"min_by({column}, position) AS {column}", *aggregates))
-
-
-def _index_of(field: str) -> str:
-    """Where a header's ``cells`` last name a field, from 0, or null."""
-    backwards = r"reverse(transform(cells, name -> regexp_replace(name, '\r\\z', '')))"
-    return f"int(size(cells) - nullif(array_position({backwards}, {literal(field)}), 0))"
-
-
-def _bind_fields(rows: DataFrame, width: int) -> DataFrame:
-    """Replace each field's index by the cell at that index, and drop the records that are empty.
-
-    The carriage return is taken off once per record. Doing it per field generates a method too
-    large for the JVM to compile, which made reading several times slower.
+    storage = Files(spark, folder)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"the history folder {folder} does not exist")
+    landed = storage.exists(f"{folder}/{_DELIVERIES}")
+    expected, lines = _landed_folder(spark, folder) if landed else _plain_folder(spark, folder)
+    lines = keep(lines)
+    figures = ("min(row) AS first_row", "max(row) AS last_row", "count(*) AS lines", "any(odd_quotes) AS odd_quotes")
+    pieces = keep(lines.groupBy(*_PIECE).agg(*exprs(*figures)))
+
+    records = _records(lines, pieces, keep)
+    if landed:
+        decoded = f"IF(startswith(text, {_ENCODED}), string(unbase64(substr(text, 2))), text)"
+        records = records.withColumn("text", F.expr(decoded))
+    records = records.withColumn("text", F.expr(syntax.without_closing_return("text")))
+
+    layouts = keep(expected.join(_layouts(records, pieces), "delivery", "left"))
+    if landed and (short := layouts.where("NOT found <=> delivered").first()):
+        raise ValueError(f"{short.ficheiro} was landed with {short.delivered} records, but has {short.found or 0}")
+    absent = ", ".join(f"IF({field} IS NULL, {literal(field)}, NULL)" for field in REQUIRED_FEED_FIELDS)
+    missing = f"array_compact(array({absent})) AS missing"
+    files = layouts.selectExpr("ficheiro", "found IS NOT NULL AS was_read", missing)
+    return HistoryFiles(files, _bind_fields(records, layouts), pieces.join(expected, "delivery"))
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_DELIVERY_COLUMNS).parquet(f"{folder}/{_DELIVERIES}")
+
+
+def _landed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files that were landed, and their lines. Parts follow the task and file numbers in their names."""
+    task, file = (f"bigint(regexp_extract(_metadata.file_name, '{each}'))" for each in ("-([0-9]+)", "([0-9]+)[.]txt"))
+    scan = spark.read.schema("value string, delivery string").text(f"{folder}/parts", lineSep="\n")
+    return _deliveries(spark, folder), _lines(scan, "delivery", f"shiftleft({task}, 32) + {file}")
+
+
+def _plain_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Everything that the folder lists, and the lines of the files that Spark reads."""
+    names = F.split(F.lit("/".join(Files(spark, folder).names(folder))), "/")
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.array_remove(names, "")).alias("ficheiro"))
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return listed.selectExpr("*", "ficheiro AS delivery"), _lines(spark.read.text(folder, lineSep="\n"), name, "0L")
+
+
+def _lines(scan: DataFrame, delivery: str, part: str) -> DataFrame:
+    return scan.selectExpr(
+        f"{delivery} AS delivery",
+        f"{part} AS part",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "value AS text",
+        f"{syntax.has_odd_quotes('value')} AS odd_quotes",
+    )
+
+
+def _records(lines: DataFrame, pieces: DataFrame, keep: Keep) -> DataFrame:
+    """Each record's ``text`` at the place of its first line. Only files with a record that may span lines are moved."""
+    file = ["delivery", "part"]
+    tangled = pieces.where("odd_quotes").select(*file)
+    if tangled.isEmpty():
+        return lines.drop("odd_quotes")
+    joined = keep(_joined_lines(lines.join(tangled, file, "left_semi")))
+    return lines.join(tangled, file, "left_anti").drop("odd_quotes").unionByName(joined)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """A record runs from a line that leaves a quote open to the next line with odd quotes, if that one closes it.
+
+    A line that could both close and open does whichever comes first, so along a chain of them every second one closes.
     """
-    filled = " ".join(f"WHEN get(cells, {index}) IS NOT NULL THEN {index}" for index in reversed(range(width)))
-    values = (f"IF({field} = last_index, last_value, get(cells, {field})) AS {field}" for field in FEED_FIELDS)
+    along = "OVER (PARTITION BY delivery, part ORDER BY split, row)"
+    steps = {
+        "turn": f"count_if(odd_quotes) {along}",
+        "after_open": f"lag(IF(odd_quotes, {syntax.leaves_quote_open('text')}, NULL)) IGNORE NULLS {along}",
+        "may_close": f"odd_quotes AND after_open IS TRUE AND {syntax.closes_quote('text')}",
+        "closes": f"IF(odd_quotes, (turn - max(IF(odd_quotes AND NOT may_close, turn, 0)) {along}) % 2 = 1, NULL)",
+        "continues": f"coalesce(closes, lead(closes) IGNORE NULLS {along}, false)",
+        "record": f"count_if(NOT continues) {along}",
+    }
+    for name, step in steps.items():
+        lines = lines.selectExpr("*", f"{step} AS {name}")
     return (
-        rows.where(r"NOT (cells[0] <=> '\r' AND concat_ws(';', cells) = '\r')")
-        .selectExpr("*", f"CASE {filled} END AS last_index")
-        .selectExpr("*", r"nullif(regexp_replace(get(cells, last_index), '\r\\z', ''), '') AS last_value")
-        .selectExpr("ficheiro", *values, "path", "position")
+        lines.groupBy("delivery", "part", "record")
+        .agg(*exprs("sort_array(collect_list(struct(split, row, text))) AS lines"))
+        .selectExpr("*", "lines[0] AS first")
+        .selectExpr("delivery", "part", "first.split", "first.row", r"concat_ws('\n', lines.text) AS text")
     )
 
 
-def _cell_names(width: int) -> list[str]:
-    return [f"cell{index}" for index in range(width)]
+def _layouts(records: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per file: the records ``found``, its ``header_row``, and where the header last names each field, from 0."""
+    starts = pieces.groupBy("delivery").agg(*exprs("min_by(first_row, struct(part, split)) AS row"))
+    names = syntax.split_fields(r"regexp_replace(text, '^\ufeff', '')")
+    indices = (f"int(size(names) - nullif(array_position(names, '{field}'), 0)) AS {field}" for field in FEED_FIELDS)
+    return (
+        records.join(starts.select("row"), "row", "left_semi")
+        .selectExpr("delivery", "row AS header_row", f"reverse({names}) AS names")
+        .selectExpr("delivery", "header_row", *indices)
+        .join(records.groupBy("delivery").agg(*exprs("count(*) AS found")), "delivery")
+    )
 
 
-def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{column} string" for column in columns)
+def _bind_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    values = (f"nullif(get(fields, {field}), '') AS {field}" for field in FEED_FIELDS)
+    unclosed = f"IF({syntax.leaves_quote_open('text')}, text, NULL) AS unclosed"
+    return (
+        records.join(layouts, "delivery")
+        .where("row != header_row AND text != ''")
+        .selectExpr("*", f"{syntax.split_fields('text')} AS fields")
+        .selectExpr("ficheiro", *values, unclosed, *_PIECE, "row")
+    )
