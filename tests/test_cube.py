@@ -5,15 +5,18 @@ from datetime import date
 
 import pytest
 
-from tests.support import rows_of
+from tests.small_port import feed_row
+from tests.support import frame, rows_of
 from voyagemart.jobs.cube import MEMBER_TOTALS, process_cube
-from voyagemart.jobs.dashboards import DATASETS, dataset_catalogue, refresh_dashboards
+from voyagemart.jobs.dashboards import DATASETS, LEFT_OUT, RECONCILIATION, dataset_catalogue, refresh_dashboards
+from voyagemart.jobs.history import ingest_history
 from voyagemart.jobs.load import LoadFailed
 from voyagemart.plans import cube
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.star import MartStar
 from voyagemart.reports.storage import PAGE_BYTES, physical_estimate
 from voyagemart.schema import FACT
+from voyagemart.sources.inputs import FEED
 from voyagemart.sources.store import TableStore
 
 REVENUE_AND_ROWS = ["receitataxas", cube.FACT_ROWS]
@@ -77,8 +80,20 @@ def test_dashboards_agree_with_each_other_and_are_refreshed_once_per_mart_versio
     dashboards = refresh_dashboards(port_mart, summaries)
     catalogue = rows_of(dataset_catalogue(dashboards), "dataset", "mart_version", "voyages", "revenue")
     assert dashboards.version == 1
-    assert [row[0] for row in catalogue] == sorted(DATASETS)
-    assert {row[1:] for row in catalogue} == {(1, 7, "2361.72"), (1, 7, None), (1, None, "2361.72")}
+    totals = {name: tuple(figures) for name, *figures in catalogue}
+    assert (totals.pop(LEFT_OUT), totals.pop(RECONCILIATION)) == ((1, 1, "40.00"), (1, 8, "2401.72"))
+    assert list(totals) == sorted(DATASETS)
+    assert set(totals.values()) == {(1, 7, "2361.72"), (1, 7, None), (1, None, "2361.72")}
+
+
+def test_shown_and_left_out_facts_add_up_to_the_whole_mart(port_mart, summaries, caplog):
+    dashboards = refresh_dashboards(port_mart, summaries)
+    by_scope = dashboards[RECONCILIATION].groupBy("scope").sum(*cube.CUBE_MEASURES).drop("scope")
+    assert rows_of(by_scope) == rows_of(cube.browse(MartStar(port_mart))) * 7
+    hidden = dashboards[RECONCILIATION].where("NOT shown AND fact_rows > 0")
+    assert rows_of(hidden, "scope", "receitataxas") == [("all", "40.00"), ("barco", "40.00")]
+    assert rows_of(dashboards[LEFT_OUT], "barco_idbarco", "missing_members") == [(99, ["barco"])]
+    assert "1 facts with 40.00 euros lack a member" in caplog.text
 
 
 def test_the_storage_estimate_starts_from_the_measured_files(port_mart):
@@ -88,3 +103,9 @@ def test_the_storage_estimate_starts_from_the_measured_files(port_mart):
     assert rows_of(estimate, "row_count", "structure", "disk_bytes") == [
         (8 * years, *size) for years in (1, 6) for size in (("parquet", measured * years), *one_page)
     ]
+
+
+def test_one_mistyped_year_does_not_undo_the_storage_estimate(spark, mart):
+    feed = [feed_row(n, datachegada=f"1/1/{2020 + n % 2}" if n else "1/1/0202") for n in range(200)]
+    estimate = physical_estimate(ingest_history(mart, frame(spark, FEED, feed)))
+    assert set(rows_of(estimate.where("table_name = 'viagens' AND years_ahead = 5"), "row_count")) == {(700,)}

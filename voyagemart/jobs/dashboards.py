@@ -1,16 +1,21 @@
 """The stored datasets behind the management dashboards."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import literal, union_all
 from voyagemart.jobs.load import loading
+from voyagemart.operators.integrity import with_missing_members
 from voyagemart.plans import cube
-from voyagemart.plans.star import FlatStar, MartStar
+from voyagemart.plans.star import FlatStar, MartStar, Star
 from voyagemart.reports import durations, fleet, revenue
-from voyagemart.runtime.concurrency import for_each
-from voyagemart.schema import DIMENSIONS, MEASURES, Table
+from voyagemart.runtime.concurrency import for_each, together
+from voyagemart.schema import DIMENSIONS, FACT, MEASURES, Table
 from voyagemart.sources.store import Snapshot, TableStore
 
+log = logging.getLogger(__name__)
+
 DATASETS = {
     "headline_totals": cube.browse,
     "revenue_by_origin_country": revenue.by_origin_country,
@@ -20,6 +25,8 @@ DATASETS = {
     "trip_duration": durations.duration_summary,
     "fleet_activity": fleet.activity,
 }
+LEFT_OUT = "left_out_facts"
+RECONCILIATION = "reconciliation"
 
 _ATTRIBUTES = ("datacompleta", "ano", "mes", "pais", "nomebarco", "descricaotipoviagem")
 
@@ -27,33 +34,57 @@ _ATTRIBUTES = ("datacompleta", "ano", "mes", "pais", "nomebarco", "descricaotipo
 def refresh_dashboards(mart: Snapshot, dashboards: TableStore) -> Snapshot:
     """Rebuild all datasets from one version of the mart and publish them together.
 
-    Like the cube, they cover the facts that have all six members, so their totals agree with it and
-    with each other. Nothing is done if they already show this version or a later one.
+    Like the cube, they cover the facts that have all six members, so their totals agree with it and with each other.
+    The other facts are published beside them as ``LEFT_OUT``, and ``RECONCILIATION`` adds both up to the whole mart.
+    Nothing is done if the datasets already show this version or a later one.
     """
     if not dashboards.current().has_batch(mart.store.root, mart.version):
         with loading(dashboards, "dashboard refresh", empty=True) as load:
-            keys = (dimension.key for dimension in DIMENSIONS)
-            star = FlatStar(load.staging.keep(MartStar(mart).facts(*keys, *_ATTRIBUTES, *MEASURES)))
 
-            def write(name: str) -> None:
-                rows = DATASETS[name](star).selectExpr("*", f"{mart.version} AS mart_version")
+            def write(name: str, rows: DataFrame) -> None:
+                rows = rows.selectExpr("*", f"{mart.version} AS mart_version")
                 load.draft.replace(Table.like(name, rows), rows)
 
-            for_each(load.spark, write, DATASETS)
+            def write_datasets() -> None:
+                keys = (dimension.key for dimension in DIMENSIONS)
+                star = FlatStar(load.staging.keep(MartStar(mart).facts(*keys, *_ATTRIBUTES, *MEASURES)))
+                for_each(load.spark, lambda name: write(name, DATASETS[name](star)), DATASETS)
+
+            def account_for_the_rest() -> None:
+                checked = with_missing_members(mart[FACT.name], mart, DIMENSIONS)
+                write(LEFT_OUT, checked.where("size(missing_members) > 0"))
+                write(RECONCILIATION, cube.reconciliation(mart[FACT.name], load.draft[LEFT_OUT]))
+                load.draft.notes["left_out"] = warn_of_left_out(FlatStar(load.draft[LEFT_OUT]))
+
+            together(load.spark, write_datasets, account_for_the_rest)
             load.draft.mark_batch(mart.store.root, mart.version)
     return dashboards.current()
 
 
+def warn_of_left_out(facts: Star) -> dict[str, object]:
+    """The six measures of facts that a result leaves out for lack of a member, with a warning if there are any."""
+    totals = cube.browse(facts).first()
+    if totals.fact_rows:
+        log.warning("%d facts with %s euros lack a member and are left out", totals.fact_rows, totals.receitataxas)
+    return totals.asDict()
+
+
 def dataset_catalogue(dashboards: Snapshot) -> DataFrame:
     """Per stored dataset: its rows, the mart version they came from, and control totals where it has them.
 
-    ``voyages`` is counted once where a dataset repeats the facts under several breakdowns.
+    Facts are counted once where a dataset repeats them under several breakdowns or scopes. So the totals of a report
+    and of the facts left out add up to those of the reconciliation.
     """
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", "1 AS voyages") if name == LEFT_OUT else rows
         rows = rows.withColumnsRenamed({"receitataxas": "revenue", cube.FACT_ROWS: "voyages"})
         breakdowns = "greatest(count(DISTINCT breakdown), 1)" if "breakdown" in rows.columns else "1"
-        totals = {"voyages": f"sum(voyages) div {breakdowns}", "revenue": "CAST(sum(revenue) AS decimal(28,2))"}
+        once = "FILTER (WHERE scope = 'all')" if name == RECONCILIATION else ""
+        totals = {
+            "voyages": f"sum(voyages) {once} div {breakdowns}",
+            "revenue": f"CAST(sum(revenue) {once} AS decimal(28,2))",
+        }
         return rows.selectExpr(
             f"{literal(name)} AS dataset",
             "max(mart_version) AS mart_version",

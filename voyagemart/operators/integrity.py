@@ -64,14 +64,20 @@ def foreign_key_report(facts: DataFrame, ids: DataFrame, dimensions: Sequence[Di
     )
 
 
-def with_orphan_count(facts: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add ``orphan_keys``: how many of a fact's keys have no member. Dimension keys must be unique."""
+def with_missing_members(facts: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add ``missing_members``: the dimensions in which a fact's key has no member. Dimension keys must be unique."""
     joined = facts
     for dimension in dimensions:
         found = tables[dimension.name].selectExpr(f"{dimension.key} AS {dimension.foreign_key}", dimension.key)
         joined = joined.join(found, dimension.foreign_key, "left")
-    missing = " + ".join(f"IF({dimension.key} IS NULL, 1, 0)" for dimension in dimensions)
-    return joined.selectExpr(*facts.columns, f"{missing} AS orphan_keys")
+    missing = ", ".join(f"IF({dimension.key} IS NULL, {literal(dimension.name)}, NULL)" for dimension in dimensions)
+    return joined.selectExpr(*facts.columns, f"array_compact(array({missing})) AS missing_members")
+
+
+def with_orphan_count(facts: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add ``orphan_keys``: how many of a fact's keys have no member."""
+    checked = with_missing_members(facts, tables, dimensions)
+    return checked.selectExpr(*facts.columns, "size(missing_members) AS orphan_keys")
 
 
 def unused_members(ids: DataFrame, facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

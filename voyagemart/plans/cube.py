@@ -12,7 +12,7 @@ from voyagemart.functions.amounts import amount_total, count_total
 from voyagemart.functions.sql import exprs, literal, stack, union_all
 from voyagemart.operators.integrity import fact_keys, with_orphan_count
 from voyagemart.operators.ordering import number_within
-from voyagemart.plans.star import Star
+from voyagemart.plans.star import FlatStar, Star
 from voyagemart.schema import DATE, DIMENSIONS, FACT, MEASURES, ORIGIN, Dimension, Tables
 
 ATTRIBUTES = {
@@ -40,10 +40,8 @@ def browse(
     _check_names("attribute", [*attributes, *filters], DIMENSION_COLUMNS)
     _check_names("measure", measures, CUBE_MEASURES)
     summed = (measure for measure in measures if measure != FACT_ROWS)
-    facts = star.facts(*dict.fromkeys([*attributes, *filters, *summed]))
-    for attribute, members in filters.items():
-        listed = ", ".join(map(literal, members)) or "NULL"
-        facts = facts.where(f"{attribute} IN ({listed})" + (f" OR {attribute} IS NULL" if None in members else ""))
+    in_slice = " AND ".join(_is_among(attribute, members) for attribute, members in filters.items())
+    facts = star.facts(*dict.fromkeys([*attributes, *filters, *summed]), where=in_slice)
     return facts.selectExpr("*", f"1 AS {FACT_ROWS}").groupBy(*attributes).agg(*_sums(measures))
 
 
@@ -118,6 +116,29 @@ def incomplete_totals(by_key: DataFrame) -> DataFrame:
     return by_key.where(f"NOT complete AND dimension = {literal(DATE.name)}").agg(*_sums(CUBE_MEASURES))
 
 
+def reconciliation(facts: DataFrame, incomplete: DataFrame) -> DataFrame:
+    """The measures of the facts that are ``shown``, and of those that are not, in each ``scope``.
+
+    A scope is a dimension, whose reports show the facts with a member in it, or 'all' for the facts with all six.
+    ``incomplete`` are those of ``facts`` that have ``missing_members``. Each scope's two rows add up to all facts.
+    """
+    scopes = "array(" + ", ".join(literal(dimension.name) for dimension in DIMENSIONS) + ", 'all')"
+    everything = browse(FlatStar(facts)).selectExpr(f"explode({scopes}) AS scope", "*")
+    hidden = incomplete.selectExpr("explode(array_append(missing_members, 'all')) AS scope", "*", f"1 AS {FACT_ROWS}")
+    entries = [
+        everything.selectExpr("scope", "true AS shown", *CUBE_MEASURES),
+        everything.selectExpr("scope", "false AS shown"),
+        hidden.selectExpr("scope", "true AS shown", *(f"0L - {name} AS {name}" for name in CUBE_MEASURES)),
+        hidden.selectExpr("scope", "false AS shown", *CUBE_MEASURES),
+    ]
+    return union_all(entries).groupBy("scope", "shown").agg(*_sums(CUBE_MEASURES))
+
+
+def _is_among(attribute: str, members: Collection) -> str:
+    listed = f"{attribute} IN ({', '.join(map(literal, members)) or 'NULL'})"
+    return f"({listed} OR {attribute} IS NULL)" if None in members else listed
+
+
 def _sums(measures: Sequence[str]) -> list[Column]:
     return exprs(*(f"{(amount_total if name in FACT.amounts else count_total)(name)} AS {name}" for name in measures))
 

@@ -8,7 +8,7 @@ from voyagemart.functions.amounts import round_or_zero
 from voyagemart.functions.dates import calendar_columns, duration_days
 from voyagemart.functions.labels import port_label
 from voyagemart.functions.sql import literal
-from voyagemart.operators.joins import lookup
+from voyagemart.operators.joins import lookup, pruned_to
 from voyagemart.operators.ordering import number_rows
 from voyagemart.plans.measures import with_containers, with_fees, with_measures
 from voyagemart.rules import DEFAULT_RULES, LoadRules
@@ -102,14 +102,32 @@ class Erp:
             .join(self.members(SKIPPER), "idcondutor")
         )
 
-    def facts(self, *columns: str) -> DataFrame:
-        """One row per fact with the named measures, dimension columns, ``idviagem`` or ``datapartida``."""
+    @cached_property
+    def port_voyages(self) -> DataFrame:
+        """The ``checked_voyages`` that are bound for the port, stored. Members built later read this copy too."""
+        checked = self._keep(self.checked_voyages().where("to_port"))
+        self.bound_for_port = checked.select(*self.voyages.columns)
+        return checked
+
+    def facts(self, *columns: str, where: str | None = None) -> DataFrame:
+        """One row per fact with the named measures, dimension columns, ``idviagem`` or ``datapartida``.
+
+        ``where`` is a condition on dimension columns among those. Other voyages' fees and containers are then dropped
+        before they are shuffled.
+        """
         wanted = set(columns)
         facts = self.loadable
         for dimension in (DATE, VOYAGE_TYPE):
             if dimension.key in wanted:
                 facts = self.with_generated_id(facts, dimension)
-        return self.measured(facts, *wanted).selectExpr(*columns)
+        if not where:
+            return self.measured(facts, *wanted).selectExpr(*columns)
+        facts = facts.where(where)
+        children = {
+            table.name: pruned_to(self.tables[table.name], "viagem_idviagem", facts, "idviagem")
+            for table in (FEES, CONTAINERS)
+        }
+        return Erp(children, self.rules).measured(facts, *wanted).selectExpr(*columns)
 
     def with_generated_id(self, voyages: DataFrame, dimension: Dimension) -> DataFrame:
         """Add the id of each voyage's date or type, null if the dimension lacks it."""

@@ -1,19 +1,25 @@
 """Facts joined to their dimensions: what the cube and the reports read."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voyagemart.schema import DIMENSIONS, FACT, Tables
+from voyagemart.operators.integrity import with_orphan_count
+from voyagemart.schema import DIMENSIONS, FACT, Dimension, Tables
 
 
 class Star(Protocol):
     """Facts with their dimensions at hand: a ``MartStar``, a ``FlatStar`` or the live ``Erp``."""
 
-    def facts(self, *columns: str) -> DataFrame:
-        """One row per fact with the named measures, dimension columns, ``idviagem`` or ``datapartida``."""
+    def facts(self, *columns: str, where: str | None = None) -> DataFrame:
+        """One row per fact with the named measures, dimension columns, ``idviagem`` or ``datapartida``.
+
+        ``where`` is a condition on dimension columns among those.
+        """
 
 
 @dataclass(frozen=True)
@@ -21,20 +27,28 @@ class MartStar:
     """The tables of a mart. ``idviagem`` is the fact's own key, which is unique across sources.
 
     Only dimensions with a requested column are joined, and a fact without a member in one of those
-    is left out.
+    is left out. ``left_out`` says how much that was.
     """
 
     mart: Tables
+    _joined: set[Dimension] = field(default_factory=set, init=False)
 
-    def facts(self, *columns: str) -> DataFrame:
+    def facts(self, *columns: str, where: str | None = None) -> DataFrame:
         derived = {"idviagem": FACT.key, "datapartida": "date_sub(datacompleta, numdias)"}
         needed = {"datacompleta" if column == "datapartida" else column for column in columns}
         facts = self.mart[FACT.name]
         for dimension in DIMENSIONS:
             if needed & dimension.columns.keys():
+                self._joined.add(dimension)
                 members = self.mart[dimension.name].selectExpr(*dimension.columns)
                 facts = facts.join(members, F.expr(f"{dimension.foreign_key} = {dimension.key}"))
-        return facts.selectExpr(*(f"{derived.get(column, column)} AS {column}" for column in columns))
+        sliced = facts.where(where or "true")
+        return sliced.selectExpr(*(f"{derived.get(column, column)} AS {column}" for column in columns))
+
+    def left_out(self) -> FlatStar:
+        """The facts that lack a member in some dimension that ``facts`` has joined so far."""
+        joined = [dimension for dimension in DIMENSIONS if dimension in self._joined]
+        return FlatStar(with_orphan_count(self.mart[FACT.name], self.mart, joined).where("orphan_keys > 0"))
 
 
 @dataclass(frozen=True)
@@ -43,5 +57,5 @@ class FlatStar:
 
     rows: DataFrame
 
-    def facts(self, *columns: str) -> DataFrame:
-        return self.rows.selectExpr(*columns)
+    def facts(self, *columns: str, where: str | None = None) -> DataFrame:
+        return self.rows.where(where or "true").selectExpr(*columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voyagemart.jobs.dashboards import dataset_catalogue, refresh_dashboards
+from voyagemart.jobs.dashboards import RECONCILIATION, dataset_catalogue, refresh_dashboards
 from voyagemart.plans.preview import MartPreview
 from voyagemart.queries.workspace import new_store, open_erp, refreshed_mart
 from voyagemart.reports import durations, estimates, fleet, revenue, storage
@@ -106,3 +106,9 @@ def physical_storage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mart and then the dashboards' datasets, and list those with their control totals."""
     return dataset_catalogue(refresh_dashboards(refreshed_mart(spark, data_dir), new_store(spark, "dashboards")))
+
+
+def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the mart and the dashboards, and return what each dimension's reports show and what they leave out."""
+    dashboards = refresh_dashboards(refreshed_mart(spark, data_dir), new_store(spark, "dashboards"))
+    return dashboards[RECONCILIATION].drop("mart_version")

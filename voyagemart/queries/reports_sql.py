@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact results of ``queries.reports``."""
 
-from voyagemart.queries.mart_sql import ERP, MART, REVENUE
+from voyagemart.queries.mart_sql import ERP, MART, REVENUE, per_dimension
 
 REVENUE_BY_ORIGIN_COUNTRY = f"WITH {ERP} SELECT pais, {REVENUE}, count(*) AS voyages FROM fact GROUP BY pais"
 
@@ -119,3 +119,16 @@ facts AS (
 SELECT table_name, unnest(range(6))::INT AS years_ahead, row_count, coalesce(logical_bytes, 0)::BIGINT AS logical_bytes
 FROM members
 UNION ALL SELECT 'viagens', years_ahead, row_count, 84 * row_count FROM facts"""
+
+DASHBOARD_RECONCILIATION = f"""WITH {MART},
+scoped AS (
+    {per_dimension("SELECT '{table}' AS scope, {table}_{key} IN (SELECT {key} FROM full_{table}) AS shown, *"
+                   " FROM counted_viagens")}
+    UNION ALL SELECT 'all', orphan_keys = 0, * FROM counted_viagens)
+SELECT scope, shown, coalesce(sum(receitataxas), 0)::DECIMAL(28,2) AS receitataxas,
+       coalesce(sum(numcontentores), 0)::BIGINT AS numcontentores,
+       coalesce(sum(teutotal), 0)::DECIMAL(28,2) AS teutotal,
+       coalesce(sum(contagemviagens), 0)::BIGINT AS contagemviagens, coalesce(sum(numdias), 0)::BIGINT AS numdias,
+       count(idviagens) AS fact_rows
+FROM (SELECT *, unnest([true, false]) AS shown FROM unnest([{per_dimension("'{table}'", ", ")}, 'all']) s(scope))
+LEFT JOIN scoped USING (scope, shown) GROUP BY ALL"""

@@ -60,8 +60,10 @@ def physical_estimate(mart: Snapshot, years: int = 5) -> DataFrame:
     'parquet' scales the measured size of the stored files, whose sort order is their access path.
     The other structures are the table and the fact's date and ship indexes in a row-store warehouse.
     Each table keeps growing at its past pace: its facts, or the members that they use, per year covered.
+    Those are the years of all but the earliest and latest hundredth of the facts, so a mistyped date does not count.
     """
-    years_covered = MartStar(mart).facts("datacompleta").selectExpr(_YEARS_COVERED).first()[0] or 1
+    first, last = (f"percentile_disc({share}) WITHIN GROUP (ORDER BY year(datacompleta))" for share in (0.01, 0.99))
+    years_covered = MartStar(mart).facts("datacompleta").selectExpr(f"int({last} - {first}) + 1").first()[0] or 1
     sizes = union_all(
         _size(mart.read(table), table).selectExpr("*", f"bigint({mart.stored_bytes(table)}) AS file_bytes")
         for table in STAR_TABLES
