@@ -62,4 +62,8 @@ def odd_tables(seed):
     tables["historico"] = [feed_row(3 * n - 9, f"{n // 8}.csv", **rng.choice(records)) for n in range(400)]
     for rows in tables.values():
         rng.shuffle(rows)
+    resent = [voyage for voyage in tables["viagem"] if 400 <= voyage["idviagem"] < 600]
+    tables["viagem_posterior"] = resent + keyed("viagem", [*range(200), *range(800, 1000)])
+    tables["viagem_posterior"][-1] |= {"tipoviagem": "new"}
+    tables |= {f"{name}_posterior": [row(name) for _ in range(300)] for name in ("taxas", "contentores")}
     return tables

@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 
@@ -7,8 +8,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from voyagemart.runtime.scratch import Scratch
 from voyagemart.schema import Table
 from voyagemart.sources.inputs import INPUT_TABLES
+from voyagemart.sources.store import Draft
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32()}
 
@@ -78,3 +81,23 @@ def settings(spark, values):
 def plan_of(result):
     """The physical plan as text. After a ``collect`` it is the plan that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result):
+    """Compute a result, and return the rows of each shuffle in its final plan."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan)]
+
+
+def watch_writes(monkeypatch, look):
+    """A list that gets what ``look`` finds in each table that a load stages or stores."""
+    found, keep, write = [], Scratch.keep, Draft._write
+
+    def noted(rows):
+        found.append(look(rows))
+        return rows
+
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows, name=None: keep(self, noted(rows), name))
+    monkeypatch.setattr(Draft, "_write", lambda self, table, rows: write(self, table, noted(rows)))
+    return found

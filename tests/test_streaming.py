@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.small_port import feed_row
-from tests.support import arrow_table, bag, rows_of
+from tests.support import arrow_table, bag, frame, rows_of, shuffled_rows, watch_writes
+from voyagemart.jobs.dimensions import upsert_dimensions
 from voyagemart.plans.erp import Erp
 from voyagemart.queries.mart_sql import HISTORY
 from voyagemart.queries.streams import stream_history_ingest
+from voyagemart.schema import SHIP
 from voyagemart.sources.inputs import CONTAINERS, FEED, FEES, SHIP_EXTRACTS
 from voyagemart.streaming.erp import BOOKINGS, TRACKED_SHIPS, booked_measures, track_bookings, track_ships
 from voyagemart.streaming.files import read_arrivals
@@ -117,6 +119,28 @@ def test_an_older_extract_in_a_later_batch_changes_nothing(mart, inbox):
     assert rows_of(mart.current().read(TRACKED_SHIPS), "nomebarco", "sequencia") == [("New name", 1)]
 
 
+def test_a_batch_upsert_between_extracts_does_not_let_an_older_one_win(spark, mart, inbox):
+    extracts = inbox(SHIP_EXTRACTS)
+    for sequence, day, name in [(1, "2025-03-01", "New name"), (2, "2020-01-01", "Old name")]:
+        extracts.deliver({"sequencia": sequence, "dataextracao": day, "idbarco": 1, "nomebarco": name})
+        track_ships(extracts.stream, mart).awaitTermination()
+        upsert_dimensions(mart, {SHIP.name: frame(spark, SHIP, [{"idbarco": 2, "nomebarco": "Other"}])})
+    assert rows_of(mart.current().read(TRACKED_SHIPS), "nomebarco", "sequencia") == [("New name", 1), ("Other", None)]
+
+
+def test_small_batches_shuffle_no_whole_dimension(spark, mart, inbox, monkeypatch):
+    ships = spark.range(1, 5001).selectExpr(*(f"id AS {column}" for column in SHIP.columns))
+    upsert_dimensions(mart, {SHIP.name: ships})
+    extracts, feed = inbox(SHIP_EXTRACTS), inbox(FEED)
+    extracts.deliver({"sequencia": 1, "dataextracao": "2024-01-01", "idbarco": 1})
+    feed.deliver(feed_row(1, nomebarco="7", tipobarco="7", capacidadeteu="7"), feed_row(2))
+    writes = watch_writes(monkeypatch, shuffled_rows)
+    track_ships(extracts.stream, mart).awaitTermination()
+    ingest_stream(feed.stream, mart).awaitTermination()
+    assert 0 < max(rows for shuffles in writes for rows in shuffles) < 50
+    assert rows_of(mart.current()["viagens"], "barco_idbarco") == [(7,), (5001,)]
+
+
 def test_bookings_are_rounded_once_and_containers_counted_across_batches(mart, inbox, port):
     fees, containers = inbox(FEES), inbox(CONTAINERS)
     for _ in range(3):

@@ -1,5 +1,7 @@
 """Keep stored dimensions current. Members are overwritten or inserted, and never deleted."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import exprs, label_rows, literal, union_all
@@ -8,11 +10,9 @@ from voyagemart.operators.upsert import latest_per_key, upsert_by_id, upsert_by_
 from voyagemart.plans.erp import ship_members
 from voyagemart.runtime.concurrency import for_each
 from voyagemart.schema import DIMENSIONS, SHIP, Dimension, Table, Tables
+from voyagemart.sources.inputs import EXTRACT_RECENCY
 from voyagemart.sources.store import Snapshot, TableStore
 
-# What makes one extract of a ship newer than another: its day, then the order of receipt.
-EXTRACT_RECENCY = ("dataextracao", "sequencia")
-
 
 def audited(dimension: Dimension) -> Table:
     """A dimension together with what the last upsert did to each member."""
@@ -22,7 +22,8 @@ def audited(dimension: Dimension) -> Table:
 def upsert_members(load: Load, sources: Tables) -> None:
     """Merge each source, which holds an id at most once, into the dimension of its name.
 
-    Dimensions whose ids each extract makes up anew match on their natural key instead.
+    Dimensions whose ids each extract makes up anew match on their natural key instead. Further stored columns, such as
+    the extract that a ship was last taken from, stay as they are unless the source has them too.
     """
 
     def merge(dimension: Dimension) -> None:
@@ -33,6 +34,10 @@ def upsert_members(load: Load, sources: Tables) -> None:
             target = load.draft.read(dimension)
             merged = upsert_by_natural_key(target, source, dimension, stored.last_id, load.staging.keep)
         else:
+            further = {name: kind for name, kind in stored.columns.items() if name not in audited(dimension).columns}
+            absent = [name for name in further if name not in source.columns]
+            dimension = replace(dimension.extended(**further), insert_only=(*dimension.insert_only, *absent))
+            source = source.selectExpr("*", *(f"CAST(NULL AS {further[name]}) AS {name}" for name in absent))
             merged = upsert_by_id(load.draft.read(dimension), source, dimension)
         load.draft.replace(audited(dimension), merged)
 

@@ -1,28 +1,76 @@
-"""Upkeep of a mart that has been appended to many times."""
+"""Upkeep of tables that have been appended to many times."""
 
-from voyagemart.functions.sql import exprs
-from voyagemart.jobs.load import FACT_LAYOUT, loading
+import logging
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row
+
+from voyagemart.functions.sql import as_json, exprs
+from voyagemart.jobs.load import FACT_LAYOUT, IntegrityError, Load, loading
 from voyagemart.runtime.concurrency import for_each
-from voyagemart.schema import STORED_FACT, Table
+from voyagemart.schema import DATE, FACT, SHIP, Table
 from voyagemart.sources.store import Snapshot, TableStore
 
+log = logging.getLogger(__name__)
+
+MAX_FOLDERS = 32
+
 
 def compact_mart(mart: TableStore) -> Snapshot:
     """Write every table again as one folder of evenly sized files, and replace all of them together.
 
-    No value changes. Appended facts are sorted only within their own load, so this also restores
-    the clustering by date and ship across the whole fact table.
+    Facts come out sorted by date and then by ship across all files. A table whose rows or checksum differ afterwards
+    stops the job. The notes give each table's rows and files before and after.
     """
     with loading(mart, "compaction") as load:
 
-        def rewrite(declared: Table) -> None:
-            table = declared.extended(**load.draft.stored(declared).columns)
-            rows = load.draft.read(table)
-            if declared is STORED_FACT:
-                layout = exprs(*FACT_LAYOUT, table.key)
-                load.draft.replace(table, rows.repartitionByRange(*layout).sortWithinPartitions(*layout))
-            else:
-                load.draft.replace(table, rows.hint("rebalance"))
+        def rewrite(table: Table) -> dict[str, int]:
+            before = load.draft.read(table)
+            load.draft.replace(table, _arranged(table, before, DATE.foreign_key, SHIP.foreign_key))
+            after = load.draft.read(table)
+            old, new = for_each(load.spark, _contents, (before, after))
+            if old != new:
+                raise IntegrityError(f"compaction changed {table.name} from {old} to {new}")
+            files = {"files_before": len(before.inputFiles()), "files_after": len(after.inputFiles())}
+            return {"rows_before": old.rows, "rows_after": new.rows, **files}
 
-        for_each(load.spark, rewrite, mart.declared.values())
+        tables = _stored_tables(load)
+        reports = for_each(load.spark, rewrite, tables)
+        load.draft.notes["compacted"] = {table.name: report for table, report in zip(tables, reports)}
+        log.info("compacted %s: %s", mart.root, load.draft.notes["compacted"])
     return mart.current()
+
+
+def merge_recent_folders(load: Load, max_folders: int = MAX_FOLDERS) -> None:
+    """Keep every table within ``max_folders`` by merging its newest ones.
+
+    A folder is merged only with later ones that together are as large, if any such exists. So a row is written again
+    about once each time its table doubles.
+    """
+    for table in _stored_tables(load):
+        paths = load.draft.paths(table)
+        if len(paths) > max_folders:
+            sizes = [load.draft.store.files.size(path) for path in paths]
+            outgrown = (at for at, upto in enumerate(accumulate(sizes)) if sizes[at] <= sum(sizes) - upto)
+            untouched = min(next(outgrown, max_folders), max_folders - 1)
+            rows = load.spark.read.schema(table.ddl).parquet(*paths[untouched:])
+            load.draft.rewrite_after(table, untouched, _arranged(table, rows, *FACT_LAYOUT))
+
+
+def _stored_tables(load: Load) -> list[Table]:
+    """Every written table with all of its stored columns."""
+    declared = load.draft.store.declared
+    stored = load.draft.manifest.tables
+    return [declared.get(name, Table(name, {})).extended(**stored[name].columns) for name in stored]
+
+
+def _arranged(table: Table, rows: DataFrame, *fact_order: str) -> DataFrame:
+    if table.name != FACT.name:
+        return rows.hint("rebalance")
+    order = exprs(*fact_order, FACT.key)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _contents(rows: DataFrame) -> Row:
+    checksum = f"sum(CAST(xxhash64({as_json(rows.columns)}) AS decimal(28,0))) AS checksum"
+    return rows.selectExpr("count(*) AS rows", checksum).first()

@@ -1,6 +1,7 @@
 """The declared schemas of the input tables, and a folder of them in Parquet."""
 
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,11 @@ CONTAINERS = Table(
 ERP_TABLES = (VOYAGES, LOCATIONS, SHIPS, COMPANIES, SKIPPERS, FEES, CONTAINERS)
 
 SHIP_EXTRACTS = Table("barco_extratos", {"sequencia": "bigint", "dataextracao": "date", **SHIPS.columns})
+# What makes one extract of a ship newer than another: its day, then the order of receipt.
+EXTRACT_RECENCY = ("dataextracao", "sequencia")
+
+# A later extract holds the voyages entered or touched since the first, each with all its fees and containers.
+LATER_TABLES = {table: replace(table, name=f"{table.name}_posterior") for table in (VOYAGES, FEES, CONTAINERS)}
 
 # The fields of a history record, as its files' headers spell them.
 REQUIRED_FEED_FIELDS = (
@@ -101,18 +107,21 @@ FACT_STATEMENTS = Table(
         **dict.fromkeys(FOREIGN_KEYS, "bigint"),
     },
 )
+SUPPLEMENT_TABLES = (MEMBER_STATEMENTS, FACT_STATEMENTS)
 
 INPUT_TABLES = {
-    table.name: table for table in (*ERP_TABLES, SHIP_EXTRACTS, FEED, FEED_TEXT, MEMBER_STATEMENTS, FACT_STATEMENTS)
+    table.name: table
+    for table in (*ERP_TABLES, SHIP_EXTRACTS, *LATER_TABLES.values(), FEED, FEED_TEXT, *SUPPLEMENT_TABLES)
 }
 
 
 class InputFolder(Mapping[str, DataFrame]):
-    """The input tables stored as ``<folder>/<name>.parquet``. Only those that are used have to exist."""
+    """The input tables in ``<folder>/<name>.parquet``, or at their ``locations``. Unused ones need not exist."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
         self._spark = spark
         self._folder = folder
+        self._locations = locations or {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -121,6 +130,10 @@ class InputFolder(Mapping[str, DataFrame]):
             self._opened[name] = reader.parquet(self._path(name))
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        """Whether the table's location exists."""
+        return name in INPUT_TABLES and Files(self._spark, self._path(name)).exists(self._path(name))
+
     def __iter__(self) -> Iterator[str]:
         return iter(INPUT_TABLES)
 
@@ -128,7 +141,7 @@ class InputFolder(Mapping[str, DataFrame]):
         return len(INPUT_TABLES)
 
     def stored_bytes(self, table: Table) -> int:
-        return Files(self._spark, self._folder).size(self._path(table.name))
+        return Files(self._spark, self._path(table.name)).size(self._path(table.name))
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return self._locations.get(name, f"{self._folder}/{name}.parquet")

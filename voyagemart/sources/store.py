@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,10 +63,18 @@ class TableStore:
         self.root = root.rstrip("/")
         self.declared = {table.name: table for table in declared}
         self.files = Files(spark, self.root)
+        self._seen = 0
 
     def current(self) -> Snapshot:
-        """The latest published version, or the empty version 0."""
-        return Snapshot(self, self._last_manifest("versions") or Manifest())
+        """The latest published version, or the empty version 0. Only the first look lists all versions."""
+        latest = None
+        for number in count(self._seen):
+            if not self.files.exists(path := f"{self.root}/{_version_file(number)}"):
+                break
+            latest = path
+        manifest = self._read_manifest(latest) or self._last_manifest("versions") or Manifest()
+        self._seen = manifest.version
+        return Snapshot(self, manifest)
 
     def begin(self, empty: bool = False) -> Draft:
         """Start the next version from the current tables, or from none."""
@@ -88,7 +97,9 @@ class TableStore:
         Draft(self, Manifest(base.version + 1, base.tables, base.batches, {**base.notes, **notes})).publish()
 
     def _last_manifest(self, folder: str) -> Manifest | None:
-        path = self.files.last_match(f"{self.root}/{folder}/*.json")
+        return self._read_manifest(self.files.last_match(f"{self.root}/{folder}/*.json"))
+
+    def _read_manifest(self, path: str | None) -> Manifest | None:
         return Manifest.from_json(self.files.read_text(path)) if path else None
 
 
@@ -177,6 +188,12 @@ class Draft(Snapshot):
                 )
         return added.rows
 
+    def rewrite_after(self, table: Table, untouched: int, rows: DataFrame) -> None:
+        """Exchange all folders after the first ``untouched`` for one with ``rows``, which must be the same rows."""
+        before = self.stored(table)
+        folders = [*before.folders[:untouched], *self._write(table, rows).folders]
+        self.manifest.tables[table.name] = replace(before, folders=folders)
+
     def mark_batch(self, feed: str, batch: int) -> None:
         """Record that this version includes a batch, for ``has_batch``."""
         self.manifest.batches[feed] = batch
@@ -193,7 +210,7 @@ class Draft(Snapshot):
 
     def publish(self) -> None:
         """Make this the version that readers open."""
-        self._record(f"versions/{self.version:010d}.json")
+        self._record(_version_file(self.version))
 
     def _record(self, path: str) -> None:
         self.store.files.create_text(f"{self.store.root}/{path}", self.manifest.to_json())
@@ -205,3 +222,7 @@ class Draft(Snapshot):
         figures = exprs("count(*) AS rows", f"greatest(max({table.key or 0}), 0) AS last_id")
         table.conform(rows).observe(written, *figures).write.parquet(f"{self.store.root}/{folder}")
         return StoredTable(table.columns, [folder], **written.get)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

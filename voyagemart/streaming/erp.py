@@ -5,11 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voyagemart.functions.amounts import sum_in_cents, usd_to_eur
 from voyagemart.functions.sql import exprs, union_all
-from voyagemart.jobs.dimensions import EXTRACT_RECENCY
+from voyagemart.jobs.dimensions import latest_ships
 from voyagemart.jobs.load import Load
 from voyagemart.operators.upsert import latest_per_key
-from voyagemart.plans.erp import Erp, ship_members
+from voyagemart.plans.erp import Erp
 from voyagemart.schema import MEASURES, SHIP, Table
+from voyagemart.sources.inputs import EXTRACT_RECENCY
 from voyagemart.sources.store import Snapshot, TableStore
 from voyagemart.streaming.sink import publish_stream
 from voyagemart.streaming.state import large_state, sightings
@@ -28,8 +29,12 @@ def track_ships(extracts: DataFrame, mart: TableStore, every: str | None = None)
     """Merge each batch of ship extracts into the dimension. A late or resent extract never overwrites a newer one."""
 
     def merge(load: Load, batch: DataFrame) -> None:
-        versions = load.draft.read(TRACKED_SHIPS).unionByName(ship_members(batch, *EXTRACT_RECENCY))
-        load.draft.replace(TRACKED_SHIPS, latest_per_key(versions, [SHIP.key], EXTRACT_RECENCY))
+        # Stored, a small batch is known to be small. It is then broadcast, and other ships pass without a shuffle.
+        arrived = load.staging.keep(latest_ships(batch))
+        stored, named = load.draft.read(TRACKED_SHIPS), arrived.select(SHIP.key)
+        versions = stored.join(named, SHIP.key, "left_semi").unionByName(arrived)
+        newest = latest_per_key(versions, [SHIP.key], EXTRACT_RECENCY)
+        load.draft.replace(TRACKED_SHIPS, stored.join(named, SHIP.key, "left_anti").unionByName(newest))
 
     return publish_stream(extracts, mart, "ship_extracts", merge, every)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voyagemart.jobs.load import Load, loading
+from voyagemart.jobs.maintenance import merge_recent_folders
 from voyagemart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ def publish_batch(store: TableStore, name: str, write: BatchWriter, batch: DataF
         return
     with loading(store, f"{name}, batch {number}") as load:
         write(load, batch)
+        merge_recent_folders(load)
         load.draft.mark_batch(name, number)
 
 
