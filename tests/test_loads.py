@@ -6,20 +6,22 @@ from collections import ChainMap
 import pytest
 
 from tests.small_port import TABLES, feed_row
-from tests.support import MANY_TASKS, frame, rows_of, settings
+from tests.support import MANY_TASKS, bag, frame, rows_of, settings
 from voyagemart.functions.sql import exprs
-from voyagemart.jobs.erp import build_erp_mart_strictly, load_erp, stage_erp
+from voyagemart.jobs.erp import CHANGES, append_erp, build_erp_mart_strictly, load_erp, merge_erp, stage_erp
 from voyagemart.jobs.history import FILE_VERDICTS, ingest_history
 from voyagemart.jobs.load import LoadFailed, loading
-from voyagemart.jobs.maintenance import compact_mart
+from voyagemart.jobs.maintenance import compact_mart, merge_recent_folders
 from voyagemart.jobs.refresh import refresh_mart
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.preview import MartPreview
 from voyagemart.plans.star import MartStar
+from voyagemart.queries.refresh import mart_compaction
+from voyagemart.queries.refresh_sql import FULL_REFRESH
 from voyagemart.rules import LEGACY_RULES
 from voyagemart.runtime.scratch import Scratch
-from voyagemart.schema import DIMENSIONS, FACT, FOREIGN_KEYS, LINEAGE, MEASURES, STAR_TABLES
-from voyagemart.sources.inputs import FEED, VOYAGES
+from voyagemart.schema import DIMENSIONS, FACT, FOREIGN_KEYS, LINEAGE, MEASURES, STAR_TABLES, Table
+from voyagemart.sources.inputs import FEED, FEES, VOYAGES, InputFolder
 
 
 def contents(snapshot):
@@ -192,3 +194,67 @@ def test_compaction_changes_no_value(loaded_mart, port_mart):
     compacted = compact_mart(loaded_mart)
     assert contents(compacted) == contents(port_mart)
     assert {len(stored.folders) for stored in compacted.manifest.tables.values()} == {1}
+    report = compacted.notes["compacted"][FACT.name]
+    assert report == {"rows_before": 8, "rows_after": 8, "files_before": 3, "files_after": 1}
+
+
+def test_a_compaction_that_changes_a_value_is_not_published(loaded_mart, monkeypatch):
+    monkeypatch.setattr("voyagemart.jobs.maintenance._arranged", lambda table, rows, *order: rows.fillna(0))
+    with pytest.raises(LoadFailed, match="compaction changed"):
+        compact_mart(loaded_mart)
+    assert loaded_mart.current().version == 1
+
+
+def test_compacted_facts_ascend_by_date_and_ship_across_files(spark, data_dir, sql):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
+        facts = sorted(mart_compaction(spark, data_dir).collect(), key=lambda row: (row.file_number, row.file_row))
+    assert [(row.file_number - 1, row.file_row - 1) for row in facts] == [divmod(at, 200) for at in range(len(facts))]
+    assert facts == sorted(facts, key=lambda row: (row.tempo_idtempo, row.barco_idbarco))
+    expected = sql.sql(FULL_REFRESH)
+    assert bag([row[name] for name in expected.columns] for row in facts) == bag(expected.fetchall())
+
+
+def test_many_appends_keep_few_folders_and_leave_a_large_one_alone(spark, mart):
+    numbers = Table("numbers", {"id": "bigint"}, key="id")
+    with loading(mart, "appends") as load:
+        load.draft.append(numbers, spark.range(-50_000, 0))
+        [large] = load.draft.stored(numbers).folders
+        for number in range(12):
+            load.draft.append(numbers, spark.range(number, number + 1, numPartitions=1))
+            merge_recent_folders(load, max_folders=4)
+            assert len(folders := load.draft.stored(numbers).folders) <= 4 and folders[0] == large
+    assert rows_of(mart.current().read(numbers)) == [(number,) for number in range(-50_000, 12)]
+
+
+def test_a_merge_inserts_restates_and_withdraws_and_can_be_repeated(spark, loaded_mart, port, port_mart):
+    first, second = TABLES["viagem"][:2]
+    later = with_voyages(port, spark, [first, (2, "cancelada", *second[2:]), (20, *second[1:])])
+    later[FEES.name] = frame(spark, FEES, [(1, "200.00"), (20, "10.00")])
+    merged = merge_erp(loaded_mart, later)
+    changes = rows_of(merged.read(CHANGES), "source_id", "action", "previous_idviagens", "revenue_change")
+    assert changes == [(1, "updated", 1, "43.00"), (2, "withdrawn", 2, "0.00"), (20, "inserted", None, "8.60")]
+    facts, others = merged[FACT.name], "source != 'erp'"
+    assert rows_of(facts.where("source = 'erp'"), FACT.key, "receitataxas") == [(1, "172.00"), (9, "8.60")]
+    assert rows_of(facts.where(others)) == rows_of(port_mart[FACT.name].where(others))
+
+    again = merge_erp(loaded_mart, later)
+    assert contents(again) == contents(merged)
+    assert again.notes["changes"]["unchanged"] == {"facts": 2, "revenue_change": "0.00"}
+
+    assert append_erp(loaded_mart, later).row_counts()[FACT.name] == 10
+    assert contents(merge_erp(loaded_mart, later)) == contents(merged)
+
+
+def test_inputs_are_checked_before_any_work(spark, mart, port_dir, tmp_path):
+    def without(*names):
+        return InputFolder(spark, port_dir, {name: str(tmp_path / name) for name in names})
+
+    no_supplement = without("suplemento_membros", "suplemento_viagens")
+    with pytest.raises(LoadFailed, match="do not exist: suplemento_membros, suplemento_viagens"):
+        refresh_mart(mart, no_supplement)
+    for names in (["historico", "taxas"], ["suplemento_viagens"]):
+        with pytest.raises(LoadFailed, match=f"do not exist: {', '.join(names)}"):
+            refresh_mart(mart, without(*names), supplement_optional=True)
+    assert not mart.files.exists(f"{mart.root}/runs")
+    facts = refresh_mart(mart, no_supplement, supplement_optional=True)[FACT.name]
+    assert rows_of(facts.groupBy("source").count()) == [("erp", 2), ("history", 4)]

@@ -5,12 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.small_port import feed_row
+from tests.support import plan_of, settings, shuffled_rows, watch_writes
+from voyagemart.jobs.refresh import refresh_mart
+from voyagemart.operators.integrity import with_orphan_count
 from voyagemart.operators.members import lookup_natural_key
 from voyagemart.plans.erp import Erp
+from voyagemart.plans.history import FeedMembers, history_facts, judge_feed
+from voyagemart.plans.star import MartStar
 from voyagemart.queries import cube, history, reports
 from voyagemart.runtime.scratch import materialize
-from voyagemart.schema import VOYAGE_TYPE
+from voyagemart.schema import FACT, SHIP, VOYAGE_TYPE
 from voyagemart.sources.inputs import InputFolder
 
 # Nothing fits a broadcast, and a few kilobytes count as a large partition.
@@ -66,3 +71,45 @@ def test_a_hot_ship_and_a_hot_skipper_are_split_when_no_dimension_fits_a_broadca
         facts.collect()
         split = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(facts)))
     assert split >= {"localizacao_idlocalizacao1", "idbarco", "idempresabarco", "idcondutor"}
+    assert split_keys(spark, Erp(tables).checked_voyages()) >= {"destination", "idbarco", "idcondutor"}
+
+
+def split_keys(spark, rows):
+    """The first key of each join in which adaptive execution splits a partition."""
+    with settings(spark, LARGE_CLUSTER):
+        total = rows.selectExpr("max(hash(*))")
+        total.collect()
+        return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(total)))
+
+
+def test_a_hot_ship_is_split_in_the_star_the_orphan_check_and_the_history_load(spark):
+    ships = materialize(SHIP.conform(spark.range(5000).selectExpr(*(f"id AS {column}" for column in SHIP.columns))))
+    numbers = spark.range(60_000, numPartitions=8).selectExpr("hash(id) AS id", "IF(id % 3 = 0, 1, id % 5000) AS ship")
+    mart = {SHIP.name: ships, FACT.name: numbers.toDF(FACT.key, SHIP.foreign_key)}
+    assert split_keys(spark, MartStar(mart).facts("idviagem", "nomebarco")) == {SHIP.foreign_key}
+    assert split_keys(spark, with_orphan_count(mart[FACT.name], mart, [SHIP])) == {SHIP.foreign_key}
+
+    fields = {name: f"'{value}'" for name, value in feed_row(0).items()}
+    fields |= {"linha": "id", **dict.fromkeys(SHIP.natural_key, "string(ship)")}
+    judged = materialize(judge_feed(numbers.selectExpr(*(f"{value} AS {name}" for name, value in fields.items()))))
+    members = FeedMembers(judged, SHIP, ships, 5000, keep=materialize)
+    assert split_keys(spark, history_facts(judged, [members], {})) == {"nomebarco"}
+
+
+def test_a_refresh_scans_voyages_twice_and_joins_ships_and_skippers_once(mart, port, monkeypatch):
+    plans = watch_writes(monkeypatch, plan_of)
+    refresh_mart(mart, port)
+    steps = "\n".join(plans)
+    assert steps.count("/viagem.parquet") == 2
+    assert steps.count("Join [idbarco#") == steps.count("Join [idcondutor#") == 1
+
+
+def test_a_slice_shuffles_only_its_own_fees_and_containers(spark, port):
+    voyage = "IF(id < 40, 1, id) AS viagem_idviagem"
+    many = spark.range(20_000).selectExpr("id * 64 AS idcontentor", voyage, "1.00 AS valor", "2.00 AS pesocontentor")
+    erp = Erp({**port, "taxas": many, "contentores": many})
+    with settings(spark, LARGE_CLUSTER):
+        june = erp.facts("receitataxas", "numcontentores", "teutotal", "mes", where="mes = 6")
+        # The containers of one voyage still travel to many tasks, as a row for each word of ids.
+        assert max(shuffled_rows(june)) == 40
+    assert rows_of(june) == [("34.40", 40, "80.00", 6)]

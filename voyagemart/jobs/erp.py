@@ -5,22 +5,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voyagemart.functions.sql import as_json
+from voyagemart.functions.sql import as_json, exprs, union_all
 from voyagemart.jobs.dimensions import upsert_members
-from voyagemart.jobs.load import IntegrityError, Load, loading
+from voyagemart.jobs.load import FACT_LAYOUT, IntegrityError, Load, loading
 from voyagemart.operators.integrity import limit_violations
 from voyagemart.operators.members import lookup_natural_key
+from voyagemart.operators.ordering import number_rows
+from voyagemart.plans.changes import fact_changes
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.staging import STAGED_DIMENSIONS, STAGED_FACT, staged_facts, staged_members, staging_extract
 from voyagemart.rules import DEFAULT_RULES, LoadRules
 from voyagemart.runtime.concurrency import for_each, together
 from voyagemart.runtime.scratch import Scratch
-from voyagemart.schema import COMPANY, DATE, DIMENSIONS, FACT, MEASURES, ORIGIN, SKIPPER, Dimension, Table, Tables
+from voyagemart.schema import DATE, DIMENSIONS, FACT, MEASURES, STORED_FACT, Dimension, Table, Tables
+from voyagemart.sources.inputs import VOYAGES
 from voyagemart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 PROBLEMS = Table("erp_problems", {"idviagem": "bigint", "problem": "string"})
+# Stored beside the star schema: what each merge did to the voyages of its extract.
+CHANGES = Table(
+    "erp_changes",
+    {
+        "source_id": "bigint",
+        "action": "string",
+        "previous_idviagens": "bigint",
+        "revenue_change": "decimal(28,2)",
+        "load_number": "int",
+    },
+)
 
 _SHOULD_HAVE_ROWS = (STAGED_DIMENSIONS[DATE].name, STAGED_FACT.name)
 _VOYAGE_DETAILS = ("idviagem", "datapartida", "datacompleta", "idbarco", "idempresabarco", "idcondutor", "idorigem")
@@ -41,9 +55,7 @@ def stage_erp(erp: Erp, staging: Scratch) -> dict[str, DataFrame]:
 
 def loadable_facts(staged: Tables) -> DataFrame:
     """The staged facts that have both dates and all their members, in the fact table's columns."""
-    facts = staged_facts(staged).where("numdias IS NOT NULL")
-    for dimension in (COMPANY, ORIGIN, SKIPPER):
-        facts = facts.join(staged_members(staged, dimension), dimension.key, "left_semi")
+    facts = staged_facts(staged).where("loadable")
     return facts.selectExpr(
         *MEASURES,
         *(f"{dimension.key} AS {dimension.foreign_key}" for dimension in DIMENSIONS),
@@ -62,23 +74,8 @@ def load_erp(
     the facts are appended. Without ``stage`` the extract flows straight into the mart, which saves
     a copy when ``tables`` are files that do not change during the load.
     """
-    erp = Erp(tables, rules, load.staging.keep)
-    staged, _ = together(
-        load.spark,
-        lambda: stage_erp(erp, load.staging) if stage else staging_extract(erp),
-        lambda: _quarantine_voyages(load, erp),
-    )
-    renumbered = [each for each in DIMENSIONS if each.generated_key and load.draft.stored(each).rows]
-    upsert_members(load, {dimension.name: staged_members(staged, dimension) for dimension in DIMENSIONS})
-    load.reached("erp_members")
-
-    facts = loadable_facts(staged)
-    for dimension in renumbered:
-        facts = _with_stored_ids(facts, dimension, staged_members(staged, dimension), load.draft.read(dimension))
-    load.load_facts(facts, reload, in_source_order=False)
-    orphans = load.orphans(load.draft[FACT.name].where(f"load_number = {load.draft.version}"))
-    if any(orphans.values()):
-        raise IntegrityError(f"loaded facts have keys without a member: {orphans}")
+    load.load_facts(_load_members(load, tables, rules, stage), reload, in_source_order=False)
+    _verify_keys(load)
     load.reached("erp_facts")
 
 
@@ -89,6 +86,33 @@ def build_erp_mart(mart: TableStore, tables: Tables, rules: LoadRules = DEFAULT_
     return mart.current()
 
 
+def append_erp(mart: TableStore, tables: Tables, rules: LoadRules = DEFAULT_RULES) -> Snapshot:
+    """Upsert a further extract's members and append all its facts. A voyage that is a fact already becomes another."""
+    with loading(mart, "ERP append") as load:
+        load_erp(load, tables, rules, reload=False)
+    return mart.current()
+
+
+def merge_erp(mart: TableStore, tables: Tables, rules: LoadRules = DEFAULT_RULES) -> Snapshot:
+    """Upsert a further extract's members, and insert, restate or withdraw the facts of its voyages.
+
+    Facts keep their ids, and those of other voyages and sources stay as they are. ``CHANGES`` lists what was done,
+    and the notes total it per action. Merging the same extract again changes no fact.
+    """
+    with loading(mart, "ERP merge") as load:
+        stored = load.draft[FACT.name]
+        changes = load.staging.keep(fact_changes(stored, _load_members(load, tables, rules), tables[VOYAGES.name]))
+        by_action = changes.groupBy("action").agg(*exprs("count(*) AS facts", "sum(revenue_change) AS revenue_change"))
+        kept = stored.where("source = 'erp'").count() - changes.where("action != 'inserted'").count()
+        report = {action: {"facts": facts, "revenue_change": change} for action, facts, change in by_action.collect()}
+        load.draft.notes["changes"] = {"kept": {"facts": kept, "revenue_change": "0.00"}, **report}
+        load.draft.append(CHANGES, load.stamped(changes))
+        _apply_changes(load, changes, rewrite=bool(report.keys() & {"updated", "withdrawn"}))
+        _verify_keys(load)
+    log.info("merged into %s: %s", mart.root, load.draft.notes["changes"])
+    return mart.current()
+
+
 def constraint_problems(erp: Erp) -> DataFrame:
     """One row per candidate voyage and ``problem`` by which it would break the warehouse's fact table."""
     candidates = erp.checked_voyages().where("completed AND to_port AND ship_found")
@@ -127,8 +151,44 @@ def build_erp_mart_strictly(mart: TableStore, tables: Tables, rules: LoadRules =
     return GateResult(not found, gate.current().read(PROBLEMS))
 
 
+def _load_members(load: Load, tables: Tables, rules: LoadRules, stage: bool = True) -> DataFrame:
+    """Stage the extract, set unsound voyages aside and upsert the members. Returns the facts with the mart's ids."""
+    erp = Erp(tables, rules, load.staging.keep)
+    staged = stage_erp(erp, load.staging) if stage else staging_extract(erp)
+    renumbered = [each for each in DIMENSIONS if each.generated_key and load.draft.stored(each).rows]
+    members = {dimension.name: staged_members(staged, dimension) for dimension in DIMENSIONS}
+    together(load.spark, lambda: upsert_members(load, members), lambda: _quarantine_voyages(load, erp))
+    load.reached("erp_members")
+
+    facts = loadable_facts(staged)
+    for dimension in renumbered:
+        facts = _with_stored_ids(facts, dimension, members[dimension.name], load.draft.read(dimension))
+    return facts
+
+
+def _apply_changes(load: Load, changes: DataFrame, rewrite: bool) -> None:
+    """Append the inserted facts, or ``rewrite`` the table where stored facts have to change too."""
+    facts = changes.selectExpr("*", "'erp' AS source", "string(NULL) AS source_file")
+    inserted = facts.where("action = 'inserted'")
+    if not rewrite:
+        load.load_facts(inserted, in_source_order=False)
+        return
+    layout, after = exprs(*FACT_LAYOUT), load.draft.stored(FACT).last_id
+    numbered = number_rows(inserted, [*layout, "source_id"], FACT.key, after, load.staging.keep)
+    replaced = facts.where("action IN ('updated', 'withdrawn')").withColumnRenamed("previous_idviagens", FACT.key)
+    untouched = load.draft[FACT.name].join(replaced, FACT.key, "left_anti")
+    merged = union_all([untouched, load.stamped(numbered), load.stamped(replaced.where("action = 'updated'"))])
+    load.draft.replace(STORED_FACT, merged.repartitionByRange(*layout, FACT.key).sortWithinPartitions(*layout))
+
+
+def _verify_keys(load: Load) -> None:
+    orphans = load.orphans(load.draft[FACT.name].where(f"load_number = {load.draft.version}"))
+    if any(orphans.values()):
+        raise IntegrityError(f"loaded facts have keys without a member: {orphans}")
+
+
 def _quarantine_voyages(load: Load, erp: Erp) -> None:
-    unsound = erp.checked_voyages().where("completed AND to_port AND fate != 'loaded'")
+    unsound = erp.port_voyages.where("completed AND fate != 'loaded'")
     reason, record = "array_join(problems, ',')", as_json(_VOYAGE_DETAILS)
     load.quarantine(unsound, "erp", source_id="idviagem", reason=reason, record=record)
 

@@ -1,14 +1,27 @@
 """The full refresh: rebuild the mart from the ERP, the history feed and the supplement."""
 
+import logging
+
 from voyagemart.jobs.erp import load_erp
 from voyagemart.jobs.history import load_history, receive_history_files
 from voyagemart.jobs.load import Load, StepListener, loading
 from voyagemart.jobs.supplement import load_supplement_facts, load_supplement_members
 from voyagemart.rules import DEFAULT_RULES, LoadRules
+from voyagemart.runtime.files import Files
 from voyagemart.schema import Tables
-from voyagemart.sources.inputs import FACT_STATEMENTS, FEED, MEMBER_STATEMENTS
+from voyagemart.sources.inputs import ERP_TABLES, FACT_STATEMENTS, FEED, MEMBER_STATEMENTS, SUPPLEMENT_TABLES
 from voyagemart.sources.store import Snapshot, TableStore
 
+log = logging.getLogger(__name__)
+
+
+class MissingInputs(FileNotFoundError):
+    """The inputs with these ``names`` do not exist."""
+
+    def __init__(self, names: list[str]):
+        super().__init__(f"these inputs do not exist: {', '.join(names)}")
+        self.names = names
+
 
 def refresh_mart(
     mart: TableStore,
@@ -17,12 +30,16 @@ def refresh_mart(
     history_folder: str | None = None,
     resume: str | None = None,
     on_step: StepListener | None = None,
+    supplement_optional: bool = False,
 ) -> Snapshot:
     """Replace the mart with one built from nothing. Readers see the old one until all of it is written.
 
     The history comes from the feed table in ``inputs``, or from the raw files in ``history_folder``.
     A refresh that stops raises ``LoadFailed`` and can simply be run again. If the inputs are
     unchanged, passing its run id as ``resume`` skips the sources that it had finished.
+
+    All inputs are checked before any work. With ``supplement_optional``, a refresh that finds neither supplement table
+    goes without them, and says so in its log and its notes.
     """
 
     def history(load: Load) -> None:
@@ -35,6 +52,12 @@ def refresh_mart(
 
     sources = {"erp": lambda load: load_erp(load, inputs, rules), "history": history, "supplement": supplement}
     with loading(mart, "full refresh", empty=True, resume=resume, on_step=on_step) as load:
+        missing = load.draft.notes["missing_inputs"] = _missing_inputs(load, inputs, history_folder)
+        if supplement_optional and missing == sorted(table.name for table in SUPPLEMENT_TABLES):
+            log.warning("the refresh goes without the supplement, for lack of %s", " and ".join(missing))
+            del sources["supplement"]
+        elif missing:
+            raise MissingInputs(missing)
         if load.draft.notes.setdefault("rules", repr(rules)) != repr(rules):
             raise ValueError(f"the run to resume was started with {load.draft.notes['rules']}")
         finished = load.draft.notes.setdefault("sources", [])
@@ -44,3 +67,12 @@ def refresh_mart(
                 finished.append(source)
                 load.draft.save_point()
     return mart.current()
+
+
+def _missing_inputs(load: Load, inputs: Tables, history_folder: str | None) -> list[str]:
+    exists = {table.name: table.name in inputs for table in (*ERP_TABLES, *SUPPLEMENT_TABLES)}
+    if history_folder:
+        exists[history_folder] = Files(load.spark, history_folder).exists(history_folder)
+    else:
+        exists[FEED.name] = FEED.name in inputs
+    return sorted(name for name, found in exists.items() if not found)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from voyagemart.plans.erp import Erp
+from voyagemart.runtime.concurrency import together
 from voyagemart.schema import COMPANY, DATE, MEASURES, ORIGIN, SHIP, SKIPPER, VOYAGE_TYPE, Dimension, Table, Tables
 
 # The staged key of a voyage whose arrival is not in the date dimension.
@@ -35,15 +36,19 @@ _FACT_COLUMNS = {
     "teutotal": "peso_total",
     "numdias": "dias_viagem",
     "contagemviagens": "contagem",
+    "loadable": "loadable",
 }
-STAGED_FACT = Table("stg_fact_viagens", {new: MEASURES.get(old, "bigint") for old, new in _FACT_COLUMNS.items()})
+_FACT_TYPES = {**MEASURES, "loadable": "boolean"}
+STAGED_FACT = Table("stg_fact_viagens", {new: _FACT_TYPES.get(old, "bigint") for old, new in _FACT_COLUMNS.items()})
 
 
 def staging_extract(erp: Erp) -> dict[str, DataFrame]:
-    """The seven staging tables by name. The fact extract still holds null and unknown keys."""
+    """The seven staging tables by name. The fact extract still holds null and unknown keys, where not ``loadable``."""
+    voyages, _ = together(erp.voyages.sparkSession, lambda: erp.port_voyages, lambda: erp.members(VOYAGE_TYPE))
     members = erp.dimensions()
     extract = {table: members[dimension.name] for dimension, table in STAGED_DIMENSIONS.items()}
-    keyed = erp.with_generated_id(erp.with_generated_id(erp.candidates, DATE), VOYAGE_TYPE)
+    candidates = voyages.where("completed AND ship_found").selectExpr("*", "fate = 'loaded' AS loadable")
+    keyed = erp.with_generated_id(erp.with_generated_id(candidates, DATE), VOYAGE_TYPE)
     extract[STAGED_FACT] = erp.measured(keyed.fillna({DATE.key: MISSING_KEY}), *MEASURES).selectExpr(*_FACT_COLUMNS)
     return {table.name: table.conform(rows.toDF(*table.columns)) for table, rows in extract.items()}
 

@@ -1,21 +1,29 @@
-"""The full refresh and the supplement loads that end it."""
+"""The full refresh, the supplement loads that end it, and the upkeep of its mart."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voyagemart.functions.sql import literal, union_all
+from voyagemart.functions.amounts import amount_total
+from voyagemart.functions.sql import exprs, literal, union_all
 from voyagemart.jobs.load import LoadFailed, loading
-from voyagemart.jobs.refresh import refresh_mart
+from voyagemart.jobs.maintenance import compact_mart
+from voyagemart.jobs.refresh import MissingInputs, refresh_mart
 from voyagemart.jobs.supplement import FACT_REJECTS, MEMBER_REJECTS, load_supplement_members
 from voyagemart.operators.integrity import with_orphan_count
+from voyagemart.operators.ordering import number_rows
 from voyagemart.operators.profile import key_profile
 from voyagemart.plans.preview import MartPreview
 from voyagemart.plans.supplement import with_member_id
 from voyagemart.queries.erp import FACT_COLUMNS
-from voyagemart.queries.workspace import mart_with_erp, mart_with_members, refreshed_mart
+from voyagemart.queries.workspace import mart_with_erp, mart_with_members, new_mart, refreshed_mart
 from voyagemart.reports import reconciliation
 from voyagemart.rules import LEGACY_RULES
-from voyagemart.schema import DIMENSIONS, FACT, MEASURES, QUARANTINE, STAR_TABLES, VOYAGE_TYPE
-from voyagemart.sources.inputs import MEMBER_STATEMENTS, InputFolder
+from voyagemart.runtime.concurrency import for_each
+from voyagemart.runtime.scratch import new_folder
+from voyagemart.schema import DIMENSIONS, FACT, MEASURES, QUARANTINE, STAR_TABLES, STORED_FACT, VOYAGE_TYPE, Table
+from voyagemart.sources.inputs import FEES, MEMBER_STATEMENTS, SUPPLEMENT_TABLES, InputFolder
+
+_APPENDS = 8
+_LABELS = ("datacompleta", "nomeporto", "nomebarco", "nomecondutor", "nomeempresabarco")
 
 
 class StopRequested(Exception):
@@ -59,6 +67,57 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill for absent inputs: refresh one mart with all of them, without the fees, and without the supplement.
+
+    Returns each run's status and missing inputs, with the published tables as they stand after it.
+    """
+    mart = new_mart(spark)
+
+    def run(number: int, *absent: Table) -> DataFrame:
+        inputs = InputFolder(spark, data_dir, {table.name: new_folder(spark, table.name) for table in absent})
+        try:
+            status, missing = "published", refresh_mart(mart, inputs, supplement_optional=True).notes["missing_inputs"]
+        except LoadFailed as failure:
+            if not isinstance(failure.__cause__, MissingInputs):
+                raise
+            status, missing = "failed", failure.__cause__.names
+        published = mart.current()
+        return union_all(
+            published.read(table).selectExpr(
+                f"{number} AS run_number",
+                f"{literal(table.name)} AS table_name",
+                f"{literal(status)} AS status",
+                f"string({literal(','.join(missing) or None)}) AS missing_inputs",
+                "count(*) AS row_count",
+                f"max({table.key}) AS max_key",
+                f"{amount_total('receitataxas') if table is FACT else 'NULL'} AS revenue",
+            )
+            for table in STAR_TABLES
+        )
+
+    return union_all([run(1), run(2, FEES), run(3, *SUPPLEMENT_TABLES)])
+
+
+def mart_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the full mart in many appends and compact it. Returns each fact with its labels and its place on disk."""
+    whole = refreshed_mart(spark, data_dir)
+    mart = mart_with_members(spark, whole)
+    with loading(mart, "piecemeal fact load") as load:
+        pieces = [whole[FACT.name].where(f"{FACT.key} % {_APPENDS} = {piece}") for piece in range(_APPENDS)]
+        for_each(spark, lambda piece: load.draft.append(STORED_FACT, piece), pieces)
+
+    compacted = compact_mart(mart)
+    facts = compacted[FACT.name].selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index + 1 AS file_row")
+    files = number_rows(facts.select("file").distinct(), exprs("length(file)", "file"), "file_number")
+    for dimension, label in zip(DIMENSIONS, _LABELS):
+        members = compacted[dimension.name].selectExpr(f"{dimension.key} AS {dimension.foreign_key}", label)
+        facts = facts.join(members, dimension.foreign_key, "left")
+    return facts.join(files, "file").selectExpr(
+        "source", "source_id", *FACT.columns, *_LABELS, "int(file_number) AS file_number", "file_row"
+    )
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart and count the rows that it set aside, per source and reason."""
     return reconciliation.quarantine_summary(refreshed_mart(spark, data_dir))

@@ -25,6 +25,18 @@ SELECT 'before' AS moment, * FROM earlier
 UNION ALL SELECT 'stopped', * FROM earlier
 UNION ALL SELECT 'restarted', * FROM later"""
 
+_TABLE_SIZES = """SELECT '{table}', count(*), max({key}), NULL FROM {{0}}_{table}"""
+_PUBLISHED = f"""{per_dimension(_TABLE_SIZES)}
+    UNION ALL SELECT 'viagens', count(*), max(idviagens), coalesce(sum(receitataxas), 0) FROM {{0}}_viagens"""
+
+REFRESH_MISSING_SOURCES = f"""WITH {MART}, fed_viagens AS (FROM full_viagens WHERE source != 'supplement'),
+published(table_name, row_count, max_key, revenue, run_number) AS (
+    SELECT *, unnest([1, 2]) FROM ({_PUBLISHED.format("full")}) UNION ALL SELECT *, 3 FROM ({_PUBLISHED.format("fed")}))
+SELECT run_number, table_name, if(run_number = 2, 'failed', 'published') AS status,
+       [NULL, 'taxas', 'suplemento_membros,suplemento_viagens'][run_number] AS missing_inputs,
+       row_count, max_key, revenue::DECIMAL(28,2) AS revenue
+FROM published"""
+
 QUARANTINE_SUMMARY = f"""WITH {MART}, {VOYAGE_PROBLEMS},
 rejected(source, reason, id) AS (
     SELECT 'erp', problem, idviagem FROM voyage_problem WHERE problem NOT LIKE '%too_large'
