@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from voyagemart.cli import REPORTS, main
+from voyagemart.plans.star import MartStar
 
 
 def test_refresh_then_browse(spark, port_dir, tmp_path, capsys):
@@ -22,7 +23,23 @@ def test_refresh_then_browse(spark, port_dir, tmp_path, capsys):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_a_mart_with_orphans_and_null_measures(port_mart, name, capsys):
     assert main(["report", name, "--mart", port_mart.store.root]) == 0
-    assert capsys.readouterr().out.startswith("+--")
+    header, *rows = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    expected = REPORTS[name](MartStar(port_mart))
+    assert header.replace("|", " ").split() == expected.columns and len(rows) == min(expected.count(), 100)
+
+
+def test_answers_say_what_they_leave_out(port_mart, caplog):
+    mart = ["--mart", port_mart.store.root]
+    assert main(["browse", *mart, "--by", "pais"]) == main(["browse", *mart]) == 0
+    assert "left out" not in caplog.text
+    assert main(["browse", *mart, "--by", "nomebarco"]) == main(["report", "fleet_activity", *mart]) == 0
+    assert caplog.text.count("1 facts with 40.00 euros lack a member and are left out") == 2
+
+
+def test_an_extract_is_merged_or_appended(loaded_mart, port_dir, capsys):
+    for options, facts in (([], 8), (["--append"], 10)):
+        assert main(["erp", "--mart", loaded_mart.root, "--inputs", port_dir, *options]) == 0
+        assert json.loads(capsys.readouterr().out)["rows"]["viagens"] == facts
 
 
 def test_rejects_count_a_voyage_under_each_of_its_problems(spark, port_mart, tmp_path):

@@ -10,15 +10,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from voyagemart.jobs.cube import process_cube
-from voyagemart.jobs.dashboards import DATASETS, refresh_dashboards
-from voyagemart.jobs.databases import export_mart, extract_tables
+from voyagemart.jobs.dashboards import DATASETS, refresh_dashboards, warn_of_left_out
+from voyagemart.jobs.databases import extract_tables
+from voyagemart.jobs.erp import append_erp, merge_erp
 from voyagemart.jobs.history import ingest_history_files
 from voyagemart.jobs.load import LoadFailed
 from voyagemart.jobs.maintenance import compact_mart
 from voyagemart.jobs.refresh import refresh_mart
+from voyagemart.jobs.warehouse import export_mart
 from voyagemart.models.arrivals import forecast_arrivals
 from voyagemart.models.segments import segment_ships
 from voyagemart.plans import cube
+from voyagemart.plans.changes import later_extract
 from voyagemart.plans.star import MartStar
 from voyagemart.reports import durations, fleet, revenue
 from voyagemart.reports.reconciliation import quarantine_summary
@@ -50,7 +53,15 @@ def refresh(mart: TableStore, args: argparse.Namespace) -> None:
         if args.erp_database:
             extract = extract_tables(_database(mart, args.erp_database), TableStore(mart.spark, scratch.path))
             inputs = ChainMap(extract, inputs)
-        _describe(refresh_mart(mart, inputs, _rules(args), args.history_files, args.resume))
+        options = {"resume": args.resume, "supplement_optional": args.supplement_optional}
+        _describe(refresh_mart(mart, inputs, _rules(args), args.history_files, **options))
+
+
+def erp(mart: TableStore, args: argparse.Namespace) -> None:
+    """Merge a further ERP extract into the mart: add new voyages, restate corrected and withdraw cancelled ones."""
+    inputs = InputFolder(mart.spark, args.inputs)
+    load = append_erp if args.append else merge_erp
+    _describe(load(mart, later_extract(inputs) if args.later else inputs, _rules(args)))
 
 
 def history(mart: TableStore, args: argparse.Namespace) -> None:
@@ -75,12 +86,16 @@ def browse(mart: TableStore, args: argparse.Namespace) -> None:
     """Total the cube's measures by any attributes."""
     filters = {attribute: members for attribute, *members in args.only}
     query = cube.drill_down if args.rollup and args.by else cube.browse
-    _deliver(query(MartStar(mart.current()), args.by, filters=filters), args)
+    star = MartStar(mart.current())
+    _deliver(query(star, args.by, filters=filters), args)
+    warn_of_left_out(star.left_out())
 
 
 def report(mart: TableStore, args: argparse.Namespace) -> None:
     """Run a report on the mart."""
-    _deliver(REPORTS[args.name](MartStar(mart.current())), args)
+    star = MartStar(mart.current())
+    _deliver(REPORTS[args.name](star), args)
+    warn_of_left_out(star.left_out())
 
 
 def rejects(mart: TableStore, args: argparse.Namespace) -> None:
@@ -90,7 +105,8 @@ def rejects(mart: TableStore, args: argparse.Namespace) -> None:
 
 def export(mart: TableStore, args: argparse.Namespace) -> None:
     """Copy the star schema into a relational warehouse."""
-    export_mart(mart.current(), _database(mart, args.database))
+    sent = export_mart(mart.current(), _database(mart, args.database), args.incremental)
+    print(json.dumps({"rows_sent": sent}))
 
 
 def compact(mart: TableStore, args: argparse.Namespace) -> None:
@@ -138,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--erp-database", metavar="NAME", help="extract the ERP tables from this configured database")
     options.add_argument("--history-files", metavar="FOLDER", help="read the history from raw CSV files")
     options.add_argument("--resume", metavar="RUN", help="skip the sources that this failed run had finished")
+    options.add_argument("--supplement-optional", action="store_true", help="go without a supplement that is absent")
+
+    options = command(erp, loads=True)
+    options.add_argument("--inputs", required=True, help="the folder of the extract's tables in Parquet")
+    options.add_argument("--later", action="store_true", help="read the *_posterior tables and the ship extracts")
+    options.add_argument("--append", action="store_true", help="append every fact instead of merging by voyage")
 
     options = command(history, loads=True)
     options.add_argument("--files", required=True, metavar="FOLDER")
@@ -154,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command(report, answers=True).add_argument("name", choices=REPORTS)
     command(rejects, answers=True)
-    command(export).add_argument("--database", default="warehouse", metavar="NAME", help="a configured database")
+
+    options = command(export)
+    options.add_argument("--database", default="warehouse", metavar="NAME", help="a configured database")
+    options.add_argument("--incremental", action="store_true", help="send only the rows that the warehouse lacks")
+
     for run in (process, compact, status):
         command(run)
     return parser

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.functions.dates import iso_date_key
-from voyagemart.jobs.databases import copy_to_database, export_mart, extract_tables
-from voyagemart.jobs.erp import build_erp_mart, build_erp_mart_strictly, loadable_facts, stage_erp
+from voyagemart.jobs.databases import copy_to_database, extract_tables
+from voyagemart.jobs.erp import (
+    CHANGES,
+    append_erp,
+    build_erp_mart,
+    build_erp_mart_strictly,
+    loadable_facts,
+    merge_erp,
+    stage_erp,
+)
 from voyagemart.jobs.load import loading
-from voyagemart.jobs.maintenance import compact_mart
+from voyagemart.jobs.warehouse import export_mart
 from voyagemart.operators.profile import column_profile
 from voyagemart.plans import cube
+from voyagemart.plans.changes import later_extract
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.measures import with_measures
 from voyagemart.plans.staging import STAGED_FACT, staging_extract
@@ -79,7 +88,7 @@ def voyage_measures_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the seven staging tables and return the staged facts, with -1 for an arrival that has no date member."""
     staging = Scratch(spark, "staging")
-    return stage_erp(Erp(InputFolder(spark, data_dir), keep=staging.keep), staging)[STAGED_FACT.name]
+    return stage_erp(Erp(InputFolder(spark, data_dir), keep=staging.keep), staging)[STAGED_FACT.name].drop("loadable")
 
 
 def erp_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +98,28 @@ def erp_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.withColumnRenamed("source_id", "idviagem")
 
 
+def erp_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the later extract to the ERP mart, and return every fact with its load and its members' labels."""
+    mart = append_erp(mart_with_erp(spark, data_dir), later_extract(InputFolder(spark, data_dir)))
+    labels = ("datacompleta", "descricaotipoviagem", "nomeporto", "nomebarco")
+    facts = MartStar(mart).facts("load_number", "source_id", *FACT.columns, *labels)
+    return facts.withColumnRenamed("source_id", "idviagem")
+
+
+def erp_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later extract into the ERP mart, and return what became of each voyage that is or was a fact."""
+    mart = merge_erp(mart_with_erp(spark, data_dir), later_extract(InputFolder(spark, data_dir)))
+    facts = MartStar(mart).facts("source_id", *FACT.columns, "descricaotipoviagem")
+    return facts.join(mart.read(CHANGES), "source_id", "full").selectExpr(
+        "source_id AS idviagem",
+        "coalesce(action, 'kept') AS action",
+        f"IF(action IS NULL, {FACT.key}, previous_idviagens) AS previous_idviagens",
+        *FACT.columns,
+        "descricaotipoviagem",
+        "coalesce(revenue_change, 0) AS revenue_change",
+    )
+
+
 def erp_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict ERP load and return the problems that stop it. With none, the mart is published."""
     return build_erp_mart_strictly(new_mart(spark), InputFolder(spark, data_dir)).problems
@@ -109,7 +140,7 @@ def fact_reload_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_publish_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ERP mart, write it again in the same place, and profile every column as read by table name."""
-    compact_mart(mart_with_erp(spark, data_dir)).create_views("mart_")
+    build_erp_mart(mart_with_erp(spark, data_dir), InputFolder(spark, data_dir), stage=False).create_views("mart_")
     return column_profile({table.name: spark.table(f"mart_{table.name}") for table in STAR_TABLES}, STAR_TABLES)
 
 

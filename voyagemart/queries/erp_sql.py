@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from voyagemart.queries.mart_sql import ERP, MART, MEASURES, SHOWN_KEYS, VOYAGE_SUMS
-from voyagemart.schema import STAR_TABLES, Table
+from voyagemart.queries.mart_sql import ERP, MART, MEASURES, SHOWN_KEYS, VOYAGE_SUMS, per_dimension
+from voyagemart.schema import FOREIGN_KEYS, STAR_TABLES, Table
 from voyagemart.sources.inputs import ERP_TABLES
 
 
@@ -81,3 +81,52 @@ MART_PUBLISH_AND_SCAN = f"""WITH {MART}, erp_viagens AS (FROM full_viagens WHERE
 ERP_DATABASE_EXTRACT = _column_profile(ERP_TABLES)
 
 WAREHOUSE_DATABASE_EXPORT = f"WITH {ERP} SELECT ano, pais, {VOYAGE_SUMS} FROM fact GROUP BY ano, pais"
+
+_LATER_TABLES = """
+viagem AS (FROM viagem_posterior), taxas AS (FROM taxas_posterior), contentores AS (FROM contentores_posterior),
+barco AS (FROM later_ship)"""
+_VALUES = f"{MEASURES}, {', '.join(FOREIGN_KEYS)}"
+
+# The first mart's facts and the later extract's, both with the ids of the merged dimensions.
+_BOTH_EXTRACTS = f"""{MART},
+latest_ship AS (
+    SELECT * EXCLUDE (sequencia, dataextracao) FROM barco_extratos
+    QUALIFY row_number() OVER (PARTITION BY idbarco ORDER BY dataextracao DESC, sequencia DESC) = 1),
+later_ship AS MATERIALIZED (FROM latest_ship UNION ALL FROM barco ANTI JOIN latest_ship USING (idbarco)),
+all_dates AS (
+    SELECT idtempo, datacompleta FROM erp_tempo
+    UNION ALL SELECT (SELECT count(*) FROM erp_tempo) + row_number() OVER (ORDER BY datacompleta), datacompleta
+    FROM (WITH {_LATER_TABLES}, {ERP} FROM erp_tempo) ANTI JOIN erp_tempo USING (datacompleta)),
+all_types AS (
+    FROM erp_tipoviagem
+    UNION ALL SELECT (SELECT count(*) FROM erp_tipoviagem) + row_number() OVER (ORDER BY tipoviagem NULLS FIRST), *
+    FROM (SELECT tipoviagem FROM viagem_posterior EXCEPT SELECT tipoviagem FROM viagem)),
+first_fact AS (SELECT source_id AS idviagem, idviagens, {_VALUES} FROM full_viagens WHERE source = 'erp'),
+later_fact AS (
+    SELECT idviagem, {MEASURES}, {per_dimension("{key} AS {table}_{key}", ", ")}
+    FROM (WITH {_LATER_TABLES}, {ERP} SELECT * EXCLUDE (idtempo, idtipoviagem) FROM fact)
+    JOIN all_dates USING (datacompleta) JOIN all_types ON descricaotipoviagem IS NOT DISTINCT FROM tipoviagem)"""
+_NEXT_ID = """(SELECT count(*) FROM first_fact)
+    + row_number() OVER (ORDER BY tempo_idtempo // 32, barco_idbarco, tempo_idtempo, idviagem)"""
+
+ERP_INCREMENTAL_APPEND = f"""WITH {_BOTH_EXTRACTS}
+SELECT f.*, datacompleta, descricaotipoviagem, 'Porto - ' || cidade || ' - ' || pais AS nomeporto, nomebarco
+FROM (SELECT 1 AS load_number, * FROM first_fact UNION ALL SELECT 2, idviagem, {_NEXT_ID}, {_VALUES} FROM later_fact) f
+JOIN all_dates ON idtempo = tempo_idtempo
+JOIN all_types ON idtipoviagem = tipoviagem_idtipoviagem
+JOIN localizacao ON idlocalizacao = localizacaoorigem_idorigem
+JOIN later_ship ON idbarco = barco_idbarco"""
+
+ERP_CHANGE_MERGE = f"""WITH {_BOTH_EXTRACTS},
+merged AS (
+    FROM first_fact ANTI JOIN viagem_posterior USING (idviagem)
+    UNION ALL SELECT idviagem, idviagens, {_VALUES}
+    FROM later_fact JOIN (SELECT idviagem, idviagens FROM first_fact) USING (idviagem)
+    UNION ALL SELECT idviagem, {_NEXT_ID}, {_VALUES} FROM later_fact ANTI JOIN first_fact USING (idviagem))
+SELECT idviagem,
+       CASE WHEN idviagem NOT IN (SELECT idviagem FROM viagem_posterior) THEN 'kept'
+            WHEN m.idviagens IS NULL THEN 'withdrawn' WHEN f.idviagens IS NULL THEN 'inserted'
+            WHEN m = f THEN 'unchanged' ELSE 'updated' END AS action,
+       f.idviagens AS previous_idviagens, m.* EXCLUDE (idviagem), descricaotipoviagem,
+       (coalesce(m.receitataxas, 0) - coalesce(f.receitataxas, 0))::DECIMAL(28,2) AS revenue_change
+FROM merged m FULL JOIN first_fact f USING (idviagem) LEFT JOIN all_types ON idtipoviagem = m.tipoviagem_idtipoviagem"""
