@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_port import feed_row
-from tests.support import plan_of, settings, shuffled_rows, watch_writes
+from tests.support import plan_of, rows_of, settings, shuffled_rows, watch_writes
 from voyagemart.jobs.refresh import refresh_mart
 from voyagemart.operators.integrity import with_orphan_count
 from voyagemart.operators.members import lookup_natural_key
