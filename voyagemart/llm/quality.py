@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -98,20 +99,12 @@ def judge_quality(
 
 def _statistics(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``STATISTICS``. Each text is measured inside its own row, without a shuffle."""
+    spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(ord("\t"), ord("\r") + 1), "text")
     split = texts.selectExpr(
         "*",
-        r"array_remove(split(regexp_replace(text, r'[\t-\r]', ' '), ' '), '') AS words",
+        f"array_remove(split({spaced}, ' '), '') AS words",
         r"filter(split(text, '\n'), line -> line RLIKE r'[^ \t-\r]') AS lines",
     )
-    # Distinct hashes prove that no window repeats. Only the other texts have their windows sorted and compared.
-    window_count = f"size(words) - {REPEAT_WINDOW - 1}"
-    each_window = f"transform(sequence(1, {window_count}), start -> {{}})"
-    window = f"slice(words, start, {REPEAT_WINDOW})"
-    windows = f"""CASE
-        WHEN {window_count} < 2 THEN array()
-        WHEN size(array_distinct({each_window.format(f"xxhash64({window})")})) = {window_count} THEN array()
-        ELSE sort_array({each_window.format(f"named_struct('words', concat_ws(' ', {window}), 'start', start)")}) END"""
-    repeated = "filter(windows, (this, i) -> this.words IN (get(windows, i - 1).words, get(windows, i + 1).words))"
     newly_covered = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, start - get(starts, i - 1)))"
     counts = {
         "n_words": "size(words)",
@@ -120,14 +113,32 @@ def _statistics(texts: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"aggregate({newly_covered}, 0, (total, more) -> total + more)",
         "n_lines": "size(lines)",
-        "n_distinct_words": "size(array_distinct(words))",
+        "n_distinct_words": "size(array_distinct(hashes))",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_non_letters": r"regexp_count(text, r'[^\p{L} \t-\r\p{M}]')",
     }
+    measured = _with_repeated_windows(split.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes"))
+    statistics = (f"bigint({counts[name]}) AS {name}" for name in STATISTICS)
+    return measured.selectExpr(*texts.drop("text").columns, *statistics)
+
+
+def _with_repeated_windows(texts: DataFrame) -> DataFrame:
+    """From ``words`` and their ``hashes``, the ascending ``starts`` of the windows that occur more than once.
+
+    Windows are first sorted as plain numbers, with a hash in the upper half and the start in the lower. Only those
+    that share a hash are then spelt out and compared.
+    """
+    mixed = " ^ ".join(f"(hashes[at + {shift}] << {shift})" for shift in range(REPEAT_WINDOW))
+    last = f"size(hashes) - {REPEAT_WINDOW}"
+    numbers = f"IF({last} > 0, transform(sequence(0, {last}), at -> coalesce(({mixed}) << 32 | at, 0)), array())"
+    alike = "filter(numbers, (this, i) -> this >> 32 IN (get(numbers, i - 1) >> 32, get(numbers, i + 1) >> 32))"
+    start = f"int(number & {(1 << 32) - 1}) + 1"
+    spelt = f"named_struct('words', concat_ws(' ', slice(words, {start}, {REPEAT_WINDOW})), 'start', {start})"
+    repeated = "filter(windows, (this, i) -> this.words IN (get(windows, i - 1).words, get(windows, i + 1).words))"
     return (
-        split.selectExpr("*", f"{windows} AS windows")
+        texts.selectExpr("*", f"sort_array({numbers}) AS numbers")
+        .selectExpr("*", f"sort_array(transform({alike}, number -> {spelt})) AS windows")
         .selectExpr("*", f"sort_array({repeated}.start) AS starts")
-        .selectExpr(*texts.drop("text").columns, *(f"bigint({counts[name]}) AS {name}" for name in STATISTICS))
     )
 
 
