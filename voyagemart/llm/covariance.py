@@ -15,6 +15,7 @@ from itertools import combinations_with_replacement, count
 from pyspark.sql import DataFrame
 
 from voyagemart.functions.sql import exprs
+from voyagemart.operators.joins import lookup
 from voyagemart.runtime.scratch import Keep
 
 _SHELLS_PER_LOG_UNIT = 64
@@ -90,8 +91,9 @@ class RobustCovariance:
 
     def _refit(self, points: DataFrame, models: DataFrame, weight: str, share: float) -> DataFrame:
         """New models from shells counted by ``weight``, which would cover ``share`` of a normal distribution."""
+        # After a plain join, Spark would aggregate where the join left the rows: a whole cohort in one task.
         shells = (
-            points.join(models, "cohort")
+            lookup(points, models, ["cohort"], "inner")
             .selectExpr("*", f"{_shell(self.squared_distance)} AS shell")
             .groupBy(*exprs("cohort", "start", "log_det AS last_log_det", "shell"))
             .agg(*exprs("count(*) AS n", *(f"sum({value}) AS {name}" for name, value in self._moments.items())))
