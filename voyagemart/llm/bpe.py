@@ -3,14 +3,14 @@
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import count
+from collections.abc import Mapping, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagemart.llm.columns import Carry, carried, quoted, text_of, with_carried
@@ -20,8 +20,8 @@ from voyagemart.runtime.files import Files
 # The pre-tokenizer of GPT-2 and of the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Texts are encoded together until they have this many characters, and each distinct pre-token is merged once.
-_BLOCK_LENGTH = 6 << 20
+# Texts are encoded together in blocks of about this many bytes.
+_BLOCK_LENGTH = 10 << 20
 
 
 class Tokenizer:
@@ -32,28 +32,33 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("the split pattern must not have capturing groups")
         self._merger = Merger(ranks)
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text."""
-        remaining = (each.as_py() for each in texts)
-        blocks = [self._encode_block(remaining)]
-        while sum(map(len, blocks)) < len(texts):
-            blocks.append(self._encode_block(remaining))
-        return pa.concat_arrays(blocks)
-
-    def _encode_block(self, texts: Iterator[str]) -> pa.Array:
+        return pa.concat_arrays([self._encode_block(block) for block in in_blocks(texts, pc.binary_length(texts))])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids. A null list, or one with a null or an unknown id, gives null."""
+        known = pa.array(self.ranks.values(), lists.type.value_type)
+        tokens = pa.array(self.ranks.keys(), pa.binary()).take(pc.index_in(lists.flatten(), known))
+        ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens, mask=lists.is_null()), b"")
+
+    def _encode_block(self, texts: pa.Array) -> pa.Array:
+        """Each distinct stretch of text is split once, and each distinct pre-token is merged once."""
+        stretches, text_ends = _stretches(texts, self._pattern.pattern == SPLIT_PATTERN)
+        distinct = stretches.dictionary_encode()
         numbers = defaultdict(count().__next__)
-        used, ends, length = array("i"), [0], 0
-        for text in texts:
-            used.extend(map(numbers.__getitem__, map(regex.Match.group, self._pattern.finditer(text))))
+        used, ends = array("i"), array("i", [0])
+        for stretch in distinct.dictionary.to_numpy(zero_copy_only=False):
+            used.extend(map(numbers.__getitem__, self._pattern.findall(stretch)))
             ends.append(len(used))
-            length += len(text)
-            if length >= _BLOCK_LENGTH:
-                break
-        ids = self._encode_pre_tokens([each.encode() for each in numbers]).take(np.asarray(used, np.int32))
-        return pa.ListArray.from_arrays(ids.offsets.take(ends), ids.values)
+        by_stretch = _joined(self._encode_pre_tokens([each.encode() for each in numbers]), used, ends)
+        return _joined(by_stretch, distinct.indices, text_ends)
 
     def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.ListArray:
         """A pre-token that is itself a token enters the list whole. The others enter byte by byte."""
@@ -75,15 +80,20 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
 
 
+def token_ids(text: str, tokenizer: Tokenizer) -> Column:
+    """The ids of the text column of this name, as in ``encode_texts``."""
+    # Marked like this, the call is not copied into every expression that uses its result.
+    encode = F.arrow_udf(lambda texts: tokenizer.encode(texts), "array<int>").asNondeterministic()
+    return encode(F.expr(text_of(text)))
+
+
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text", carry: Carry = None) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. There are no special tokens, and there is no shuffle.
 
     A null text has no ids, like an empty one. Of equal pairs the leftmost merges first. A pre-token may be as long as
     its text. Repeated rows are all returned, and an empty table gives no rows.
     """
-    # Marked like this, the call is not copied into every expression that uses its result.
-    encode = F.arrow_udf(lambda texts: tokenizer.encode(texts), "array<int>").asNondeterministic()
-    encoded = docs.select(F.expr(carried(docs, carry)), encode(F.expr(text_of(text))).alias("token_ids"))
+    encoded = docs.select(F.expr(carried(docs, carry)), token_ids(text, tokenizer).alias("token_ids"))
     return with_carried(encoded, "token_ids")
 
 
@@ -92,14 +102,35 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids",
 
     A null list, or one with a null or an id that the vocabulary lacks, gives null.
     """
-    known = pa.array(tokenizer.ranks.values(), pa.int64())
-    spellings = pa.array(tokenizer.ranks.keys(), pa.binary())
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = spellings.take(pc.index_in(lists.values, known.cast(lists.type.value_type)))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-        return pc.if_else(lists.is_null(), None, joined) if lists.null_count else joined
-
+    decode = F.arrow_udf(lambda lists: tokenizer.decode(lists), "binary")
     decoded = rows.select(F.expr(carried(rows, carry)), decode(F.expr(quoted(ids))).alias("decoded"))
     return with_carried(decoded, "decoded")
+
+
+def in_blocks(values: pa.Array, sizes: pa.Array, block_size: int | None = None) -> list[pa.Array]:
+    """One or more slices of ``values``, each of which has about ``block_size`` of ``sizes`` or a single value."""
+    starts = np.flatnonzero(np.diff(sizes.to_numpy().cumsum() // (block_size or _BLOCK_LENGTH))) + 1
+    return [values[first:end] for first, end in pairwise([0, *starts, len(values)])]
+
+
+def _stretches(texts: pa.Array, cut_at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts in consecutive stretches, and where each text's stretches begin and the last ones end.
+
+    No match of ``SPLIT_PATTERN`` has a space after a visible character, so it splits alike if texts are cut there.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    offsets = np.cumsum([0, *pc.binary_length(texts).to_numpy()], dtype=np.int32)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+    is_cut = np.zeros(len(data) + 1, bool)
+    if cut_at_spaces:
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+    return stretches, cuts.searchsorted(offsets)
+
+
+def _joined(lists: pa.ListArray, chosen: Sequence[int], ends: Sequence[int]) -> pa.ListArray:
+    """The ``chosen`` lists, run together between each two of ``ends``."""
+    taken = lists.take(np.asarray(chosen, np.int32))
+    return pa.ListArray.from_arrays(taken.offsets.take(np.asarray(ends)), taken.values)

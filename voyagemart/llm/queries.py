@@ -1,11 +1,15 @@
 """Each corpus operator, with its production settings, on the whole tables of a folder."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voyagemart.llm.bpe import Tokenizer, decode_ids, encode_texts, read_ranks
+from voyagemart.llm.bpe import Tokenizer, in_blocks, read_ranks, token_ids
 from voyagemart.llm.language import identify_languages, train_languages
 from voyagemart.llm.licenses import scan_licenses
 from voyagemart.llm.mixing import mix_sources
@@ -116,13 +120,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = multilingual_tokenizer(spark)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, carry=["doc_id"])
-    return decode_ids(encoded, tokenizer).selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(all_ids: pa.Array) -> pa.Array:
+        sizes, of_ids, of_bytes = pc.list_value_length(all_ids), [], []
+        for ids in in_blocks(all_ids, sizes, 1 << 20):
+            listed = pc.binary_join(pa.concat_arrays([ids]).cast(pa.list_(pa.string())), ",")
+            of_ids += (sha256(each.as_buffer()).hexdigest() for each in listed)
+            of_bytes += (sha256(each.as_buffer()).hexdigest() for each in tokenizer.decode(ids))
+        columns = [sizes.cast(pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    # Nested like this, both calls run in one worker, and the ids never cross into the JVM.
+    digested = digests(token_ids("text", tokenizer)).alias("digests")
+    return read_table(spark, data_dir, "documents").select("doc_id", digested).select("doc_id", "digests.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 import numpy as np
 
 _WORD_BITS = 64
+_PAIRS_AT_ONCE = 1 << 18
 
 
 class RankQueue:
@@ -68,56 +69,55 @@ class Merger:
 
     def merge(self, tokens: np.ndarray) -> None:
         """Merge, in place, ids that begin and end with a gap. The right half of each merged pair becomes a gap."""
-        positions = np.arange(len(tokens), dtype=np.int32)
-        previous, following = positions - 1, positions + 1
+        previous, following = (np.arange(step, len(tokens) + step, dtype=np.int32) for step in (-1, 1))
         pair_ranks = np.full(len(tokens), self.gap, np.int32)
         queue = RankQueue(self.gap)
 
-        def enqueue(starts: np.ndarray) -> None:
-            pair_ranks[starts] = ranks = self._rank_of(tokens[starts], tokens[following[starts]])
-            order = ranks.argsort()
-            starts, ranks = starts[order], ranks[order]
-            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
-            for rank, first, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], None]):
-                if rank != self.gap:
+        def enqueue(starts: np.ndarray, ranks: np.ndarray) -> None:
+            pair_ranks[starts] = ranks
+            entries = np.sort((np.int64(ranks) << 32 | starts)[ranks != self.gap])
+            if len(entries):
+                ranks, starts = entries >> 32, entries.astype(np.int32)
+                cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+                for rank, first, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], None]):
                     queue.push(rank, starts[first:end])
 
-        enqueue(positions[:-1])
+        for first in range(0, len(tokens) - 1, _PAIRS_AT_ONCE):
+            some = tokens[first : first + _PAIRS_AT_ONCE + 1]
+            enqueue(np.arange(first, first + len(some) - 1), self._rank_of(some[:-1], some[1:]))
+
         while queue:
             rank, entries = queue.pop()
             # An entry is stale if its pair has changed since it was queued.
-            current = np.sort(entries[pair_ranks[entries] == rank])
+            current = np.sort(entries[pair_ranks.take(entries) == rank])
             if not len(current):
                 continue
             left = _without_overlaps(current, following)
-            if due := self._merges_before_lower_rank(rank, left, tokens, previous, following):
-                left = left[:due]
+            right = following.take(left)
+            beyond = following.take(right)
+            touches_next = np.append(beyond[:-1] == left[1:], False)
+            before = tokens.take(previous.take(left))
+            before[1:][touches_next[:-1]] = rank
+            with_before, with_beyond = self._rank_of(before, rank), self._rank_of(rank, tokens.take(beyond))
+
+            # In some vocabularies a merge can make a pair of a lower rank, which goes before the remaining merges.
+            if (lower := np.minimum(with_before, with_beyond) < rank).any():
+                planned = (left, right, beyond, touches_next, with_before, with_beyond)
+                left, right, beyond, touches_next, with_before, with_beyond = (x[: lower.argmax() + 1] for x in planned)
+                touches_next[-1] = False
                 queue.push(rank, current[current > left[-1]])
-            right = following[left]
-            beyond = following[right]
+
             tokens[left] = rank
             tokens[right] = pair_ranks[right] = self.gap
             following[left], previous[beyond] = beyond, left
-            before = previous[left]
-            enqueue(np.concatenate([left, before[:1], before[1:][before[1:] != left[:-1]]]))
+            apart = ~touches_next
+            enqueue(np.append(previous.take(left), left[apart]), np.append(with_before, with_beyond[apart]))
 
-    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         keys = np.int64(left) << 32 | right
         found = self._keys.searchsorted(keys)
         return np.where(self._keys[found] == keys, self._merged[found], self.gap)
 
-    def _merges_before_lower_rank(
-        self, rank: int, left: np.ndarray, tokens: np.ndarray, previous: np.ndarray, following: np.ndarray
-    ) -> int:
-        """How many merges lead up to a new pair that has to go before the remaining ones, or 0 if none does."""
-        if len(left) == 1:
-            return 0
-        beyond = following[following[left]]
-        before = tokens[previous[left]]
-        before[1:][beyond[:-1] == left[1:]] = rank
-        lower = np.minimum(self._rank_of(before, rank), self._rank_of(rank, tokens[beyond])) < rank
-        return lower.argmax() + 1 if lower.any() else 0
-
 
 def _without_overlaps(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Of pairs that overlap in a run such as ``aaaa``, the first, the third and so on."""
