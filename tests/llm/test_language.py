@@ -13,6 +13,10 @@ def texts(keys):
     return [(key, prose(key, 3 + key % 90, language), language, "web") for key, language in languages.items()]
 
 
+def foreign(seed):
+    return prose(seed, 40).translate(str.maketrans("kromitunesalp", "κρομιτυνεσαλπ"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1000, None, "aa", "web"), (1001, "123 ...", "digits", "web"), (1002, prose(1), None, "web")]
@@ -21,8 +25,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def rows():
-    foreign = prose("foreign", 40).translate(str.maketrans("kromitunesalp", "κρομιτυνεσαλπ"))
-    others = [(2000, foreign, None, None), (2001, "12 + 3 = 15 🙂", None, None)]
+    others = [(2000, foreign(0), None, None), (2001, "12 + 3 = 15 🙂", None, None)]
     mostly_later = (2002, prose(1, 300, "aa") + " " + prose(2, 50_000, "cc"), None, None)
     return [*texts(range(300, 600)), *others, mostly_later, *awkward_documents()]
 
@@ -43,6 +46,12 @@ def test_a_text_far_from_all_centroids_is_rejected(identified):
     assert row.nearest in SYLLABLES and row.rejected and row.language == "und"
 
 
+def test_trusted_rows_set_the_limit_where_most_texts_are_foreign(spark, model):
+    docs = documents(spark, texts(range(90)) + [(-key, foreign(key), None, None) for key in range(1, 500)])
+    identified = identify_languages(docs, model, trusted="lang IS NOT NULL").collect()
+    assert all(row.rejected == (row.lang is None) for row in identified)
+
+
 def test_awkward_rows(rows, identified):
     assert bag(row[:4] for row in identified) == bag(rows)
     letterless = {(row.doc_id, row.similarity, row.rejected) for row in identified if row.nearest == "und"}

@@ -65,5 +65,13 @@ def test_a_run_equals_its_stages(spark, folder, results):
     assert bag(found) == bag((row.doc_id, row.n_tokens) for row in results["encoding"])
 
 
+def test_later_stages_take_the_awkward_rows_that_the_first_would_drop(spark, folder):
+    docs, ids = documents(spark, awkward_documents()), [row[:1] for row in awkward_documents()]
+    found = {name: stage(spark, docs, folder).select("doc_id").collect() for name, stage in corpus_pipeline.STAGES[1:]}
+    assert bag(found["toxicity"]) == bag(found["encoding"]) == bag(ids)
+    assert bag(ids) - bag(found["near_duplicates"]) == bag([(9002,), (9003,), (9008,), (9009,)])
+    assert found["mixing"] and set(found["mixing"]) <= set(ids)
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     assert not any(stage_results(spark, [], folder).values())

@@ -87,13 +87,21 @@ def train_languages(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, text: str = "text", tolerance: float = 0.5, carry: Carry = None
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    text: str = "text",
+    trusted: str = "true",
+    tolerance: float = 0.5,
+    carry: Carry = None,
 ) -> DataFrame:
     """Add the ``nearest`` language of each whole text, the cosine ``similarity``, ``rejected`` and ``language``.
 
-    Short texts lie further from every centroid, so a text is compared with all others that have its nearest language
-    and about its number of n-grams. It is rejected if its distance, one minus the similarity, lies more than
-    ``tolerance`` of the way from their median to 1. ``language`` is ``und`` if so, and otherwise the nearest.
+    A text is rejected if its distance, one minus the similarity, lies more than ``tolerance`` of the way from the usual
+    distance to 1. ``language`` is then ``und``, and otherwise the nearest. Short texts lie further from every centroid,
+    so the usual distance is the median of texts with the same nearest language and about as many n-grams or, without
+    any, that language's largest median. Medians cover all rows that meet the SQL condition ``trusted``. Narrow it to
+    the training texts if much of the corpus may be in other languages.
 
     A text that is null or has no letter is nearest to ``und``, with similarity 0, and rejected. Ties go to the
     language that sorts first. Repeated rows each count and are judged alike. An empty table gives no rows.
@@ -104,14 +112,16 @@ def identify_languages(
     def nearest_centroid(texts: pa.Array) -> pa.Array:
         return pa.array([model.nearest(each.as_py()) for each in texts], fields)
 
-    found = docs.select(F.expr(carried(docs, carry)), nearest_centroid(F.expr(text_of(text))).alias("found"))
+    found = nearest_centroid(F.expr(text_of(text))).alias("found")
     compared = materialize(
-        found.selectExpr("carried", "found.nearest", "found.similarity", "int(log2(found.grams + 1)) AS size")
+        docs.select(F.expr(carried(docs, carry)), F.expr(trusted).alias("trusted"), found).selectExpr(
+            "carried", "trusted", "found.nearest", "found.similarity", "int(log2(found.grams + 1)) AS size"
+        )
     )
-    peers = ["nearest", "size"]
+    usual = "coalesce(try_element_at(medians, size), array_min(map_values(medians)), 0)"
     judged = (
-        lookup(compared, materialize(_median_similarities(compared, peers)), peers)
-        .selectExpr("*", f"similarity <= (1 - {tolerance}D) * usual AS rejected")
+        lookup(compared, materialize(_median_similarities(compared.where("trusted"))), ["nearest"])
+        .selectExpr("*", f"similarity <= (1 - {tolerance}D) * {usual} AS rejected")
         .selectExpr("*", f"IF(rejected, {literal(UNDETERMINED)}, nearest) AS language")
     )
     return with_carried(judged, "nearest", "similarity", "rejected", "language")
@@ -180,10 +190,8 @@ def _cluster(vectors: list[SparseVector], settings: LanguageSettings) -> list[np
     return centres
 
 
-def _median_similarities(compared: DataFrame, peers: list[str]) -> DataFrame:
-    """The ``usual`` similarity of each group of peers, from a histogram."""
-    histogram = compared.groupBy(*peers, F.expr(f"floor(similarity * {_SIMILARITY_STEPS}) AS step")).count()
-    group = f"PARTITION BY {', '.join(peers)}"
-    upper = f"2 * sum(count) OVER ({group} ORDER BY step) >= sum(count) OVER ({group}) AS upper"
-    upper_halves = histogram.selectExpr("*", upper).where("upper")
-    return upper_halves.groupBy(*peers).agg(*exprs(f"min(step) / {_SIMILARITY_STEPS} AS usual"))
+def _median_similarities(compared: DataFrame) -> DataFrame:
+    """For each ``nearest`` language, the ``medians`` of similarity by size. Rounding bounds the values to count."""
+    median = f"percentile(floor(similarity * {_SIMILARITY_STEPS}), 0.5) / {_SIMILARITY_STEPS} AS median"
+    by_size = compared.groupBy("nearest", "size").agg(*exprs(median))
+    return by_size.groupBy("nearest").agg(*exprs("map_from_entries(collect_list(struct(size, median))) AS medians"))

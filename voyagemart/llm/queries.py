@@ -106,7 +106,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language and its cosine. ``rejected`` marks those too far from it to be trusted."""
     docs = read_table(spark, data_dir, "documents")
-    return identify_languages(docs, train_languages(docs.where(f"NOT {HELD_OUT}")), carry=["doc_id"]).selectExpr(
+    taught = f"lang IS NOT NULL AND NOT {HELD_OUT}"
+    return identify_languages(docs, train_languages(docs.where(taught)), trusted=taught, carry=["doc_id"]).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "nearest AS lang_pred", "similarity AS score", "rejected"
     )
 

@@ -24,7 +24,8 @@ def assign_shards(
     Rows are laid end to end along ``order``, each as long as its UTF-8 text plus ``record_overhead``. The line is cut
     into ``shards`` equal parts, and a row belongs to the part that holds its middle. So a shard differs from the
     target by no more than the largest row, and shards stay empty where rows are fewer or larger than shards. The texts
-    are shuffled once; the cuts are found from their sizes alone.
+    are shuffled once; the cuts are found from their sizes alone. End ``order`` with a unique column, so that a large
+    group of copies is divided between tasks.
 
     A null text has no bytes, and nulls in ``order`` come first. Ties are ordered by a hash of the text, and repeated
     rows take neighbouring places. Equal texts are otherwise rows like any other. An empty table gives no rows.
