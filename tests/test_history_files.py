@@ -90,6 +90,10 @@ def test_random_well_formed_files(spark, tmp_path, line_breaks):
     assert_round_trip(spark, tmp_path, {f"{n}.csv": file() for n in range(10)}, lines_per_part=1000)
 
 
+def test_an_empty_delivery_has_no_files(spark, tmp_path):
+    assert_round_trip(spark, tmp_path, {}, lines_per_part=1000)
+
+
 def test_delivered_text_reads_as_python_reads_it(spark, larger_data_dir, delivered):
     assert bag(history_csv_read(spark, larger_data_dir).collect()) == bag(delivered[1])
 

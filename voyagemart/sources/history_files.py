@@ -111,8 +111,9 @@ def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def _landed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The files that were landed, and their lines. Parts follow the task and file numbers in their names."""
     task, file = (f"bigint(regexp_extract(_metadata.file_name, '{each}'))" for each in ("-([0-9]+)", "([0-9]+)[.]txt"))
-    scan = spark.read.schema("value string, delivery string").text(f"{folder}/parts", lineSep="\n")
-    return _deliveries(spark, folder), _lines(scan, "delivery", f"shiftleft({task}, 32) + {file}")
+    delivery = "substring_index(substring_index(_metadata.file_path, '/delivery=', -1), '/', 1)"
+    scan = spark.read.text(f"{folder}/parts", lineSep="\n", recursiveFileLookup=True)
+    return _deliveries(spark, folder), _lines(scan, delivery, f"shiftleft({task}, 32) + {file}")
 
 
 def _plain_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
