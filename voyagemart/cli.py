@@ -104,8 +104,9 @@ def rejects(mart: TableStore, args: argparse.Namespace) -> None:
 
 
 def export(mart: TableStore, args: argparse.Namespace) -> None:
-    """Copy the star schema into a relational warehouse."""
-    sent = export_mart(mart.current(), _database(mart, args.database), args.incremental)
+    """Copy the star schema into a relational warehouse, and keep its table definitions under <mart>/definitions."""
+    definitions = TableStore(mart.spark, f"{mart.root}/definitions")
+    sent = export_mart(mart.current(), _database(mart, args.database), args.incremental, definitions)
     print(json.dumps({"rows_sent": sent}))
 
 

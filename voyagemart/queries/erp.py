@@ -159,6 +159,6 @@ def erp_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ERP mart to the 'warehouse' database, and total it by year and country as read back from there."""
     with open_database(spark, "warehouse") as warehouse:
-        export_mart(mart_with_erp(spark, data_dir).current(), warehouse)
+        export_mart(mart_with_erp(spark, data_dir).current(), warehouse, definitions=new_store(spark, "definitions"))
         exported = MartStar({table.name: warehouse.scan(table) for table in (FACT, DATE, ORIGIN)})
         return checkpoint(counting_voyages(cube.browse(exported, ["ano", "pais"], ERP_MEASURES)))
