@@ -86,7 +86,7 @@ def read_history_files(spark: SparkSession, folder: str, keep: Keep = materializ
     landed = storage.exists(f"{folder}/{_DELIVERIES}")
     expected, lines = _landed_folder(spark, folder) if landed else _plain_folder(spark, folder)
     lines = keep(lines)
-    figures = ("min(row) AS first_row", "max(row) AS last_row", "count(*) AS lines", "any(odd_quotes) AS odd_quotes")
+    figures = ("min(row) AS first_row", "max(row) AS last_row", "count(*) AS lines", "any(opens) AS opens")
     pieces = keep(lines.groupBy(*_PIECE).agg(*exprs(*figures)))
 
     records = _records(lines, pieces, keep)
@@ -132,17 +132,18 @@ def _lines(scan: DataFrame, delivery: str, part: str) -> DataFrame:
         "monotonically_increasing_id() AS row",
         "value AS text",
         f"{syntax.has_odd_quotes('value')} AS odd_quotes",
+        f"IF(odd_quotes, {syntax.leaves_quote_open('value')}, NULL) AS opens",
     )
 
 
 def _records(lines: DataFrame, pieces: DataFrame, keep: Keep) -> DataFrame:
     """Each record's ``text`` at the place of its first line. Only files with a record that may span lines are moved."""
     file = ["delivery", "part"]
-    tangled = pieces.where("odd_quotes").select(*file)
+    tangled = pieces.where("opens").select(*file)
     if tangled.isEmpty():
-        return lines.drop("odd_quotes")
+        return lines.drop("odd_quotes", "opens")
     joined = keep(_joined_lines(lines.join(tangled, file, "left_semi")))
-    return lines.join(tangled, file, "left_anti").drop("odd_quotes").unionByName(joined)
+    return lines.join(tangled, file, "left_anti").drop("odd_quotes", "opens").unionByName(joined)
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     along = "OVER (PARTITION BY delivery, part ORDER BY split, row)"
     steps = {
         "turn": f"count_if(odd_quotes) {along}",
-        "after_open": f"lag(IF(odd_quotes, {syntax.leaves_quote_open('text')}, NULL)) IGNORE NULLS {along}",
+        "after_open": f"lag(opens) IGNORE NULLS {along}",
         "may_close": f"odd_quotes AND after_open IS TRUE AND {syntax.closes_quote('text')}",
         "closes": f"IF(odd_quotes, (turn - max(IF(odd_quotes AND NOT may_close, turn, 0)) {along}) % 2 = 1, NULL)",
         "continues": f"coalesce(closes, lead(closes) IGNORE NULLS {along}, false)",
