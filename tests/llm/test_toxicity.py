@@ -83,7 +83,7 @@ def test_gradients_match_finite_differences():
 @pytest.mark.parametrize("bound", [SampleBound(100, 10**9), SampleBound(10**6, 1000)])
 def test_samples_keep_their_bound_and_rare_labels(spark, bound):
     texts = spark.range(9000).selectExpr("format_string('text %05d', least(id, 6000)) AS text", "int(id < 20) AS label")
-    sample = labelled_sample(texts.selectExpr("label", *TEXT_SUMMARY), texts, bound)
+    sample = list(labelled_sample(texts.selectExpr("label", *TEXT_SUMMARY), texts, bound))
     assert 80 <= len(set(sample)) == len(sample) <= 100
     assert sum(label for _, label in sample) == 20
-    assert labelled_sample(texts.repartition(3).selectExpr("label", *TEXT_SUMMARY), texts, bound) == sample
+    assert list(labelled_sample(texts.repartition(3).selectExpr("label", *TEXT_SUMMARY), texts, bound)) == sample

@@ -1,5 +1,7 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,12 +25,12 @@ class SampleBound:
     text_bytes: int
 
 
-def labelled_sample(offers: DataFrame, texts: DataFrame, bound: SampleBound) -> list[tuple[str, object]]:
+def labelled_sample(offers: DataFrame, texts: DataFrame, bound: SampleBound) -> Iterator[tuple[str, object]]:
     """Whole texts with their labels, within ``bound`` and the same under any partitioning.
 
     ``offers`` has the ``TEXT_SUMMARY`` and the ``label`` of each text that may be drawn, and ``texts`` a column
     ``text`` that holds them. Copies count once. Labels share the bound evenly, and what a rare label leaves unused
-    goes to the others.
+    goes to the others. A text is let go of once it has been handed out.
     """
     spark = offers.sparkSession
     with Scratch(spark, "sample") as scratch:
@@ -48,9 +50,12 @@ def labelled_sample(offers: DataFrame, texts: DataFrame, bound: SampleBound) ->
             chosen.append((digest, label))
             room -= size
     if not chosen:
-        return []
+        return
 
     digests = spark.createDataFrame(pa.table({"digest": [digest for digest, _ in chosen]}))
     found = texts.selectExpr("xxhash64(text) AS digest", "text").join(F.broadcast(digests), "digest", "left_semi")
     by_digest = dict(found.distinct().collect())
-    return [(by_digest[digest], label) for digest, label in chosen]
+    uses = Counter(digest for digest, _ in chosen)
+    for digest, label in chosen:
+        uses[digest] -= 1
+        yield by_digest[digest] if uses[digest] else by_digest.pop(digest), label

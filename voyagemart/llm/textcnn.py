@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -15,6 +16,7 @@ from voyagemart.llm.texts import pieces
 _WORD = re.compile(r"\w+")
 _STEM_LENGTH = 5
 _WINDOWS_AT_ONCE = 1 << 15
+_TEXTS_AT_ONCE = 1000
 _SKETCH_SIZE = 16
 _PRIOR_TEXTS = 8
 
@@ -57,7 +59,7 @@ class TextCnn:
         return self._probability(pooled)
 
     @classmethod
-    def train(cls, examples: Sequence[tuple[str, int]], settings: CnnSettings = CnnSettings()) -> TextCnn:
+    def train(cls, examples: Iterable[tuple[str, int]], settings: CnnSettings = CnnSettings()) -> TextCnn:
         """Fit all layers to texts labelled 0 or 1 by stochastic gradient descent on the log loss.
 
         Max pooling sends gradients to one window per filter. From a wholly random start those are arbitrary rare
@@ -67,10 +69,11 @@ class TextCnn:
         Without both labels there is nothing to tell apart, and every text scores next to 0.
         """
         random = np.random.default_rng(settings.seed)
-        hashed = _without_near_copies((hash_words(text), label) for text, label in examples)
-        buckets, counts = _count_texts(hashed, settings.max_embeddings)
+        texts = _without_near_copies((hash_words(text), label) for text, label in examples)
+        buckets, counts = _count_texts(texts, settings.max_embeddings)
         network = cls._untrained(buckets, settings, random)
-        texts = [(network._rows(words), label) for words, label in hashed]
+        for index, (words, label) in enumerate(texts):
+            texts[index] = network._rows(words), label
         if len({label for _, label in texts}) < 2:
             network.weights[:], network.intercept[:] = 0, -20
             return network
@@ -156,7 +159,7 @@ def _without_near_copies(hashed: Iterable[tuple[np.ndarray, int]]) -> list[tuple
     seen, kept = set(), []
     for words, label in hashed:
         triples = (words[:-2, 0] * 31 + words[1:-1, 0]) * 31 + words[2:, 0]
-        sketch = {(label, triple) for triple in np.unique(triples)[:_SKETCH_SIZE].tolist()}
+        sketch = {2 * triple + label for triple in np.unique(triples)[:_SKETCH_SIZE].tolist()}
         if 2 * len(sketch & seen) <= _SKETCH_SIZE:
             kept.append((words, label))
             seen |= sketch
@@ -165,14 +168,17 @@ def _without_near_copies(hashed: Iterable[tuple[np.ndarray, int]]) -> list[tuple
 
 def _count_texts(hashed: list[tuple[np.ndarray, int]], most: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest buckets of two or more texts, and by embedding row their numbers of texts with label 0 and 1."""
-    seen = [
-        np.sort(np.concatenate([np.empty(0, np.uint32), *(np.unique(words) for words, own in hashed if own == label)]))
-        for label in (0, 1)
-    ]
-    buckets, texts = np.unique(np.concatenate(seen), return_counts=True)
-    buckets = np.sort(buckets[np.argsort(-texts, kind="stable")[: min(most, (texts > 1).sum())]])
-    counts = [np.searchsorted(each, buckets, "right") - np.searchsorted(each, buckets) for each in seen]
-    return buckets, np.vstack([[0, 0], np.column_stack(counts)])
+    buckets, counts = np.empty(0, np.uint32), np.empty((0, 2), np.int32)
+    for some in batched(hashed, _TEXTS_AT_ONCE):
+        present = [np.unique(words) for words, _ in some]
+        new = np.setdiff1d(np.concatenate(present), buckets)
+        places = buckets.searchsorted(new)
+        buckets, counts = np.insert(buckets, places, new), np.insert(counts, places, 0, axis=0)
+        for words, (_, label) in zip(present, some):
+            counts[buckets.searchsorted(words), label] += 1
+    repeated = np.flatnonzero(counts.sum(axis=1) > 1)
+    commonest = np.sort(repeated[np.argsort(-counts[repeated].sum(axis=1), kind="stable")[:most]])
+    return buckets[commonest], np.vstack([[0, 0], counts[commonest]])
 
 
 def _log_odds(counts: np.ndarray, share: float) -> np.ndarray:
