@@ -16,7 +16,7 @@ from voyagemart.runtime.scratch import Scratch, new_folder
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 _BINS = 512
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 18
 _EXACT_IN_DOUBLES = 1 << 53
 _LARGEST_SCORE = 1 << 61
 _EXCLUDED = np.iinfo(np.int64).min
@@ -109,12 +109,13 @@ def _kth_bins(candidates: DataFrame, block: _QueryBlock, low: np.ndarray, width:
     """Each query's highest bin, counted from ``low``, that ``k`` scores reach. One more bin takes all higher scores."""
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(low), _BINS + 1), np.int64)
-        for _, scores in block.scores(batches):
-            query, candidate = np.nonzero(scores >= low[:, None])
-            bins = np.minimum((scores[query, candidate] - low[query]) // width, _BINS)
-            counts += np.bincount(query * (_BINS + 1) + bins, minlength=counts.size).reshape(counts.shape)
-        # A bin below k of this task's scores cannot hold the kth of all scores.
+        # What lies below k of this task's scores lies below the kth of all, so it is neither counted nor sent.
+        counts, floor = np.zeros((len(low), _BINS + 1), np.int64), low
+        for ids, scores in block.scores(batches):
+            if floor is low and len(ids) >= k:
+                floor = np.maximum(low, np.partition(scores, -k)[:, -k])
+            query, candidate = np.nonzero(scores >= floor[:, None])
+            np.add.at(counts, (query, np.minimum((scores[query, candidate] - low[query]) // width, _BINS)), 1)
         higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, bins = np.nonzero((counts > 0) & (higher < k))
         yield pa.record_batch({"query": query, "bin": bins, "scores": counts[query, bins]})
