@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import assert_carried, awkward_documents, bag, documents, prose, words_of
+from tests.llm.support import assert_carried, awkward_documents, bag, documents, plan_of, prose, words_of
 from voyagemart.llm import golay
 from voyagemart.llm.components import connected_components
 from voyagemart.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, verified_links
@@ -81,8 +81,10 @@ def test_groups_match_brute_force(spark, rows):
     assert_carried(found, "fingerprint")
 
 
-def test_one_row_of_each_group_stays(spark, rows):
-    staying = drop_near_duplicates(documents(spark, rows)).collect()
+def test_one_row_of_each_group_stays_after_one_shuffle_of_rows_and_one_of_keys(spark, rows, uncoalesced):
+    result = drop_near_duplicates(documents(spark, rows))
+    assert plan_of(result).count("Exchange") == 2
+    staying = result.collect()
     assert bag([row.doc_id] for row in staying) == bag({(name,) for _, _, name in expected_groups(rows)})
     assert_carried(staying)
 

@@ -81,11 +81,12 @@ def drop_near_duplicates(
     A null key is the smallest. Rows that share a key are told apart by a hash of their text, and of repeated rows
     one stays.
     """
-    identity = f"named_struct('id', {quoted(key)}, 'text', xxhash64({quoted(text)})) AS key"
+    identity = f"named_struct('id', {quoted(key)}, 'text', xxhash64({quoted(text)}))"
     with Scratch(docs.sparkSession, "simhash") as scratch:
-        classes = _classes(_fingerprinted(docs, simhash, text, identity), simhash, scratch.keep)
-        staying = materialize(classes.groupBy("root").agg(*exprs("min(key) AS key")).select("key"))
-    rows = docs.selectExpr(carried(docs), identity)
+        classes = _classes(_fingerprinted(docs, simhash, text, f"{identity} AS key"), simhash, scratch.keep)
+        staying = materialize(classes.groupBy("root").agg(*exprs("to_json(min(key)) AS key")).select("key"))
+    # With a key of plain text, the window and the join share one shuffle of the rows.
+    rows = docs.selectExpr(carried(docs), f"to_json({identity}) AS key")
     once = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY key) AS repeat").where("repeat = 1")
     return with_carried(once.join(staying, "key", "left_semi"))
 
