@@ -1,8 +1,11 @@
 import random
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +51,14 @@ def test_mixed_scripts_and_very_long_pre_tokens(tokenizer):
     assert_encodes_like_tiktoken(tokenizer, texts)
 
 
+def test_letters_and_digits_newer_than_python_are_split_like_tiktoken():
+    unknown = (chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) == "Cn")
+    texts = [f"a{each}'s 1{each}" for each in regex.findall(r"[\p{L}\p{N}]", "".join(unknown))]
+    # The contraction is one token only where the character before it counts as a letter or a digit.
+    spellings = [*(bytes([value]) for value in range(256)), b"'s"]
+    assert_encodes_like_tiktoken(Tokenizer({spelling: rank for rank, spelling in enumerate(spellings)}), texts)
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab ", max_size=60), max_size=4))
 def test_any_order_of_ranks(tokens, texts):

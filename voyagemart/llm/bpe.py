@@ -20,6 +20,15 @@ from voyagemart.runtime.files import Files
 # The pre-tokenizer of GPT-2 and of the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0. The regex module knows them and tiktoken does not.
+_NEWER_CODE_POINTS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_CHARACTER = regex.compile(regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CODE_POINTS}]"))
+_NEVER_ASSIGNED = "\uffff"
+
 # Texts are encoded together in blocks of about this many bytes.
 _BLOCK_LENGTH = 10 << 20
 
@@ -52,14 +61,21 @@ class Tokenizer:
         """Each distinct stretch of text is split once, and each distinct pre-token is merged once."""
         stretches, text_ends = _stretches(texts, self._pattern.pattern == SPLIT_PATTERN)
         distinct = stretches.dictionary_encode()
+        has_newer = pc.match_substring_regex(distinct.dictionary, _NEWER_CHARACTER.pattern)
         numbers = defaultdict(count().__next__)
         used, ends = array("i"), array("i", [0])
-        for stretch in distinct.dictionary.to_numpy(zero_copy_only=False):
-            used.extend(map(numbers.__getitem__, self._pattern.findall(stretch)))
+        for stretch, newer in zip(np.asarray(distinct.dictionary), np.asarray(has_newer).tolist()):
+            pre_tokens = self._split_masked(stretch) if newer else self._pattern.findall(stretch)
+            used.extend(map(numbers.__getitem__, pre_tokens))
             ends.append(len(used))
         by_stretch = _joined(self._encode_pre_tokens([each.encode() for each in numbers]), used, ends)
         return _joined(by_stretch, distinct.indices, text_ends)
 
+    def _split_masked(self, stretch: str) -> list[str]:
+        """The matches of the pattern if the newer letters and digits were still unassigned."""
+        masked = _NEWER_CHARACTER.sub(_NEVER_ASSIGNED, stretch)
+        return [stretch[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.ListArray:
         """A pre-token that is itself a token enters the list whole. The others enter byte by byte."""
         gap = self._merger.gap
@@ -91,7 +107,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text", c
     """Add ``token_ids``, the ids of each whole text. There are no special tokens, and there is no shuffle.
 
     A null text has no ids, like an empty one. Of equal pairs the leftmost merges first. A pre-token may be as long as
-    its text. Repeated rows are all returned, and an empty table gives no rows.
+    its text. Letters and digits are those of Unicode 16.0. Repeated rows are all returned, and an empty table gives no
+    rows.
     """
     encoded = docs.select(F.expr(carried(docs, carry)), token_ids(text, tokenizer).alias("token_ids"))
     return with_carried(encoded, "token_ids")
