@@ -15,7 +15,7 @@ from voyagemart import build_session
 from voyagemart.llm.bpe import encode_texts
 from voyagemart.llm.mixing import mix_sources
 from voyagemart.llm.quality import judge_quality
-from voyagemart.llm.queries import multilingual_tokenizer, read_table, training_labels
+from voyagemart.llm.queries import multilingual_tokenizer, read_documents, training_labels
 from voyagemart.llm.simhash import drop_near_duplicates
 from voyagemart.llm.toxicity import judge_toxicity, train_toxicity
 from voyagemart.runtime.scratch import Scratch, materialize
@@ -69,7 +69,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with Scratch(spark, "corpus") as scratch:
         for name, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir), name)

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import bag
+from tests.llm.support import bag, plan_of
 from tests.llm.test_bpe import expected_ids
 from tests.llm.test_quality import base_statistics
 from tests.llm.test_sharding import brute_force as expected_shards
@@ -28,6 +28,14 @@ def texts(data_dir):
     return column(data_dir, "documents", "text")
 
 
+def test_one_small_file_is_dealt_to_all_cores_and_several_are_not_moved(spark, data_dir, texts, tmp_path):
+    dealt = queries.read_documents(spark, data_dir)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert bag(dealt.select("doc_id", "text").collect()) == bag(texts.items())
+    dealt.repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    assert "Exchange" not in plan_of(queries.read_documents(spark, str(tmp_path)))
+
+
 def test_mixture_repeats_whole_documents(spark, data_dir, texts):
     mixed = queries.source_mixture(spark, data_dir).collect()
     assert all(row.text == texts[row.doc_id] for row in mixed)

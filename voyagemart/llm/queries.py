@@ -19,6 +19,7 @@ from voyagemart.llm.simhash import near_duplicate_groups
 from voyagemart.llm.topk import quantized, top_k
 from voyagemart.llm.toxicity import judge_toxicity, train_toxicity
 from voyagemart.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
+from voyagemart.runtime.files import Files
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -55,12 +56,26 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``SCHEMAS``, stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for heavy work on each text.
+
+    A table of one small file is usually one row group, which a single task would get. Its rows are dealt to all cores.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    files = docs.inputFiles()
+    if len(files) == 1 and Files(spark, data_dir).size(f"{data_dir}/documents.parquet") <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the documents that are not held out."""
     return read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
@@ -79,7 +94,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, with the verdicts at 0.5 and at its language's threshold."""
-    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    docs, labels = read_documents(spark, data_dir), training_labels(spark, data_dir)
     return judge_toxicity(docs, train_toxicity(docs, labels), labels, carry=["doc_id"]).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "threshold", "rejected"
     )
@@ -105,7 +120,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language and its cosine. ``rejected`` marks those too far from it to be trusted."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     taught = f"lang IS NOT NULL AND NOT {HELD_OUT}"
     return identify_languages(docs, train_languages(docs.where(taught)), trusted=taught, carry=["doc_id"]).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "nearest AS lang_pred", "similarity AS score", "rejected"
@@ -134,23 +149,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Nested like this, both calls run in one worker, and the ids never cross into the JVM.
     digested = digests(token_ids("text", tokenizer)).alias("digests")
-    return read_table(spark, data_dir, "documents").select("doc_id", digested).select("doc_id", "digests.*")
+    return read_documents(spark, data_dir).select("doc_id", digested).select("doc_id", "digests.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic statistics, and whether it is kept among those of its language and source."""
     basics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    judged = judge_quality(read_documents(spark, data_dir), carry=["doc_id"])
     return judged.select("doc_id", *basics, "base_failed", "kept", "distance")
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with each license notice that it holds, or once with nulls if it holds none."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return docs.select("doc_id").join(scan_licenses(docs), "doc_id", "left")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
