@@ -17,7 +17,7 @@ from voyagemart.jobs.history import ingest_history_files
 from voyagemart.jobs.load import LoadFailed
 from voyagemart.jobs.maintenance import compact_mart
 from voyagemart.jobs.refresh import refresh_mart
-from voyagemart.jobs.warehouse import export_mart
+from voyagemart.jobs.warehouse import export_changes, export_mart
 from voyagemart.models.arrivals import forecast_arrivals
 from voyagemart.models.segments import segment_ships
 from voyagemart.plans import cube
@@ -106,8 +106,12 @@ def rejects(mart: TableStore, args: argparse.Namespace) -> None:
 def export(mart: TableStore, args: argparse.Namespace) -> None:
     """Copy the star schema into a relational warehouse, and keep its table definitions under <mart>/definitions."""
     definitions = TableStore(mart.spark, f"{mart.root}/definitions")
-    sent = export_mart(mart.current(), _database(mart, args.database), args.incremental, definitions)
-    print(json.dumps({"rows_sent": sent}))
+    warehouse = _database(mart, args.database)
+    if args.changes:
+        changed = export_changes(mart.current(), warehouse, definitions)
+        print(json.dumps({"rows_changed": {name: changes._asdict() for name, changes in changed.items()}}))
+    else:
+        print(json.dumps({"rows_sent": export_mart(mart.current(), warehouse, args.incremental, definitions)}))
 
 
 def compact(mart: TableStore, args: argparse.Namespace) -> None:
@@ -180,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(export)
     options.add_argument("--database", default="warehouse", metavar="NAME", help="a configured database")
-    options.add_argument("--incremental", action="store_true", help="send only the rows that the warehouse lacks")
+    extent = options.add_mutually_exclusive_group()
+    extent.add_argument("--incremental", action="store_true", help="send only the rows that the warehouse lacks")
+    extent.add_argument("--changes", action="store_true", help="insert, replace and delete only the rows that differ")
 
     for run in (process, compact, status):
         command(run)
