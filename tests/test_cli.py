@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from voyagemart.cli import REPORTS, main
 from voyagemart.plans.star import MartStar
+from voyagemart.sources.database import open_database
+from voyagemart.sources.inputs import ERP_TABLES
 
 
 def test_refresh_then_browse(spark, port_dir, tmp_path, capsys):
@@ -20,6 +22,18 @@ def test_refresh_then_browse(spark, port_dir, tmp_path, capsys):
     assert totals == [(0, None, "125.00"), (1, "Espanha", "75.00"), (1, "Holanda", "50.00")]
 
 
+def test_an_erp_database_is_extracted_only_once_all_inputs_exist(spark, port, port_dir, tmp_path, capsys, caplog):
+    refresh = ["refresh", "--mart", str(tmp_path / "mart"), "--inputs", port_dir, "--erp-database", "erp"]
+    with open_database(spark, "erp") as erp, settings(spark, {"spark.voyagemart.erp.url": erp.options["url"]}):
+        assert main(refresh) == 1 and "do not exist: barco, condutor, contentores" in caplog.text
+        for table in ERP_TABLES:
+            erp.write(table, port[table.name])
+        assert main([*refresh, "--history-files", str(tmp_path / "absent")]) == 1
+        assert "database extract" not in caplog.text
+        assert main(refresh) == 0 and caplog.text.count("database extract published") == 1
+    assert json.loads(capsys.readouterr().out)["rows"]["viagens"] == 8
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_a_mart_with_orphans_and_null_measures(port_mart, name, capsys):
     assert main(["report", name, "--mart", port_mart.store.root]) == 0

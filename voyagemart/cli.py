@@ -3,7 +3,6 @@
 import argparse
 import json
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from voyagemart.jobs.cube import process_cube
 from voyagemart.jobs.dashboards import DATASETS, refresh_dashboards, warn_of_left_out
-from voyagemart.jobs.databases import extract_tables
+from voyagemart.jobs.databases import DatabaseInputs
 from voyagemart.jobs.erp import append_erp, merge_erp
 from voyagemart.jobs.history import ingest_history_files
 from voyagemart.jobs.load import LoadFailed
@@ -51,8 +50,7 @@ def refresh(mart: TableStore, args: argparse.Namespace) -> None:
     inputs = InputFolder(mart.spark, args.inputs)
     with Scratch(mart.spark, "erp-extract") as scratch:
         if args.erp_database:
-            extract = extract_tables(_database(mart, args.erp_database), TableStore(mart.spark, scratch.path))
-            inputs = ChainMap(extract, inputs)
+            inputs = DatabaseInputs(_database(mart, args.erp_database), TableStore(mart.spark, scratch.path), inputs)
         options = {"resume": args.resume, "supplement_optional": args.supplement_optional}
         _describe(refresh_mart(mart, inputs, _rules(args), args.history_files, **options))
 
