@@ -36,6 +36,13 @@ def test_fewer_candidates_than_wanted_and_scores_beyond_doubles(spark):
     assert bag(top_k(rows, rows, 5).collect()) == bag(brute_force(corpus, corpus, 5))
 
 
+@pytest.mark.parametrize("large", [4095, 4096])
+def test_neighbouring_scores_stay_apart_at_the_edge_of_single_precision(spark, large):
+    corpus = [*((key, [large, key]) for key in range(1, 9)), (9, [-large, -8])]
+    rows = table(spark, corpus)
+    assert bag(top_k(rows, rows, 8).collect()) == bag(brute_force(corpus, corpus, 8))
+
+
 def test_scores_beyond_integers_are_refused(spark):
     rows = table(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(OverflowError):

@@ -17,9 +17,9 @@ RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 _BINS = 512
 _SCORES_AT_ONCE = 1 << 18
-_EXACT_IN_DOUBLES = 1 << 53
 _LARGEST_SCORE = 1 << 61
-_EXCLUDED = np.iinfo(np.int64).min
+# Types from the fastest to multiply, each with the size up to which it holds every integer.
+_EXACT_UP_TO = {np.float32: 1 << 24, np.float64: 1 << 53, np.int64: 1 << 62}
 
 
 def quantized(vector: str, scale: int) -> str:
@@ -80,8 +80,11 @@ class _QueryBlock:
     limit: int
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few candidates at a time: their ids in ascending order, and their scores with a row per query."""
-        kind = np.float64 if self.limit < _EXACT_IN_DOUBLES else np.int64
+        """A few candidates at a time: their ids in ascending order, and their scores with a row per query.
+
+        Scores are exact, because no partial sum passes ``limit`` either. A query's own rows score below ``-limit``.
+        """
+        kind = next(kind for kind, largest in _EXACT_UP_TO.items() if self.limit < largest)
         vectors = self.vectors.astype(kind)
         step = max(1, _SCORES_AT_ONCE // len(self.ids))
         for batch in batches:
@@ -89,8 +92,9 @@ class _QueryBlock:
                 some = batch.slice(start, step).sort_by("id")
                 ids, matrix = some["id"].to_numpy(), _matrix(some["vector"])
                 shared = min(matrix.shape[1], vectors.shape[1])
-                scores = (vectors[:, :shared] @ matrix[:, :shared].astype(kind).T).astype(np.int64)
-                scores[self.ids[:, None] == ids] = _EXCLUDED
+                scores = vectors[:, :shared] @ matrix[:, :shared].astype(kind).T
+                present = np.flatnonzero(ids.take(ids.searchsorted(self.ids), mode="clip") == self.ids)
+                scores[present] = np.where(self.ids[present, None] == ids, -self.limit - 1, scores[present])
                 yield ids, scores
 
 
@@ -113,9 +117,9 @@ def _kth_bins(candidates: DataFrame, block: _QueryBlock, low: np.ndarray, width:
         counts, floor = np.zeros((len(low), _BINS + 1), np.int64), low
         for ids, scores in block.scores(batches):
             if floor is low and len(ids) >= k:
-                floor = np.maximum(low, np.partition(scores, -k)[:, -k])
-            query, candidate = np.nonzero(scores >= floor[:, None])
-            np.add.at(counts, (query, np.minimum((scores[query, candidate] - low[query]) // width, _BINS)), 1)
+                floor = np.maximum(low, np.partition(scores, -k)[:, -k].astype(np.int64))
+            query, _, found = _at_least(scores, floor)
+            np.add.at(counts, (query, np.minimum((found - low[query]) // width, _BINS)), 1)
         higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, bins = np.nonzero((counts > 0) & (higher < k))
         yield pa.record_batch({"query": query, "bin": bins, "scores": counts[query, bins]})
@@ -138,9 +142,10 @@ def _select(candidates: DataFrame, block: _QueryBlock, kth: np.ndarray, k: int)
 
     def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, scores in block.scores(batches):
-            tied = scores == kth[:, None]
-            query, candidate = np.nonzero((scores > kth[:, None]) | tied & (tied.cumsum(axis=1) <= k))
-            columns = [query, block.ids[query], ids[candidate], scores[query, candidate]]
+            query, candidate, found = _at_least(scores, kth)
+            tied = np.flatnonzero(found == kth[query])
+            surplus = tied[k:][query[tied[k:]] == query[tied[:-k]]]
+            columns = [np.delete(column, surplus) for column in (query, block.ids[query], ids[candidate], found)]
             yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
     rank = "row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id) AS rank"
@@ -152,11 +157,17 @@ def _select(candidates: DataFrame, block: _QueryBlock, kth: np.ndarray, k: int)
     )
 
 
+def _at_least(scores: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each score that reaches its row's floor, in order of row and then column."""
+    places = np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None])
+    return *np.divmod(places, scores.shape[1]), scores.take(places).astype(np.int64)
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     typed = rows.selectExpr(f"bigint({quoted(key)}) AS id", f"CAST({quoted(vector)} AS array<bigint>) AS vector")
-    # A null component makes the norm null.
-    measured = typed.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm")
-    return measured.where("id IS NOT NULL AND norm IS NOT NULL")
+    # A null component makes the norm null. The generator keeps the filter from computing each vector a second time.
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    return typed.selectExpr("*", f"explode(array({norm})) AS norm").where("id IS NOT NULL AND norm IS NOT NULL")
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
