@@ -66,7 +66,7 @@ def test_models_decide_what_no_rule_does(judged):
     assert all((row.verdict == BLOCK) == (row.block_probability > 0.5) == int(row.url[-1]) % 2 for row in unruled)
 
 
-def test_log_ratios_match_brute_force(judged):
+def assert_brute_force_log_ratios(judged):
     def characters(url):
         spelling = "   " + re.sub("[0-9]", "0", url.removeprefix("https://")) + " "
         return [([spelling[at - size : at] for size in range(4)], spelling[at]) for at in range(3, len(spelling))]
@@ -83,7 +83,7 @@ def test_log_ratios_match_brute_force(judged):
     def probability(verdict, contexts, symbol):
         estimate = 1 / 96
         for context in contexts:
-            if seen[context] >= seen[""] / 500 and (counts := followers[verdict, context]):
+            if seen[context] >= 5 and (counts := followers[verdict, context]):
                 estimate = (counts[symbol] + len(counts) * estimate) / (counts.total() + len(counts))
         return estimate
 
@@ -92,6 +92,20 @@ def test_log_ratios_match_brute_force(judged):
         assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios), abs=1e-5)
 
 
+def test_log_ratios_match_brute_force(judged):
+    assert_brute_force_log_ratios(judged)
+
+
+@pytest.mark.parametrize("contexts", [1, 4_000], ids=["mostly shuffled", "mostly broadcast"])
+def test_a_hot_host_does_not_crowd_out_a_small_blocked_site(spark, uncoalesced, contexts):
+    urls = [address(key, False, "good.test") for key in range(2000)]
+    urls += [f"https://bad.test/jqzv-wfhy/{key}" for key in range(12)]
+    unruled = "https://bad.example/jqzv-wfhy/1"
+    rows = filter_urls(pages(spark, [*urls, unruled]), RULES, UrlModels(order=3, contexts=contexts)).collect()
+    assert_brute_force_log_ratios(rows)
+    assert [(row.url, row.verdict) for row in rows if not row.rule] == [(unruled, BLOCK)]
+
+
 def test_models_abstain_without_both_kinds_and_block_wins_a_tie(spark):
     rules = [UrlRule(ALLOW, "bad.test"), UrlRule(BLOCK, "bad.test")]
     rows = filter_urls(pages(spark, ["http://bad.test/1", "http://bad.invalid/1"]), rules).orderBy("url").collect()

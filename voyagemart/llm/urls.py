@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voyagemart.functions.sql import exprs, literal
 from voyagemart.llm.columns import Carry, carried, text_of, with_carried
 from voyagemart.operators.joins import lookup
-from voyagemart.runtime.scratch import Keep, Scratch, materialize
+from voyagemart.runtime.scratch import Scratch, materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
@@ -20,6 +20,7 @@ _FIRST_SYMBOL, _SYMBOLS = 32, 96
 # One ruled URL in this many calibrates the models instead of being counted into them.
 _FOLDS = 5
 _LEAST_VARIANCE = 1e-4
+_EACH_CONTEXT = "explode(transform(sequence(0, length(history)), size -> right(history, size))) AS context"
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,8 @@ class UrlRule:
 class UrlModels:
     """Two Markov models, of allowed and of blocked URLs, that look back up to ``order`` characters.
 
-    Both use the longest context that was seen ``min_context_count`` times and before at least one in ``contexts`` of
-    all characters. So no length has more than ``contexts`` of them, and the models have a fixed largest size. A URL
+    Both use the longest context that was seen ``min_context_count`` times, so they grow with the URLs that teach them.
+    ``contexts`` sizes the broadcast of their most frequent entries. The rest are joined, so it changes no score. A URL
     is blocked when its calibrated probability of being a blocked one exceeds ``block_above``.
     """
 
@@ -79,8 +80,11 @@ def filter_urls(
                 f"{_spelling(models.order)} AS spelling",
             )
         )
-        taught = _characters(urls.where("ruling IS NOT NULL AND NOT calibrates"), models.order)
-        scores = materialize(_log_ratios(urls, scratch.keep(_fit(taught, models, scratch.keep)), models.order))
+        characters = _characters(urls, models.order)
+        grams = scratch.keep(_grams(characters))
+        contexts = scratch.keep(_fit(grams, models))
+        ratios = scratch.keep(_gram_ratios(grams, contexts, models))
+        scores = materialize(_log_ratios(characters, ratios, models))
 
     estimates = scores.selectExpr("digest", "log_ratio", f"{_calibration(scores)} AS block_probability")
     estimated = lookup(ruled.selectExpr("*", "unhex(md5(url)) AS digest"), estimates, ["digest"])
@@ -119,31 +123,23 @@ def _characters(urls: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _fit(characters: DataFrame, models: UrlModels, keep: Keep) -> DataFrame:
-    """For each kept ``context``, the ``ratios``: by symbol, the log of its probability if blocked over if allowed."""
-    sums = [f"sum({verdict}) AS {verdict}" for verdict in VERDICTS]
-    suffixes = "explode(transform(sequence(0, length({0})), size -> right({0}, size)))"
-    counts = keep(
-        characters.groupBy("history", "symbol")
-        .agg(*exprs(*(f"count_if(ruling = '{verdict}') AS {verdict}" for verdict in VERDICTS)))
-        .selectExpr(f"{suffixes.format('history')} AS context", "symbol", *VERDICTS)
+def _grams(characters: DataFrame) -> DataFrame:
+    """Each distinct ``history`` and ``symbol``: its ``uses`` in all URLs, and in those that teach each model."""
+    taught = (f"count_if(ruling = '{verdict}' AND NOT calibrates) AS {verdict}" for verdict in VERDICTS)
+    return characters.groupBy("history", "symbol").agg(*exprs("count(*) AS uses", *taught))
+
+
+def _fit(grams: DataFrame, models: UrlModels) -> DataFrame:
+    """Every ``context`` that was ``seen`` often enough, with its followers in each kind of URL."""
+    return (
+        grams.where(f"{ALLOW} + {BLOCK} > 0")
+        .selectExpr(_EACH_CONTEXT, "symbol", *VERDICTS)
         .groupBy("context", "symbol")
-        .agg(*exprs(*sums))
+        .agg(*exprs(*(f"sum({verdict}) AS {verdict}" for verdict in VERDICTS)))
         .groupBy("context")
         .agg(*exprs(f"sum({ALLOW} + {BLOCK}) AS seen", *(f"{_followers(name)} AS {name}" for name in VERDICTS)))
+        .where(f"seen >= {models.min_context_count}")
     )
-    [all_characters] = counts.selectExpr("coalesce(max(seen), 0)").first()
-    kept = counts.where(f"seen >= {max(models.min_context_count, math.ceil(all_characters / models.contexts))}")
-    # Every suffix of a kept context is at least as frequent, and so is kept too.
-    chains = (
-        kept.selectExpr("context AS longest", f"{suffixes.format('context')} AS context")
-        .join(kept, "context")
-        .groupBy("longest")
-        .agg(*exprs(f"collect_list(struct(length(context) AS size, {ALLOW}, {BLOCK})) AS chain"))
-        .selectExpr("longest AS context", "array_sort(chain, (a, b) -> a.size - b.size) AS chain")
-    )
-    ratios = f"zip_with({_interpolated(BLOCK)}, {_interpolated(ALLOW)}, (blocked, allowed) -> ln(blocked / allowed))"
-    return chains.selectExpr("context", f"CAST({ratios} AS array<float>) AS ratios")
 
 
 def _followers(verdict: str) -> str:
@@ -152,23 +148,49 @@ def _followers(verdict: str) -> str:
     return f"named_struct('total', sum({verdict}), 'counts', {by_symbol})"
 
 
+def _gram_ratios(grams: DataFrame, contexts: DataFrame, models: UrlModels) -> DataFrame:
+    """Each gram's ``ratio``: the log of its symbol's probability after its history if blocked over if allowed."""
+    gram = ["history", "symbol", "uses"]
+    wanted = grams.selectExpr(*gram, _EACH_CONTEXT)
+    links = _join_all(wanted, contexts, ["context"], "seen", models.contexts * (models.order + 1))
+    link = f"struct(length(context) AS size, {', '.join(f'{_evidence(name)} AS {name}' for name in VERDICTS)})"
+    return (
+        links.groupBy(*gram)
+        .agg(*exprs(f"sort_array(collect_list({link}) FILTER (WHERE seen IS NOT NULL)) AS chain"))
+        .selectExpr(*gram, f"float(ln({_interpolated(BLOCK)} / {_interpolated(ALLOW)})) AS ratio")
+    )
+
+
+def _evidence(verdict: str) -> str:
+    """How often a context was followed in one kind of URL: in ``total``, by how many ``symbols``, and by this one."""
+    hits = f"coalesce(try_element_at({verdict}.counts, symbol), 0)"
+    return f"named_struct('total', {verdict}.total, 'symbols', size({verdict}.counts), 'hits', {hits})"
+
+
 def _interpolated(verdict: str) -> str:
-    """Witten-Bell probabilities of all symbols, built up from uniform ones along a ``chain`` of contexts."""
-    counts, total = f"link.{verdict}.counts", f"link.{verdict}.total"
-    smoothed = f"(coalesce(try_element_at({counts}, symbol), 0) + size({counts}) * p) / ({total} + size({counts}))"
-    step = f"(shorter, link) -> IF({total} = 0, shorter, transform(shorter, (p, symbol) -> {smoothed}))"
-    return f"aggregate(chain, array_repeat(1D / {_SYMBOLS}, {_SYMBOLS}), {step})"
-
-
-def _log_ratios(urls: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
-    """Each URL's mean log ratio. Its characters stay in its task, which adds them up before the shuffle."""
-    characters = _characters(urls, order)
-    for size in range(order + 1):
-        known = contexts.where(f"length(context) = {size}").toDF(f"context_{size}", f"ratios_{size}")
-        ends_history = F.expr(f"context_{size} = substring(history, {order - size + 1})")
-        characters = characters.join(F.broadcast(known), ends_history, "left")
-    longest = ", ".join(f"ratios_{size}[symbol]" for size in range(order, -1, -1))
-    return characters.groupBy("digest", "ruling", "calibrates").agg(*exprs(f"avg(coalesce({longest}, 0)) AS log_ratio"))
+    """The Witten-Bell probability of a symbol, built up from a uniform one along a ``chain`` of contexts."""
+    total, symbols, hits = (f"link.{verdict}.{name}" for name in ("total", "symbols", "hits"))
+    step = f"(shorter, link) -> IF({total} = 0, shorter, ({hits} + {symbols} * shorter) / ({total} + {symbols}))"
+    return f"aggregate(chain, 1D / {_SYMBOLS}, {step})"
+
+
+def _log_ratios(characters: DataFrame, ratios: DataFrame, models: UrlModels) -> DataFrame:
+    """Each URL's mean log ratio. Its frequent grams stay in its task, which adds them up before the shuffle."""
+    scored = _join_all(characters, ratios, ["history", "symbol"], "uses", models.contexts * _SYMBOLS)
+    return scored.groupBy("digest", "ruling", "calibrates").agg(*exprs("avg(ratio) AS log_ratio"))
+
+
+def _join_all(rows: DataFrame, entries: DataFrame, on: list[str], weight: str, most: int) -> DataFrame:
+    """Left-join rows to all entries, without shuffling the rows of hot keys.
+
+    Entries with at least one part in ``most`` of the total ``weight`` are broadcast, and there cannot be more than
+    ``most`` of those. Only the rows that find none of them go on to a join with the rest.
+    """
+    [total] = entries.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    frequent = F.expr(f"{weight} >= {math.ceil(total / most)}")
+    hot = entries.where(frequent)
+    others = rows.join(F.broadcast(hot.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(hot), on).unionByName(lookup(others, entries.where(~frequent), on))
 
 
 def _calibration(scores: DataFrame) -> str:
