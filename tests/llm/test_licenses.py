@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import permutations, product
 
 import pytest
 
@@ -60,6 +61,28 @@ def test_awkward_rows_several_licenses_and_scattered_parts(spark):
     assert bag(found) == bag([(1, reserved, 1), (1, "MIT", 5), (2, "CC-BY-NC-4.0", 60_003), (None, reserved, 1)])
 
 
+def test_a_separate_notice_counts_though_a_stronger_one_also_holds_its_words(spark):
+    longest = {each.license: each.text for each in sorted(COMMON_TEMPLATES, key=lambda each: len(each.text))}
+    notices = {**longest, "GPL-2.0": "under the GNU General Public License, version 2"}
+    pairs = [*permutations(["BSD-3-Clause", "BSD-2-Clause"]), *permutations(["GPL-3.0", "GPL-2.0"])]
+    rows, expected = [], []
+    for key, (pair, *gaps) in enumerate(product(pairs, range(0, 260, 13), [0, 1, 20, 100, 600])):
+        words = []
+        for name, gap in zip(pair, gaps):
+            words += prose(key, gap).split()
+            notice = re.findall(r"[^\W_]+", notices[name])
+            expected.append((key, name, 1.0, len(words) + 1, len(words) + len(notice)))
+            words += notice
+        rows.append((key, " ".join(words), "aa", "web"))
+    assert bag(scan_licenses(documents(spark, rows)).drop("terms").collect()) == bag(expected)
+
+
+def test_matches_in_different_texts_of_one_key_do_not_overlap(spark):
+    rows = [(1, COMMON_TEMPLATES[0].text, None, None), (1, "All rights reserved.", None, None)]
+    found = scan_licenses(documents(spark, rows)).select("license").collect()
+    assert bag(found) == bag([["MIT"], ["All-Rights-Reserved"]])
+
+
 @pytest.mark.parametrize("similarity", [0.05, 0.2, 0.8, 1.0])
 def test_bands_keep_the_miss_probability(similarity):
     scan = LicenseScan()

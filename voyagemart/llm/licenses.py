@@ -14,6 +14,8 @@ from voyagemart.runtime.scratch import materialize
 
 # Everything that is broadcast derives from the templates, whose total length is checked against this.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
+# Matches are compared within stretches of this many words, so that a text full of notices is not quadratic work.
+_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,10 @@ def scan_licenses(
     lies wholly in one. A window's signature leaves out shingles that no template of its stride has: they cannot add to
     any containment, and without them most windows are empty and the others collide more surely.
 
-    Of overlapping matches, that with more shingles and then more containment wins, and ties are all reported. Each
-    license is reported at its best and then its first place. Null and empty texts, like an empty table, give no rows.
-    Repeated rows count once, and rows that share a key, null included, are reported together.
+    A match spans one notice, even where its window repeats the shingles found. Of overlapping matches, that with more
+    shingles and then more containment wins, and ties are all reported. Each license is reported at the best and then
+    the first of its matches that remain. Null and empty texts, like an empty table, give no rows. Repeated rows count
+    once, and rows that share a key, null included, are reported together.
     """
     if not templates or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"give at least one template, and at most {MAX_TEMPLATE_CHARACTERS} characters of them")
@@ -68,7 +71,7 @@ def scan_licenses(
 
     index = catalogue.selectExpr("template", "stride", band_keys)
     wanted = catalogue.selectExpr("template", "license", "terms", "width", "needed", "shingles AS wanted")
-    matches = (
+    verified = (
         _windows(texts, catalogue)
         .selectExpr("key", "digest", "stride", "window", "hits", band_keys)
         .join(F.broadcast(index), ["stride", "band"])
@@ -77,16 +80,17 @@ def scan_licenses(
         .join(F.broadcast(wanted), "template")
         .selectExpr("*", "array_intersect(hits.shingle, wanted) AS common")
         .where("size(common) >= needed")
-        .selectExpr("*", "filter(hits, hit -> array_contains(common, hit.shingle)).at AS places")
-        .selectExpr(
-            "key",
-            "license",
-            "terms",
-            "size(common) AS shared",
-            "size(common) / size(wanted) AS containment",
-            "array_min(places) + 1 AS first_word",
-            "array_max(places) + width AS last_word",
-        )
+    )
+    matches = _passages(verified).selectExpr(
+        "key",
+        "digest",
+        "license",
+        "terms",
+        "size(common) AS shared",
+        "size(common) / size(wanted) AS containment",
+        "fit",
+        "first_at + 1 AS first_word",
+        "last_at + width AS last_word",
     )
     return _strongest(matches).withColumnRenamed("key", key)
 
@@ -158,16 +162,56 @@ def _windows(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _passages(windows: DataFrame) -> DataFrame:
+    """Each run of ``hits``, from ``first_at`` to ``last_at``, that has all ``common`` shingles and the best ``fit``.
+
+    Two notices in one window may share shingles, and all their places together would make one match of both. A run
+    must reach the first place of every shingle, and the next place of each that stands before its start. It fits better
+    the earlier in the template it opens, and then the shorter it is.
+    """
+    own = "filter(hits, hit -> array_contains(common, hit.shingle))"
+    is_first = "NOT get(own, i - 1).rank <=> hit.rank AS is_first"
+    again = "IF(get(own, i + 1).rank = hit.rank, get(own, i + 1).at, NULL) AS again"
+    end = "array_max(transform(places, hit -> IF(hit.at < start.at, hit.again, IF(hit.is_first, hit.at, NULL))))"
+    steps = {
+        "own": f"sort_array(transform({own}, hit -> struct(array_position(wanted, hit.shingle) AS rank, hit.at)))",
+        "places": f"transform(own, (hit, i) -> struct(hit.rank, hit.at, {is_first}, {again}))",
+        "starts": "filter(places, start -> NOT exists(places, hit -> hit.again IS NULL AND hit.at < start.at))",
+        "runs": f"transform(starts, start -> struct(start.rank, start.at AS first_at, {end} AS last_at))",
+        "fits": "transform(runs, run -> struct(-run.rank AS opening, run.first_at - run.last_at AS brevity))",
+    }
+    for name, step in steps.items():
+        windows = windows.selectExpr("*", f"{step} AS {name}")
+    best = "filter(runs, (run, i) -> fits[i] = array_max(fits))"
+    return windows.selectExpr("*", "array_max(fits) AS fit", f"inline({best})")
+
+
 def _strongest(matches: DataFrame) -> DataFrame:
-    """Each license's best match in a document, unless a stronger match of another license overlaps it."""
-    fields = "shared, containment, -first_word AS earliness, first_word, last_word, license, terms"
-    beaten = """exists(found, other -> other.first_word <= this.last_word AND this.first_word <= other.last_word
-        AND (other.shared, other.containment) > (this.shared, this.containment))"""
+    """Each license's best match in a document, among those that no stronger match overlaps."""
+    # A window that cuts a notice may complete it from the next one. That gives way to the notice itself beforehand.
+    notices = _unbeaten(matches, "shared, containment, fit", "license")
+    fields = "shared, containment, -first_word AS earliness, first_word, last_word, terms"
     return (
-        matches.groupBy("key", "license")
+        _unbeaten(notices, "shared, containment")
+        .groupBy("key", "license")
         .agg(*exprs(f"max(struct({fields})) AS best"))
-        .groupBy("key")
-        .agg(*exprs("collect_list(best) AS found"))
-        .selectExpr("key", f"inline(filter(found, this -> NOT {beaten}))")
-        .select("key", "license", "terms", "containment", "first_word", "last_word")
+        .select("key", "license", "best.terms", "best.containment", "best.first_word", "best.last_word")
+    )
+
+
+def _unbeaten(matches: DataFrame, strength: str, *alike: str) -> DataFrame:
+    """The distinct matches that none of more ``strength`` overlaps in the same text with the same ``alike`` columns."""
+    beaten = """exists(found, other -> other.first_word <= this.last_word AND this.first_word <= other.last_word
+        AND other.strength > this.strength)"""
+    stretches = f"explode(sequence(first_word div {_STRETCH}, last_word div {_STRETCH})) AS stretch"
+    return (
+        matches.selectExpr("*", f"struct({strength}) AS strength", stretches)
+        .groupBy("key", "digest", "stretch", *alike)
+        .agg(F.collect_set(F.struct(*matches.columns, "strength")).alias("found"))
+        .selectExpr(f"inline(transform(found, this -> named_struct('match', this, 'beaten', {beaten})))")
+        .select("match.*", "beaten")
+        .groupBy(*matches.columns)
+        .agg(*exprs("any(beaten) AS beaten"))
+        .where("NOT beaten")
+        .drop("beaten")
     )
