@@ -8,11 +8,12 @@ from collections import defaultdict
 import pytest
 
 from tests.small_port import feed_row
-from tests.support import bag, frame, open_duckdb, rows_of, settings, write_inputs
+from tests.support import MANY_TASKS, bag, frame, open_duckdb, rows_of, settings, write_inputs
 from voyagemart.jobs.history import FILE_RECEIPTS, ingest_history_files
 from voyagemart.jobs.load import LoadFailed
 from voyagemart.queries.history import history_csv_file_load, history_csv_read
 from voyagemart.queries.mart_sql import FEED
+from voyagemart.runtime.scratch import checkpoint, materialize
 from voyagemart.sources.history_files import land_history_files, read_history_files
 from voyagemart.sources.inputs import FEED_FIELDS, FEED_TEXT, REQUIRED_FEED_FIELDS
 
@@ -155,6 +156,34 @@ def test_records_that_span_the_splits_of_a_plain_file(spark, tmp_path):
     assert bag(found) == bag(read_with_python({"a.csv": lines})[1])
 
 
+@pytest.mark.parametrize("every", [3000, 1], ids=["one line break", "a line break in each record"])
+def test_quoted_line_breaks_leave_a_plain_file_spread_over_tasks(spark, tmp_path, every):
+    lines = ["peso;sexo", *(f"{n};one line" if n % every else f'{n};"two\nlines"' for n in range(3000))]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    rows_per_task = []
+
+    def keep(rows):
+        rows_per_task.extend(bag(rows.selectExpr("spark_partition_id()").collect()).values())
+        return materialize(rows)
+
+    with settings(spark, {**MANY_TASKS, "spark.sql.files.maxPartitionBytes": "2k"}):
+        found = read_history_files(spark, str(tmp_path), keep).records.select("ficheiro", *FEED_FIELDS).collect()
+    assert bag(found) == bag(read_with_python({"a.csv": lines})[1])
+    assert max(rows_per_task) < len(lines) / 2
+
+
+def test_stray_quotes_read_the_same_wherever_a_file_is_split(spark, tmp_path):
+    # Made-up damage: lines that open a quote, close one, could do both, or do neither soundly.
+    rng = random.Random(5)
+    kinds = ['1;"open', 'shut";2', '"', '";"x";"', 'a";"b";"', '5" wide;x', '"a"b;"c', "", "plain;line\n" * 9 + "x"]
+    for name, weights in {"a.csv": None, "b.csv": [1, 1, 60, 20, 1, 1, 1, 1, 2]}.items():
+        (tmp_path / name).write_bytes("\n".join(["peso;sexo", *rng.choices(kinds, weights, k=150)]).encode())
+    whole = rows_of(read_history_files(spark, str(tmp_path)).as_feed())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        read = read_history_files(spark, str(tmp_path), checkpoint)
+    assert rows_of(read.as_feed()) == whole
+
+
 @pytest.mark.parametrize("lines_per_part", [None, 7, 1000], ids=["plain", "small parts", "one part"])
 def test_an_unclosed_quote_costs_only_its_own_record(spark, mart, tmp_path, lines_per_part):
     sound = ";".join(feed_row(0)[field] for field in FEED_FIELDS)

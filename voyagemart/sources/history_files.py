@@ -142,16 +142,57 @@ def _records(lines: DataFrame, pieces: DataFrame, keep: Keep) -> DataFrame:
     tangled = pieces.where("opens").select(*file)
     if tangled.isEmpty():
         return lines.drop("odd_quotes", "opens")
-    joined = keep(_joined_lines(lines.join(tangled, file, "left_semi")))
-    return lines.join(tangled, file, "left_anti").drop("odd_quotes", "opens").unionByName(joined)
+    # Lines are picked by piece, because a join by file could send all of a file to one task.
+    tangled = pieces.join(tangled, file, "left_semi")
+    moved = lines.join(tangled, _PIECE, "left_semi")
+    overhangs = keep(_overhangs(moved, tangled))
+    home = "IF(row <= overhang_end, start_split, split) AS home"
+    joined = keep(_joined_lines(moved.join(overhangs, _PIECE, "left").selectExpr(*lines.columns, home)))
+    return lines.join(tangled, _PIECE, "left_anti").drop("odd_quotes", "opens").unionByName(joined)
+
+
+def _overhangs(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The pieces whose lines up to row ``overhang_end`` belong to a record that starts in the earlier ``start_split``.
+
+    A line with odd quotes settles whether a quote is open after it, unless it could both close and open, when it turns
+    that around. So one row sums up a piece, and only these rows are put in order along a file.
+    """
+    settled = f"max(IF(opens AND sound_end, NULL, row)) OVER (PARTITION BY {', '.join(_PIECE)}) AS settled"
+    figures = (
+        "min(row) AS first_odd",
+        "min_by(sound_end, row) AS sound_end",
+        "count(settled) > 0 AS settles",
+        "count_if(opens AND row >= coalesce(settled, row)) AS turns",
+    )
+    summaries = (
+        lines.where("odd_quotes")
+        .selectExpr(*_PIECE, "row", "opens", f"{syntax.closes_quote('text')} AS sound_end")
+        .selectExpr("*", settled)
+        .groupBy(*_PIECE)
+        .agg(*exprs(*figures))
+    )
+    across = "OVER (PARTITION BY delivery, part ORDER BY split)"
+    steps = {
+        "chain": f"count_if(settles) {across}",
+        "ends_open": "sum(turns) OVER (PARTITION BY delivery, part, chain ORDER BY split) % 2 = 1",
+        "starts_open": f"lag(ends_open) {across}",
+        "closed": f"coalesce(sound_end, lead(sound_end) IGNORE NULLS {across})",
+        "start_split": f"lag(IF(first_odd IS NULL, NULL, split)) IGNORE NULLS {across}",
+    }
+    pieces = pieces.join(summaries, _PIECE, "left")
+    for name, step in steps.items():
+        pieces = pieces.selectExpr("*", f"{step} AS {name}")
+    overhang_end = "coalesce(first_odd, last_row) AS overhang_end"
+    return pieces.where("starts_open AND closed").selectExpr(*_PIECE, "start_split", overhang_end)
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """A record runs from a line that leaves a quote open to the next line with odd quotes, if that one closes it.
 
     A line that could both close and open does whichever comes first, so along a chain of them every second one closes.
+    A line's ``home`` is the split in which its record starts, so each home is joined on its own.
     """
-    along = "OVER (PARTITION BY delivery, part ORDER BY split, row)"
+    along = "OVER (PARTITION BY delivery, part, home ORDER BY split, row)"
     steps = {
         "turn": f"count_if(odd_quotes) {along}",
         "after_open": f"lag(opens) IGNORE NULLS {along}",
@@ -163,7 +204,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     for name, step in steps.items():
         lines = lines.selectExpr("*", f"{step} AS {name}")
     return (
-        lines.groupBy("delivery", "part", "record")
+        lines.groupBy("delivery", "part", "home", "record")
         .agg(*exprs("sort_array(collect_list(struct(split, row, text))) AS lines"))
         .selectExpr("*", "lines[0] AS first")
         .selectExpr("delivery", "part", "first.split", "first.row", r"concat_ws('\n', lines.text) AS text")
