@@ -205,6 +205,24 @@ def test_a_compaction_that_changes_a_value_is_not_published(loaded_mart, monkeyp
     assert loaded_mart.current().version == 1
 
 
+@pytest.mark.parametrize(
+    ("stored", "changed"),
+    [
+        (("1", "int(NULL)"), ("NULL", "1")),
+        (("''", "'a'"), ("NULL", "'a'")),
+        (("'ab'", "'c'"), ("'a'", "'bc'")),
+        (("array(1, NULL)", "map(1, 2)"), ("array(NULL, 1)", "map(1, 2)")),
+    ],
+)
+def test_a_compaction_notices_moved_nulls_and_text(spark, mart, monkeypatch, stored, changed):
+    before, after = (spark.range(1, numPartitions=1).selectExpr(*row).toDF("a", "b") for row in (stored, changed))
+    with loading(mart, "append") as load:
+        load.draft.append(Table.like("pairs", before), before)
+    monkeypatch.setattr("voyagemart.jobs.maintenance._arranged", lambda table, rows, *order: after)
+    with pytest.raises(LoadFailed, match="compaction changed pairs"):
+        compact_mart(mart)
+
+
 def test_compacted_facts_ascend_by_date_and_ship_across_files(spark, data_dir, sql):
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
         facts = sorted(mart_compaction(spark, data_dir).collect(), key=lambda row: (row.file_number, row.file_row))

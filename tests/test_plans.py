@@ -12,8 +12,9 @@ from voyagemart.operators.integrity import with_orphan_count
 from voyagemart.operators.members import lookup_natural_key
 from voyagemart.plans.erp import Erp
 from voyagemart.plans.history import FeedMembers, history_facts, judge_feed
+from voyagemart.plans.staging import staged_facts, staging_extract
 from voyagemart.plans.star import MartStar
-from voyagemart.queries import cube, history, reports
+from voyagemart.queries import cube, history, refresh, reports
 from voyagemart.runtime.scratch import materialize
 from voyagemart.schema import FACT, SHIP, VOYAGE_TYPE
 from voyagemart.sources.inputs import InputFolder
@@ -113,3 +114,30 @@ def test_a_slice_shuffles_only_its_own_fees_and_containers(spark, port):
         # The containers of one voyage still travel to many tasks, as a row for each word of ids.
         assert max(shuffled_rows(june)) == 40
     assert rows_of(june) == [("34.40", 40, "80.00", 6)]
+
+
+def test_staging_shuffles_only_the_fees_and_containers_of_staged_voyages(spark, port):
+    voyage = "IF(id < 40, 1, id) AS viagem_idviagem"
+    many = spark.range(20_000).selectExpr("id * 64 AS idcontentor", voyage, "1.00 AS valor", "2.00 AS pesocontentor")
+    staged = staging_extract(Erp({**port, "taxas": many, "contentores": many}, keep=materialize))
+    with settings(spark, LARGE_CLUSTER):
+        facts = staged_facts(staged).select("idviagem", "receitataxas", "numcontentores", "teutotal")
+        assert max(shuffled_rows(facts)) == 40
+    assert rows_of(facts.where("numcontentores > 0")) == [(1, "34.40", 40, "80.00")]
+
+
+def test_port_voyages_are_stored_without_the_columns_that_follow_from_others(port, monkeypatch):
+    written = watch_writes(monkeypatch, lambda rows: set(rows.columns))
+    voyages, expected = Erp(port, keep=materialize).port_voyages, Erp(port).checked_voyages().where("to_port")
+    assert voyages.dtypes == expected.dtypes and rows_of(voyages) == rows_of(expected)
+    [stored] = written
+    assert not stored & {"semestre", "ano", "mes", "dia", "numdias", "problems", "fate"}
+
+
+def test_compacted_facts_are_shuffled_without_their_file_names(spark, port_dir):
+    facts = refresh.mart_compaction(spark, port_dir)
+    with settings(spark, LARGE_CLUSTER):
+        plan = spark._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+    of_facts = [columns for columns in shuffled if FACT.key in columns]
+    assert len(of_facts) == 5 and not any("file" in columns for columns in of_facts)

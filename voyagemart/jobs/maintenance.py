@@ -14,6 +14,7 @@ from voyagemart.sources.store import Snapshot, TableStore
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 32
+_NESTED = ("array", "map", "struct", "variant")
 
 
 def compact_mart(mart: TableStore) -> Snapshot:
@@ -72,5 +73,9 @@ def _arranged(table: Table, rows: DataFrame, *fact_order: str) -> DataFrame:
 
 
 def _contents(rows: DataFrame) -> Row:
-    checksum = f"sum(CAST(xxhash64({as_json(rows.columns)}) AS decimal(28,0))) AS checksum"
-    return rows.selectExpr("count(*) AS rows", checksum).first()
+    """The number of ``rows`` and a ``checksum`` of their values, whatever their order."""
+    # The hash skips nulls. So each column adds whether it is null, and nested values are spelt out as JSON.
+    values = (as_json([name]) if kind.startswith(_NESTED) else f"{name} IS NULL, {name}" for name, kind in rows.dtypes)
+    # Its signed halves add up in 64 bits, where the whole hash would need slow, wide decimals.
+    checksum = "array(sum(shiftright(digest, 32)), sum(shiftright(shiftleft(digest, 32), 32))) AS checksum"
+    return rows.selectExpr(f"xxhash64({', '.join(values)}) AS digest").selectExpr("count(*) AS rows", checksum).first()

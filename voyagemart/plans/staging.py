@@ -48,8 +48,8 @@ def staging_extract(erp: Erp) -> dict[str, DataFrame]:
     members = erp.dimensions()
     extract = {table: members[dimension.name] for dimension, table in STAGED_DIMENSIONS.items()}
     candidates = voyages.where("completed AND ship_found").selectExpr("*", "fate = 'loaded' AS loadable")
-    keyed = erp.with_generated_id(erp.with_generated_id(candidates, DATE), VOYAGE_TYPE)
-    extract[STAGED_FACT] = erp.measured(keyed.fillna({DATE.key: MISSING_KEY}), *MEASURES).selectExpr(*_FACT_COLUMNS)
+    keyed = erp.with_generated_id(erp.with_generated_id(candidates, DATE), VOYAGE_TYPE).fillna({DATE.key: MISSING_KEY})
+    extract[STAGED_FACT] = erp.measured_alone(keyed, *MEASURES).selectExpr(*_FACT_COLUMNS)
     return {table.name: table.conform(rows.toDF(*table.columns)) for table, rows in extract.items()}
 
 

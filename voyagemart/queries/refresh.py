@@ -1,6 +1,7 @@
 """The full refresh, the supplement loads that end it, and the upkeep of its mart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voyagemart.functions.amounts import amount_total
 from voyagemart.functions.sql import exprs, literal, union_all
@@ -110,10 +111,12 @@ def mart_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = compact_mart(mart)
     facts = compacted[FACT.name].selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index + 1 AS file_row")
     files = number_rows(facts.select("file").distinct(), exprs("length(file)", "file"), "file_number")
-    for dimension, label in zip(DIMENSIONS, _LABELS):
+    # Every join may shuffle the facts, so the long file name goes first and the largest dimensions come last.
+    facts = facts.join(F.broadcast(files), "file").drop("file")
+    for dimension, label in sorted(zip(DIMENSIONS, _LABELS), key=lambda pair: compacted.stored(pair[0]).rows):
         members = compacted[dimension.name].selectExpr(f"{dimension.key} AS {dimension.foreign_key}", label)
         facts = facts.join(members, dimension.foreign_key, "left")
-    return facts.join(files, "file").selectExpr(
+    return facts.selectExpr(
         "source", "source_id", *FACT.columns, *_LABELS, "int(file_number) AS file_number", "file_row"
     )
 
